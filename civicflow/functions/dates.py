@@ -77,7 +77,7 @@ def parse_quote_date(text: Column) -> Column:
                             for x in (F.lit(m), F.lit(str(i + 1)))])
 
     def build(year: Column, month: Column, day: Column) -> Column:
-        return F.try_to_date(F.concat_ws("-", year, month, day), F.lit("yyyy-M-d"))
+        return F.try_to_date(F.concat_ws("-", year, month, day), "yyyy-M-d")
 
     first = build(F.regexp_extract(t, iso_like, 1), F.regexp_extract(t, iso_like, 2),
                   F.regexp_extract(t, iso_like, 3))
