@@ -208,3 +208,11 @@ APPROX_MONTHLY_HOUSEHOLDS_EXACT_SQL = f"""
 SELECT usage_date, count(DISTINCT household_id) AS households, count(*) AS readings
 FROM ({METER_READINGS_SQL}) r GROUP BY 1
 """
+
+METER_ALERTS_SQL = f"""
+SELECT kafka_partition, kafka_offset, household_id, usage_date, power, heating,
+       '주의! ' || coalesce(CAST(household_id AS VARCHAR), 'None') || '번 가구에서 전력 사용량('
+       || CAST(power AS VARCHAR) || ') 또는 난방 사용량(' || CAST(heating AS VARCHAR)
+       || ')이 기준치를 초과했습니다.' AS message
+FROM ({METER_READINGS_SQL}) r WHERE heating >= 1200 OR power >= 500
+"""

@@ -170,3 +170,7 @@ def test_sender_errors_are_logged_and_skipped(spark, tmp_path):
     statuses = [r["status"] for r in spark.read.parquet(outputs.deliveries).collect()]
     assert statuses == ["failed", "failed"]
     assert spark.read.parquet(outputs.ledger).count() == 6
+
+
+def test_alert_stream_matches_reference(spark, sf_dir):
+    assert_same(plans.meter_alert_stream(spark, sf_dir), sf_dir, plans.METER_ALERTS_SQL)
