@@ -1,0 +1,248 @@
+"""A small recurrent-network kernel in NumPy, run inside Spark tasks.
+
+The price models are long short-term memory networks (Hochreiter and
+Schmidhuber 1997, with the forget gate of Gers et al. 2000) trained by
+back-propagation through time with Adam (Kingma and Ba 2015) on mean
+squared error. A network has one or more input branches; each branch reads
+some feature columns of the window through stacked LSTM layers, the last
+hidden states of the branches are concatenated and passed through dense
+layers to the outputs.
+
+Only NumPy is used, so one series' model is fitted inside one task and many
+series are fitted in parallel by Spark.
+"""
+
+from __future__ import annotations
+
+import io
+import json
+from dataclasses import asdict, dataclass, field
+
+import numpy as np
+
+
+@dataclass
+class NetSpec:
+    """Architecture and training settings of a network."""
+
+    branches: list            # feature indices read by each branch
+    lstm_units: list          # stacked LSTM sizes inside every branch
+    dense_units: list         # hidden dense sizes after the concatenation
+    outputs: int
+    epochs: int = 100
+    batch_size: int = 20
+    learning_rate: float = 0.0005
+    patience: int | None = 10
+    dropout: float = 0.0      # dropout on LSTM inputs while training
+    seed: int = 0
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @staticmethod
+    def from_json(text: str) -> "NetSpec":
+        return NetSpec(**json.loads(text))
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -40, 40)))
+
+
+def _glorot(rng, fan_in, fan_out):
+    limit = np.sqrt(6.0 / (fan_in + fan_out))
+    return rng.uniform(-limit, limit, size=(fan_in, fan_out))
+
+
+def _orthogonal(rng, n, m):
+    a = rng.normal(size=(max(n, m), min(n, m)))
+    q, r = np.linalg.qr(a)
+    q = q * np.sign(np.diag(r))
+    return q[:n, :m] if n >= m else q.T[:n, :m]
+
+
+def init_params(spec: NetSpec, n_features: int) -> dict:
+    rng = np.random.default_rng(spec.seed)
+    p = {}
+    for b, cols in enumerate(spec.branches):
+        width = len(cols)
+        for l, u in enumerate(spec.lstm_units):
+            p[f"b{b}_l{l}_W"] = _glorot(rng, width, 4 * u)
+            p[f"b{b}_l{l}_U"] = _orthogonal(rng, u, 4 * u)
+            bias = np.zeros(4 * u)
+            bias[u:2 * u] = 1.0                   # forget-gate bias starts at one
+            p[f"b{b}_l{l}_b"] = bias
+            width = u
+    width = len(spec.branches) * spec.lstm_units[-1]
+    for d, u in enumerate(list(spec.dense_units) + [spec.outputs]):
+        p[f"d{d}_W"] = _glorot(rng, width, u)
+        p[f"d{d}_b"] = np.zeros(u)
+        width = u
+    return p
+
+
+def _lstm_forward(x, W, U, b):
+    """x: (B, T, F) -> hidden states (B, T, u) and the step caches."""
+    B, T, _ = x.shape
+    u = U.shape[0]
+    h = np.zeros((B, u))
+    c = np.zeros((B, u))
+    hs = np.zeros((B, T, u))
+    cache = []
+    for t in range(T):
+        z = x[:, t] @ W + h @ U + b
+        i, f = _sigmoid(z[:, :u]), _sigmoid(z[:, u:2 * u])
+        g, o = np.tanh(z[:, 2 * u:3 * u]), _sigmoid(z[:, 3 * u:])
+        c_prev, h_prev = c, h
+        c = f * c + i * g
+        tc = np.tanh(c)
+        h = o * tc
+        hs[:, t] = h
+        cache.append((x[:, t], h_prev, c_prev, i, f, g, o, tc))
+    return hs, cache
+
+
+def _lstm_backward(dhs, cache, W, U):
+    B, T, u = dhs.shape
+    dW, dU, db = np.zeros_like(W), np.zeros_like(U), np.zeros(W.shape[1])
+    dx = np.zeros((B, T, W.shape[0]))
+    dh_next, dc_next = np.zeros((B, u)), np.zeros((B, u))
+    for t in reversed(range(T)):
+        xt, h_prev, c_prev, i, f, g, o, tc = cache[t]
+        dh = dhs[:, t] + dh_next
+        do = dh * tc
+        dc = dh * o * (1.0 - tc * tc) + dc_next
+        dz = np.concatenate([dc * g * i * (1 - i), dc * c_prev * f * (1 - f),
+                             dc * i * (1 - g * g), do * o * (1 - o)], axis=1)
+        dW += xt.T @ dz
+        dU += h_prev.T @ dz
+        db += dz.sum(axis=0)
+        dx[:, t] = dz @ W.T
+        dh_next = dz @ U.T
+        dc_next = dc * f
+    return dx, dW, dU, db
+
+
+def forward(p: dict, spec: NetSpec, x: np.ndarray, rng=None):
+    """Predictions (B, outputs) and the caches needed for the gradient."""
+    caches, finals = [], []
+    for b, cols in enumerate(spec.branches):
+        inp = x[:, :, cols]
+        layer_caches = []
+        for l in range(len(spec.lstm_units)):
+            mask = None
+            if rng is not None and spec.dropout > 0:
+                keep = 1.0 - spec.dropout
+                mask = (rng.random((inp.shape[0], 1, inp.shape[2])) < keep) / keep
+                inp = inp * mask
+            hs, cache = _lstm_forward(inp, p[f"b{b}_l{l}_W"], p[f"b{b}_l{l}_U"], p[f"b{b}_l{l}_b"])
+            layer_caches.append((cache, mask, hs.shape))
+            inp = hs
+        caches.append(layer_caches)
+        finals.append(inp[:, -1])
+    a = np.concatenate(finals, axis=1)
+    dense_inputs = []
+    n_dense = len(spec.dense_units) + 1
+    for d in range(n_dense):
+        dense_inputs.append(a)
+        a = a @ p[f"d{d}_W"] + p[f"d{d}_b"]
+    return a, (caches, dense_inputs)
+
+
+def gradients(p: dict, spec: NetSpec, x: np.ndarray, y: np.ndarray, rng=None):
+    """Mean squared error and its gradient with respect to every parameter."""
+    pred, (caches, dense_inputs) = forward(p, spec, x, rng)
+    diff = pred - y
+    loss = float(np.mean(diff * diff))
+    g = {}
+    da = 2.0 * diff / diff.size
+    for d in reversed(range(len(dense_inputs))):
+        g[f"d{d}_W"] = dense_inputs[d].T @ da
+        g[f"d{d}_b"] = da.sum(axis=0)
+        da = da @ p[f"d{d}_W"].T
+    u_last = spec.lstm_units[-1]
+    for b in range(len(spec.branches)):
+        dh_final = da[:, b * u_last:(b + 1) * u_last]
+        layer_caches = caches[b]
+        B, T, _ = layer_caches[-1][2]
+        dhs = np.zeros((B, T, u_last))
+        dhs[:, -1] = dh_final
+        for l in reversed(range(len(spec.lstm_units))):
+            cache, mask, _ = layer_caches[l]
+            dx, dW, dU, db = _lstm_backward(dhs, cache, p[f"b{b}_l{l}_W"], p[f"b{b}_l{l}_U"])
+            g[f"b{b}_l{l}_W"], g[f"b{b}_l{l}_U"], g[f"b{b}_l{l}_b"] = dW, dU, db
+            dhs = dx * mask if mask is not None else dx
+    return loss, g
+
+
+def predict(p: dict, spec: NetSpec, x: np.ndarray, batch: int = 4096) -> np.ndarray:
+    if len(x) == 0:
+        return np.zeros((0, spec.outputs))
+    return np.concatenate([forward(p, spec, x[i:i + batch])[0] for i in range(0, len(x), batch)])
+
+
+def mse(p: dict, spec: NetSpec, x: np.ndarray, y: np.ndarray) -> float:
+    if len(x) == 0:
+        return float("nan")
+    d = predict(p, spec, x) - y
+    return float(np.mean(d * d))
+
+
+@dataclass
+class FitResult:
+    params: dict
+    train_loss: list = field(default_factory=list)
+    val_loss: list = field(default_factory=list)
+    best_epoch: int = 0          # 1-based epoch whose weights were kept
+    epochs_run: int = 0
+
+
+def fit(spec: NetSpec, x: np.ndarray, y: np.ndarray, x_val=None, y_val=None) -> FitResult:
+    """Adam on mini-batches in time order (no shuffling).
+
+    With validation rows and a patience, training stops after ``patience``
+    epochs without a lower validation loss and the best weights are kept.
+    """
+    p = init_params(spec, x.shape[2])
+    m = {k: np.zeros_like(v) for k, v in p.items()}
+    v = {k: np.zeros_like(val) for k, val in p.items()}
+    b1, b2, eps, step = 0.9, 0.999, 1e-7, 0
+    rng = np.random.default_rng(spec.seed + 1)
+    result = FitResult(params={k: a.copy() for k, a in p.items()})
+    best, waited = np.inf, 0
+    has_val = x_val is not None and len(x_val) > 0
+    for epoch in range(1, spec.epochs + 1):
+        losses = []
+        for s in range(0, len(x), spec.batch_size):
+            loss, g = gradients(p, spec, x[s:s + spec.batch_size], y[s:s + spec.batch_size], rng)
+            losses.append(loss * len(x[s:s + spec.batch_size]))
+            step += 1
+            for k in p:
+                m[k] = b1 * m[k] + (1 - b1) * g[k]
+                v[k] = b2 * v[k] + (1 - b2) * g[k] * g[k]
+                mh = m[k] / (1 - b1 ** step)
+                vh = v[k] / (1 - b2 ** step)
+                p[k] -= spec.learning_rate * mh / (np.sqrt(vh) + eps)
+        result.train_loss.append(float(np.sum(losses) / max(len(x), 1)))
+        result.epochs_run = epoch
+        monitored = mse(p, spec, x_val, y_val) if has_val else result.train_loss[-1]
+        result.val_loss.append(monitored)
+        if monitored < best:
+            best, waited = monitored, 0
+            result.best_epoch = epoch
+            result.params = {k: a.copy() for k, a in p.items()}
+        else:
+            waited += 1
+            if spec.patience is not None and waited >= spec.patience:
+                break
+    return result
+
+
+def dump_params(p: dict) -> bytes:
+    buf = io.BytesIO()
+    np.savez(buf, **p)
+    return buf.getvalue()
+
+
+def load_params(blob: bytes) -> dict:
+    with np.load(io.BytesIO(blob)) as z:
+        return {k: z[k] for k in z.files}

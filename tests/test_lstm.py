@@ -1,0 +1,50 @@
+"""The NumPy recurrent kernel: gradients, learning and persistence."""
+
+from __future__ import annotations
+
+import numpy as np
+
+from civicflow.operators import lstm
+
+
+def test_gradients_match_finite_differences():
+    spec = lstm.NetSpec(branches=[[0, 1], [2]], lstm_units=[3, 2], dense_units=[4], outputs=2, seed=3)
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(5, 4, 3))
+    y = rng.normal(size=(5, 2))
+    p = lstm.init_params(spec, 3)
+    _, g = lstm.gradients(p, spec, x, y)
+    eps = 1e-6
+    for k in p:
+        idx = tuple(rng.integers(0, s) for s in p[k].shape)
+        orig = p[k][idx]
+        p[k][idx] = orig + eps
+        up, _ = lstm.gradients(p, spec, x, y)
+        p[k][idx] = orig - eps
+        down, _ = lstm.gradients(p, spec, x, y)
+        p[k][idx] = orig
+        numeric = (up - down) / (2 * eps)
+        assert abs(numeric - g[k][idx]) < 1e-5 * max(1.0, abs(numeric)), k
+
+
+def test_learns_a_planted_signal_better_than_the_mean():
+    rng = np.random.default_rng(1)
+    t = np.arange(400)
+    series = 0.5 + 0.4 * np.sin(t / 6.0)
+    x = np.stack([series[i:i + 10] for i in range(380)])[:, :, None]
+    y = series[10:390][:, None]
+    spec = lstm.NetSpec(branches=[[0]], lstm_units=[8], dense_units=[], outputs=1, epochs=40,
+                        batch_size=20, learning_rate=0.01, patience=10, seed=2)
+    res = lstm.fit(spec, x[:300], y[:300], x[300:340], y[300:340])
+    model_mse = lstm.mse(res.params, spec, x[340:], y[340:])
+    mean_mse = float(np.mean((y[340:] - y[:300].mean()) ** 2))
+    assert model_mse < 0.2 * mean_mse
+    assert 1 <= res.best_epoch <= res.epochs_run
+
+
+def test_params_round_trip():
+    spec = lstm.NetSpec(branches=[[0]], lstm_units=[2], dense_units=[], outputs=1)
+    p = lstm.init_params(spec, 1)
+    back = lstm.load_params(lstm.dump_params(p))
+    assert all(np.array_equal(p[k], back[k]) for k in p)
+    assert lstm.NetSpec.from_json(spec.to_json()) == spec
