@@ -152,18 +152,24 @@ def sliding_samples(scaled: DataFrame, inputs: list[str], target: list[str] | st
                     "window", "target"))
 
 
-def chronological_split(samples: DataFrame, test: float = 0.1, valid: float = 0.35) -> DataFrame:
-    """Last ``floor(n·test)`` samples are test; of the rest ``m``, the last
-    ``floor(m·valid)`` are validation; products in binary floating point."""
+def with_chronological_split(samples: DataFrame, test: float = 0.1, valid: float = 0.35) -> DataFrame:
+    """Samples with ``split``: the last ``floor(n·test)`` of a market are
+    'test'; of the remaining ``m``, the last ``floor(m·valid)`` are
+    'validation', the rest 'train'. Products are binary floating point."""
     n = F.count(F.lit(1)).over(Window.partitionBy("market_id"))
-    with_n = samples.select("market_id", "sample_index", "date", n.alias("n"))
+    with_n = samples.withColumn("n", n)
     n_test = F.floor(F.col("n").cast("double") * F.lit(float(test)))
     m = F.col("n") - n_test
     n_valid = F.floor(m.cast("double") * F.lit(float(valid)))
     split = (F.when(F.col("sample_index") >= F.col("n") - n_test, F.lit("test"))
              .when(F.col("sample_index") >= m - n_valid, F.lit("validation"))
              .otherwise(F.lit("train")))
-    return with_n.select("market_id", "sample_index", "date", split.alias("split"))
+    return with_n.withColumn("split", split).drop("n")
+
+
+def chronological_split(samples: DataFrame, test: float = 0.1, valid: float = 0.35) -> DataFrame:
+    return with_chronological_split(samples, test, valid).select("market_id", "sample_index", "date",
+                                                                 "split")
 
 
 SCENARIO_SERIES = ["wti", "natural_gas", "coal"]

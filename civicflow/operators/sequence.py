@@ -1,0 +1,160 @@
+"""Per-market sequence models on Spark: fit, score, persist.
+
+Fitting groups the window samples by market and trains one network per
+market inside one task (``applyInPandas``); markets train in parallel. A
+market's samples are one per trading day, so a task holds at most the
+calendar of one series. Scoring pairs each market's samples with its model
+row (``cogroup``) and predicts in batches. Models are rows of a table -
+market, model name, architecture, weights and training history - so they
+are saved and reloaded as Parquet.
+"""
+
+from __future__ import annotations
+
+import zlib
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from civicflow.operators import lstm
+from civicflow.operators.fares import BUCKETS
+from civicflow.operators.prices import series_order
+
+MODEL_SCHEMA = ("market_id bigint, model string, spec string, params binary, epochs_run int, "
+                "best_epoch int, best_val_loss double, train_rows int, val_rows int, "
+                "train_loss array<double>, val_loss array<double>")
+
+SCORE_SCHEMA = ("market_id bigint, model string, sample_index int, date date, split string, "
+                "target array<double>, prediction array<double>")
+
+#: Quick settings used by the registered queries: small layers, few epochs.
+PANEL_SPEC = lstm.NetSpec(branches=[[0, 1, 2, 3]], lstm_units=[16, 8, 16], dense_units=[8],
+                          outputs=4, epochs=30, batch_size=20, learning_rate=0.005, patience=10,
+                          dropout=0.1)
+TARGET_SPEC = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[16], dense_units=[], outputs=1,
+                           epochs=30, batch_size=20, learning_rate=0.005, patience=10)
+REGRESSOR_SPEC = lstm.NetSpec(branches=[[0], [1], [2]], lstm_units=[8], dense_units=[], outputs=1,
+                              epochs=60, batch_size=10, learning_rate=0.005, patience=10)
+
+#: The published architectures, for full-size runs: panel LSTM 64-32-64 with
+#: dropout, dense 32, 4 outputs; single-target LSTM 64; three one-step LSTM 32
+#: branches. Adam 0.0005, batch 20 (10 for the regressor), 100 / 200 epochs.
+REFERENCE_PANEL_SPEC = lstm.NetSpec(branches=[[0, 1, 2, 3]], lstm_units=[64, 32, 64],
+                                    dense_units=[32], outputs=4, epochs=100, batch_size=20,
+                                    learning_rate=0.0005, patience=10, dropout=0.3)
+REFERENCE_TARGET_SPEC = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[64], dense_units=[],
+                                     outputs=1, epochs=100, batch_size=20, learning_rate=0.0005,
+                                     patience=10)
+REFERENCE_REGRESSOR_SPEC = lstm.NetSpec(branches=[[0], [1], [2]], lstm_units=[32], dense_units=[],
+                                        outputs=1, epochs=200, batch_size=10,
+                                        learning_rate=0.0005, patience=None)
+
+
+def _windows(col: pd.Series) -> np.ndarray:
+    """(samples, steps, features) array; NULLs become NaN."""
+    if len(col) == 0:
+        return np.zeros((0, 1, 1))
+    return np.stack([np.stack([np.asarray(r, dtype=float) for r in w]) for w in col])
+
+
+def _targets(col: pd.Series) -> np.ndarray:
+    return np.array([np.atleast_1d(np.array(t, dtype=float)) for t in col], dtype=float)
+
+
+def _finite(x, y):
+    ok = np.isfinite(x).all(axis=(1, 2)) & np.isfinite(y).all(axis=1)
+    return x[ok], y[ok]
+
+
+def market_seed(market_id: int, model: str) -> int:
+    return zlib.crc32(f"{model}:{market_id}".encode())
+
+
+def fit_models(samples: DataFrame, model: str, spec: lstm.NetSpec) -> DataFrame:
+    """One fitted network per market from samples with a ``split`` column.
+
+    'train' rows are fitted, 'validation' rows drive early stopping; rows
+    with missing values are left out of both.
+    """
+    base = spec.to_json()
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("sample_index")
+        market = int(pdf["market_id"].iloc[0])
+        s = lstm.NetSpec.from_json(base)
+        s.seed = market_seed(market, model)
+        tr, va = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "validation"]
+        x, y = _finite(_windows(tr["window"]), _targets(tr["target"])) if len(tr) else (None, None)
+        xv, yv = _finite(_windows(va["window"]), _targets(va["target"])) if len(va) else (None, None)
+        if x is None or len(x) == 0:
+            return pd.DataFrame(columns=[c.split()[0] for c in MODEL_SCHEMA.split(", ")])
+        res = lstm.fit(s, x, y, xv, yv)
+        return pd.DataFrame([{
+            "market_id": market, "model": model, "spec": s.to_json(),
+            "params": lstm.dump_params(res.params), "epochs_run": res.epochs_run,
+            "best_epoch": res.best_epoch,
+            "best_val_loss": float(min(res.val_loss)) if res.val_loss else None,
+            "train_rows": int(len(x)), "val_rows": int(0 if xv is None else len(xv)),
+            "train_loss": res.train_loss, "val_loss": res.val_loss}])
+
+    cols = ["market_id", "sample_index", "window", "target", "split"]
+    return samples.select(*cols).groupBy("market_id").applyInPandas(run, MODEL_SCHEMA)
+
+
+def score_models(samples: DataFrame, models: DataFrame) -> DataFrame:
+    """Predictions of each market's model(s) for every sample of that market."""
+
+    def run(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(pdf) == 0 or len(mdf) == 0:
+            return pd.DataFrame(columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
+        x = _windows(pdf["window"])
+        for _, m in mdf.iterrows():
+            spec = lstm.NetSpec.from_json(m["spec"])
+            params = lstm.load_params(bytes(m["params"]))
+            pred = np.full((len(x), spec.outputs), np.nan)
+            ok = np.isfinite(x).all(axis=(1, 2))
+            if ok.any():
+                pred[ok] = lstm.predict(params, spec, x[ok])
+            out.append(pd.DataFrame({
+                "market_id": pdf["market_id"].astype("int64").values, "model": m["model"],
+                "sample_index": pdf["sample_index"].astype("int32").values, "date": pdf["date"].values,
+                "split": pdf["split"].values,
+                "target": [list(np.atleast_1d(np.array(t, dtype=float))) for t in pdf["target"]],
+                "prediction": [[None if not np.isfinite(v) else float(v) for v in row] for row in pred]}))
+        return pd.concat(out, ignore_index=True)
+
+    cols = ["market_id", "sample_index", "date", "window", "target", "split"]
+    return (samples.select(*cols).groupBy("market_id")
+            .cogroup(models.groupBy("market_id")).applyInPandas(run, SCORE_SCHEMA))
+
+
+def random_split(df: DataFrame, keys: list[str], test: float = 0.2, salt: str = "price-split") -> DataFrame:
+    """Repeatable random 80/20 split by hashing the row keys."""
+    bucket = F.pmod(F.xxhash64(F.lit(salt), *[F.col(k) for k in keys]), F.lit(BUCKETS))
+    return df.withColumn("split", F.when(bucket < int(round(test * BUCKETS)), F.lit("test"))
+                         .otherwise(F.lit("train")))
+
+
+def same_day_samples(scaled_panel: DataFrame, inputs=("wti", "natural_gas", "coal"),
+                     target: str = "CER") -> DataFrame:
+    """One-step samples: today's inputs as a length-1 window, today's target."""
+    numbered = scaled_panel.select(
+        "market_id", "date",
+        F.row_number().over(series_order()).alias("_n"),
+        F.array(F.array(*[F.col(c).cast("double") for c in inputs])).alias("window"),
+        F.array(F.col(target).cast("double")).alias("target"))
+    return numbered.select("market_id", (F.col("_n") - 1).cast("int").alias("sample_index"), "date",
+                           "window", "target")
+
+
+def best_epochs(models: DataFrame) -> DataFrame:
+    """Best epoch per model from its validation-loss history (ties: earliest)."""
+    hist = models.select("market_id", "model", F.posexplode("val_loss").alias("pos", "val_loss"))
+    return (hist.groupBy("market_id", "model")
+            .agg(F.min(F.struct("val_loss", "pos")).alias("best"),
+                 F.count(F.lit(1)).cast("int").alias("epochs_run"))
+            .select("market_id", "model", (F.col("best.pos") + 1).cast("int").alias("best_epoch"),
+                    F.col("best.val_loss").alias("best_val_loss"), "epochs_run"))

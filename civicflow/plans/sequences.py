@@ -1,0 +1,145 @@
+"""Sequence-model queries and the price job: fit, score, persist, predict."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from civicflow.operators import lstm
+from civicflow.operators import prices as price_ops
+from civicflow.operators import sequence as ops
+from civicflow.plans import prices as price_plans
+from civicflow.session import run_folder
+from civicflow.sources.tables import read_table
+
+SCENARIO_INPUTS = ["wti", "natural_gas", "coal"]
+
+
+def _panel_samples(spark, folder):
+    return price_ops.with_chronological_split(price_plans.panel_windows(spark, folder))
+
+
+def _target_samples(spark, folder):
+    samples = price_plans.target_windows(spark, folder).withColumn("target", F.array("target"))
+    return price_ops.with_chronological_split(samples)
+
+
+def _regressor_samples(scaled: DataFrame) -> DataFrame:
+    return ops.random_split(ops.same_day_samples(scaled), ["market_id", "date", "sample_index"])
+
+
+def panel_forecaster(spark: SparkSession, folder: str, spec: lstm.NetSpec = ops.PANEL_SPEC) -> DataFrame:
+    return ops.fit_models(_panel_samples(spark, folder), "panel_forecaster", spec)
+
+
+def cer_forecaster(spark: SparkSession, folder: str, spec: lstm.NetSpec = ops.TARGET_SPEC) -> DataFrame:
+    return ops.fit_models(_target_samples(spark, folder), "cer_forecaster", spec)
+
+
+def cer_regressor(spark: SparkSession, folder: str, spec: lstm.NetSpec = ops.REGRESSOR_SPEC) -> DataFrame:
+    """Same-day CER from scaled wti, natural gas and coal; 80/20 random split.
+
+    The 'test' rows are held out; early stopping watches the training loss.
+    """
+    return ops.fit_models(_regressor_samples(price_plans.scaled_prices(spark, folder)),
+                          "cer_regressor", spec)
+
+
+def early_stopping_epoch(spark: SparkSession, folder: str) -> DataFrame:
+    """Best epoch, its validation loss and epochs run, per market and model."""
+    models = panel_forecaster(spark, folder).unionByName(cer_forecaster(spark, folder))
+    return ops.best_epochs(models)
+
+
+def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
+    panel = _panel_samples(spark, folder)
+    target = _target_samples(spark, folder)
+    return (ops.score_models(panel, ops.fit_models(panel, "panel_forecaster", ops.PANEL_SPEC))
+            .unionByName(ops.score_models(target, ops.fit_models(target, "cer_forecaster",
+                                                                 ops.TARGET_SPEC))))
+
+
+def holdout_mse(spark: SparkSession, folder: str) -> DataFrame:
+    samples = _regressor_samples(price_plans.scaled_prices(spark, folder))
+    scored = ops.score_models(samples, ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC))
+    err = F.col("prediction")[0] - F.col("target")[0]
+    return (scored.where((F.col("split") == "test") & F.col("target")[0].isNotNull()
+                         & F.col("prediction")[0].isNotNull())
+            .groupBy("market_id").agg(F.count(F.lit(1)).alias("test_rows"),
+                                      F.avg(err * err).alias("mse")))
+
+
+def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel forecaster's actual and predicted prices, in price units, long form."""
+    p = price_plans.panel(spark, folder)
+    ranges = price_ops.ranges_wide(p)
+    samples = price_ops.with_chronological_split(
+        price_ops.sliding_samples(price_ops.minmax_scale(p, ranges), price_ops.SERIES, price_ops.SERIES))
+    scored = ops.score_models(samples, ops.fit_models(samples, "panel_forecaster", ops.PANEL_SPEC))
+    entries = F.array(*[F.struct(F.lit(s).alias("instrument"), F.col("target")[i].alias("actual_scaled"),
+                                 F.col("prediction")[i].alias("predicted_scaled"))
+                        for i, s in enumerate(price_ops.SERIES)])
+    long = scored.select("market_id", "date", "split", F.inline(entries))
+    r = ranges.select("market_id", F.inline(F.array(*[
+        F.struct(F.lit(s).alias("instrument"), F.col(f"{s}_min").alias("lo"), F.col(f"{s}_max").alias("hi"))
+        for s in price_ops.SERIES])))
+    j = long.join(r, ["market_id", "instrument"], "left")
+    span = F.col("hi") - F.col("lo")
+    return j.select("market_id", "date", "instrument", "split",
+                    (F.col("actual_scaled") * span + F.col("lo")).alias("actual"),
+                    (F.col("predicted_scaled") * span + F.col("lo")).alias("predicted"))
+
+
+def predict_scenarios(scenarios: DataFrame, ranges: DataFrame, models: DataFrame) -> DataFrame:
+    """Scale scenario inputs, apply the market's regressor, unscale to a CER price."""
+    scaled = price_ops.scale_scenarios(scenarios, ranges)
+    samples = scaled.select(
+        "market_id", F.col("scenario_id").cast("int").alias("sample_index"), F.lit(None).cast("date").alias("date"),
+        F.array(F.array(*[F.col(c) for c in SCENARIO_INPUTS])).alias("window"),
+        F.array(F.lit(None).cast("double")).alias("target"), F.lit("scenario").alias("split"),
+        "scenario_id")
+    scored = ops.score_models(samples, models)
+    cer = ranges.select("market_id", "CER_min", "CER_max")
+    out = (scored.join(cer, "market_id", "left")
+           .select(F.col("sample_index").cast("bigint").alias("scenario_id"), "market_id",
+                   F.col("prediction")[0].alias("predicted_scaled"),
+                   (F.col("prediction")[0] * (F.col("CER_max") - F.col("CER_min")) + F.col("CER_min"))
+                   .alias("predicted_cer")))
+    return scenarios.select("scenario_id", "market_id", *SCENARIO_INPUTS).join(
+        out.drop("market_id"), "scenario_id", "left")
+
+
+def scenario_prices(spark: SparkSession, folder: str) -> DataFrame:
+    p = price_plans.panel(spark, folder)
+    ranges = price_ops.ranges_wide(p)
+    samples = _regressor_samples(price_ops.minmax_scale(p, ranges))
+    models = ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC)
+    return predict_scenarios(read_table(spark, folder, "price_scenarios"), ranges, models)
+
+
+def run_price_job(spark: SparkSession, folder: str, out_dir: str,
+                  spec: lstm.NetSpec = ops.REGRESSOR_SPEC) -> dict[str, str]:
+    """Prepare the panel, fit and save a regressor per market, predict scenarios.
+
+    Scalers are fitted on the training rows only and saved with the models,
+    so prediction never refits them. Stages hand over through Parquet.
+    """
+    paths = price_plans.run_price_panel_prep(spark, folder, f"{out_dir}/prep")
+    panel = spark.read.parquet(paths["panel"])
+    keyed = ops.random_split(panel, ["market_id", "date", "CER", "natural_gas", "coal", "wti"])
+    ranges = price_ops.ranges_wide(keyed.where("split = 'train'").drop("split"))
+    ranges.write.mode("overwrite").parquet(f"{out_dir}/ranges")
+    ranges = spark.read.parquet(f"{out_dir}/ranges")
+    scaled = price_ops.minmax_scale(panel, ranges)
+    samples = ops.random_split(ops.same_day_samples(scaled), ["market_id", "date", "sample_index"])
+    ops.fit_models(samples, "cer_regressor", spec).write.mode("overwrite").parquet(f"{out_dir}/models")
+    models = spark.read.parquet(f"{out_dir}/models")
+    predict_scenarios(read_table(spark, folder, "price_scenarios"), ranges, models) \
+        .write.mode("overwrite").parquet(f"{out_dir}/scenario_prices")
+    return {"models": f"{out_dir}/models", "ranges": f"{out_dir}/ranges",
+            "scenario_prices": f"{out_dir}/scenario_prices", "panel": paths["panel"]}
+
+
+def price_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_price_job(spark, folder, run_folder(spark, "price_forecast_job"))
+    return spark.read.parquet(out["scenario_prices"])

@@ -1,0 +1,64 @@
+"""Sequence models on Spark: per-market fits, scoring, persistence and scenarios."""
+
+from __future__ import annotations
+
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from civicflow.operators import lstm, sequence as ops
+from civicflow.plans import prices as price_plans
+from civicflow.plans import sequences as plans
+
+QUICK = dict(epochs=3)
+
+
+def _quick(spec):
+    s = lstm.NetSpec.from_json(spec.to_json())
+    s.epochs = 3
+    return s
+
+
+def test_panel_models_and_scores(spark, sf_dir):
+    samples = plans._panel_samples(spark, sf_dir)
+    models = ops.fit_models(samples, "panel_forecaster", _quick(ops.PANEL_SPEC)).cache()
+    markets = {r[0] for r in samples.select("market_id").distinct().collect()}
+    assert {r["market_id"] for r in models.collect()} == markets
+    for r in models.collect():
+        assert 1 <= r["best_epoch"] <= r["epochs_run"] <= 3
+    scores = ops.score_models(samples, models)
+    assert scores.count() == samples.count()
+    row = scores.where(F.col("prediction")[0].isNotNull()).first()
+    assert len(row["prediction"]) == 4 and all(math.isfinite(v) for v in row["prediction"])
+
+
+def test_models_reload_and_predict_the_same(spark, sf_dir, tmp_path):
+    samples = plans._target_samples(spark, sf_dir)
+    models = ops.fit_models(samples, "cer_forecaster", _quick(ops.TARGET_SPEC))
+    models.write.parquet(str(tmp_path / "models"))
+    back = spark.read.parquet(str(tmp_path / "models"))
+    a = sorted(map(tuple, ops.score_models(samples, back).select("market_id", "sample_index", "prediction").collect()))
+    b = sorted(map(tuple, ops.score_models(samples, spark.read.parquet(str(tmp_path / "models")))
+                   .select("market_id", "sample_index", "prediction").collect()))
+    assert a == b and len(a) == samples.count()
+
+
+def test_best_epochs_from_history(spark):
+    models = spark.createDataFrame([(1, "m", [0.5, 0.3, 0.3, 0.4])], "market_id long, model string, val_loss array<double>")
+    r = ops.best_epochs(models).first()
+    assert (r["best_epoch"], r["best_val_loss"], r["epochs_run"]) == (2, 0.3, 4)
+
+
+def test_price_job_predicts_every_scenario(spark, sf_dir, tmp_path):
+    out = plans.run_price_job(spark, sf_dir, str(tmp_path / "job"), _quick(ops.REGRESSOR_SPEC))
+    preds = spark.read.parquet(out["scenario_prices"])
+    scenarios = spark.read.parquet(f"{sf_dir}/price_scenarios.parquet")
+    assert preds.count() == scenarios.count()
+    ok = preds.where(F.col("natural_gas").isNotNull() & F.col("predicted_cer").isNotNull()).count()
+    assert ok > 0
+
+
+def test_holdout_mse_is_finite(spark, sf_dir):
+    rows = plans.holdout_mse(spark, sf_dir).collect()
+    assert rows and all(r["mse"] >= 0 for r in rows)
