@@ -157,6 +157,51 @@ def monthly_carbon(ledger: DataFrame) -> DataFrame:
                  F.sum("emission").alias("total_emission")))
 
 
+def _per_type(grouped_keys: list[str], readings: DataFrame, extra_aggs: list) -> DataFrame:
+    """Per-type totals from readings: one pass, then three rows per group.
+
+    Every accepted reading yields exactly one ledger row of each type, so the
+    per-type counts, distinct households and sums can be taken over readings
+    directly; the aggregation reads a third of the ledger's rows.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n"), *extra_aggs,
+            *[F.sum(m).alias(f"_a_{m}") for m in MEASURES],
+            *[F.sum(F.col(m) * F.lit(f)).alias(f"_e_{m}") for m, _, f in ENERGY_TYPES]]
+    wide = readings.groupBy(*grouped_keys).agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(label).alias("energy_type"), F.col(f"_a_{m}").alias("total_amount"),
+                                 F.col(f"_e_{m}").alias("total_emission"))
+                        for m, label, _ in ENERGY_TYPES])
+    return wide.select(*grouped_keys, F.col("_n").alias("ledger_rows"), "households", F.inline(entries))
+
+
+def monthly_carbon_from_readings(readings: DataFrame) -> DataFrame:
+    """The monthly carbon table computed from readings instead of ledger rows."""
+    out = _per_type(["usage_date"], readings,
+                    [F.countDistinct("household_id").alias("households")])
+    return out.select("usage_date", "energy_type", "ledger_rows", "households", "total_amount",
+                      "total_emission")
+
+
+def home_directory(households: DataFrame, buildings: DataFrame) -> DataFrame:
+    """household id -> building number, floor and unit (broadcast when small)."""
+    homes = (households.select(F.col("household_id").alias("h_id"), "building_id", "floor", "unit")
+             .join(broadcast_if_small(buildings.select("building_id", "building_number")),
+                   "building_id", "inner"))
+    return broadcast_if_small(homes)
+
+
+def building_carbon_from_readings(readings: DataFrame, households: DataFrame,
+                                  buildings: DataFrame) -> DataFrame:
+    """Per building, month and type, from readings joined to their homes."""
+    homes = home_directory(households, buildings).select("h_id", "building_number")
+    own = readings.select("household_id", "usage_date", *MEASURES)
+    located = own.join(homes, own["household_id"] == homes["h_id"], "inner")
+    out = _per_type(["building_number", "usage_date"], located,
+                    [F.countDistinct("household_id").alias("households")])
+    return out.select("building_number", "usage_date", "energy_type", "households", "ledger_rows",
+                      "total_amount", "total_emission")
+
+
 def building_offsets(buildings: DataFrame) -> DataFrame:
     """First household id of each building: flats of smaller building numbers.
 
@@ -189,10 +234,7 @@ def household_ids(readings: DataFrame, buildings: DataFrame) -> DataFrame:
 
 def ledger_by_home(ledger: DataFrame, households: DataFrame, buildings: DataFrame) -> DataFrame:
     """Ledger rows with the building number, floor and unit of their household."""
-    homes = (households.select(F.col("household_id").alias("h_id"), "building_id", "floor", "unit")
-             .join(broadcast_if_small(buildings.select("building_id", "building_number")),
-                   "building_id", "inner"))
-    homes = broadcast_if_small(homes)
+    homes = home_directory(households, buildings)
     return (ledger.join(homes, ledger["household_id"] == homes["h_id"], "inner")
             .select(*KEY, "household_id", "building_number", "floor", "unit", "energy_type",
                     "usage_date", "amount", "emission"))

@@ -76,11 +76,13 @@ def ledger_by_home(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_carbon(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.monthly_carbon(ledger(spark, folder))
+    return ops.monthly_carbon_from_readings(readings(spark, folder))
 
 
 def building_carbon_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.building_carbon_monthly(ledger_by_home(spark, folder))
+    return ops.building_carbon_from_readings(readings(spark, folder),
+                                             read_table(spark, folder, "households"),
+                                             read_table(spark, folder, "buildings"))
 
 
 def household_yearly_usage(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,18 +93,27 @@ def approx_monthly_households(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_monthly_households(readings(spark, folder))
 
 
-def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.reading_messages(readings(spark, folder))
+#: Topic receiving the re-encoded readings.
+CLEAN_READINGS_TOPIC = "energy-readings-clean"
 
 
 def publish_reading_messages(spark: SparkSession, folder: str, sink: TopicSink,
-                             topic: str = "energy-readings-clean") -> None:
+                             topic: str = CLEAN_READINGS_TOPIC) -> None:
     """Publish every accepted reading's clean message to ``topic``."""
-    msgs = reading_messages(spark, folder)
+    msgs = ops.reading_messages(readings(spark, folder))
     publish(msgs.select("kafka_partition", "kafka_offset", F.lit(topic).alias("topic"),
                         F.col("message").alias("value")), sink)
 
 
+def reading_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the clean messages to a topic, then read them back from it."""
+    sink = TopicSink("files", f"{run_folder(spark, 'reading_messages')}/topics")
+    publish_reading_messages(spark, folder, sink)
+    back = read_feed(spark, FeedSource("files", sink.topic_folder(CLEAN_READINGS_TOPIC),
+                                       options={"recursiveFileLookup": "true"}))
+    return back.select("kafka_partition", "kafka_offset", F.col("value").alias("message"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), written independently with DuckDB's JSON functions.
 

@@ -174,3 +174,12 @@ def test_sender_errors_are_logged_and_skipped(spark, tmp_path):
 
 def test_alert_stream_matches_reference(spark, sf_dir):
     assert_same(plans.meter_alert_stream(spark, sf_dir), sf_dir, plans.METER_ALERTS_SQL)
+
+
+def test_rollups_from_readings_equal_rollups_from_ledger(spark, sf_dir):
+    from civicflow.sources.tables import read_table
+    r = plans.readings(spark, sf_dir)
+    assert rows_of(ops.monthly_carbon_from_readings(r)) == rows_of(ops.monthly_carbon(ops.carbon_ledger(r)))
+    hh, b = read_table(spark, sf_dir, "households"), read_table(spark, sf_dir, "buildings")
+    assert (rows_of(ops.building_carbon_from_readings(r, hh, b))
+            == rows_of(ops.building_carbon_monthly(ops.ledger_by_home(ops.carbon_ledger(r), hh, b))))
