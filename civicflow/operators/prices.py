@@ -104,6 +104,33 @@ def minmax_unscale(scaled: DataFrame, ranges: DataFrame, series=SERIES) -> DataF
     return j.select(*[back[c].alias(c) if c in back else F.col(c) for c in scaled.columns])
 
 
+def _with_market_ranges(panel: DataFrame) -> DataFrame:
+    """Panel rows with each market's min and max per series as window columns.
+
+    The panel is evaluated once; the window shares its market partitioning
+    with the time-ordered windows that usually follow.
+    """
+    w = Window.partitionBy("market_id")
+    return panel.select("*", *[f(s).over(w).alias(f"{s}_{n}") for s in SERIES
+                               for f, n in ((F.min, "min"), (F.max, "max"))])
+
+
+def scale_within_markets(panel: DataFrame) -> DataFrame:
+    """Min-max scaled panel with ranges fitted on the panel itself."""
+    j = _with_market_ranges(panel)
+    return j.select("market_id", "date",
+                    *[((F.col(s) - F.col(f"{s}_min")) / _divisor(s)).alias(s) for s in SERIES])
+
+
+def scale_round_trip(panel: DataFrame) -> DataFrame:
+    """Scale with the panel's own ranges and map back: ``s * (max - min) + min``."""
+    j = _with_market_ranges(panel)
+    scaled = {s: (F.col(s) - F.col(f"{s}_min")) / _divisor(s) for s in SERIES}
+    return j.select("market_id", "date",
+                    *[(scaled[s] * (F.col(f"{s}_max") - F.col(f"{s}_min")) + F.col(f"{s}_min")).alias(s)
+                      for s in SERIES])
+
+
 def log_prices(panel: DataFrame) -> DataFrame:
     """``ln(1 + x)`` of every series; NULL for NULL and for x <= -1."""
     return panel.select("market_id", "date",

@@ -42,14 +42,11 @@ def price_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaled_prices(spark: SparkSession, folder: str) -> DataFrame:
-    p = panel(spark, folder)
-    return ops.minmax_scale(p, ops.ranges_wide(p))
+    return ops.scale_within_markets(panel(spark, folder))
 
 
 def unscaled_prices(spark: SparkSession, folder: str) -> DataFrame:
-    p = panel(spark, folder)
-    ranges = ops.ranges_wide(p)
-    return ops.minmax_unscale(ops.minmax_scale(p, ranges), ranges)
+    return ops.scale_round_trip(panel(spark, folder))
 
 
 def log_prices(spark: SparkSession, folder: str) -> DataFrame:
