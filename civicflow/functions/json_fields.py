@@ -83,3 +83,12 @@ def float_text(x: Column) -> Column:
             .when(integral, F.concat(x.cast("decimal(20,0)").cast("string"), F.lit(".0")))
             .when(F.abs(x) < 1e16, F.coalesce(positional, x.cast("string")))
             .otherwise(x.cast("string")))
+
+
+def decode(value: Column, schema) -> Column:
+    """JSON text to a struct of ``schema``; extra fields are ignored.
+
+    Use ``df.select(decode(...).alias("m")).select("m.*")`` to flatten.
+    Malformed text gives a struct of NULLs (PERMISSIVE parsing).
+    """
+    return F.from_json(value, schema, {"mode": "PERMISSIVE"})

@@ -79,3 +79,18 @@ def test_fixture_cases(spark):
     assert json.loads(ops.routed(screened).where("kafka_offset = 6").first()["value"])["MEMO"] == "ref-1"
     stamp = ops.local_stamps(_feed(spark, msgs[:1])).first()
     assert (stamp["local_date"], stamp["local_time"], stamp["stamp_matches"]) == ("01/01/2024", "00:00:00", True)
+
+
+def test_decode_payments_reads_typed_fields(spark):
+    feed = _feed(spark, ['{"DATE": "06/01/2023", "TIME": "09:18:36", "PAYMENT_TYPE": "AMEX", "AMOUNT": 15, "TO": "friend", "MEMO": "x"}', '{"DATE": "06'])
+    rows = {r["kafka_offset"]: r for r in ops.decode_payments(feed).collect()}
+    assert (rows[0]["PAYMENT_TYPE"], rows[0]["AMOUNT"], rows[0]["TO"]) == ("AMEX", 15, "friend")
+    assert rows[1]["PAYMENT_TYPE"] is None
+
+
+def test_receipts_to_a_callable_sink(spark, tmp_path):
+    from civicflow.streaming.payments import ReceiptHandler
+    seen = []
+    ReceiptHandler(lambda rows, bid: seen.extend(r["receipt"] for r in rows.collect()))(
+        _feed(spark, ['{"PAYMENT_TYPE": "VISA", "AMOUNT": 3, "TO": "dad"}']), 0)
+    assert seen == ["[VISA] payment to: dad - 3"]
