@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import json_fields as J
+from civicflow.operators.running import running_total_before
 from civicflow.sources.dimensions import broadcast_if_small
 
 #: Ledger energy types (the labels stored in the ledger) and emission factors
@@ -203,14 +204,15 @@ def building_carbon_from_readings(readings: DataFrame, households: DataFrame,
 
 
 def building_offsets(buildings: DataFrame) -> DataFrame:
-    """First household id of each building: flats of smaller building numbers.
+    """Flats in all buildings with a smaller building number: the id offset.
 
-    The building table is a dimension (one row per building), ordered once.
+    Computed as a running total cut into balanced ranges of building numbers,
+    so no single task has to order the whole table.
     """
-    w = Window.orderBy("building_number").rowsBetween(Window.unboundedPreceding, -1)
     size = F.col("floors").cast("bigint") * F.col("units_per_floor").cast("bigint")
-    return buildings.select("building_id", "building_number", "floors", "units_per_floor",
-                            F.coalesce(F.sum(size).over(w), F.lit(0)).cast("bigint").alias("offset"))
+    base = buildings.select("building_id", "building_number", "floors", "units_per_floor")
+    return (running_total_before(base, "building_number", size, "offset")
+            .withColumn("offset", F.col("offset").cast("bigint")))
 
 
 def household_ids(readings: DataFrame, buildings: DataFrame) -> DataFrame:

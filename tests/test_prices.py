@@ -93,3 +93,23 @@ def test_panel_shuffles_each_quote_once(spark, sf_dir):
     plan = plans.panel(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") <= 4
     assert plan.count("EqualTo(instrument,") == 4
+
+
+def test_panel_windows_match_pandas_rolling(spark, sf_dir):
+    """Windows rebuilt row by row from the scaled panel in pandas."""
+    import numpy as np
+    scaled = plans.scaled_prices(spark, sf_dir).toPandas()
+    scaled = scaled[scaled["date"] >= dt.date(2022, 1, 1)]
+    got = {(r[0], r[1]): r for r in plans.panel_windows(spark, sf_dir).collect()}
+    n_want = 0
+    for market, g in scaled.groupby("market_id"):
+        g = g.sort_values(["date"] + ops.SERIES, na_position="first").reset_index(drop=True)
+        vals = g[ops.SERIES].to_numpy(float)
+        for t in range(10, len(g)):
+            n_want += 1
+            r = got[(market, t - 10)]
+            w = np.array([[np.nan if v is None else v for v in row] for row in r["window"]])
+            assert np.allclose(w, vals[t - 10:t], equal_nan=True)
+            assert np.allclose([np.nan if v is None else v for v in r["target"]], vals[t], equal_nan=True)
+            assert r["date"] == g["date"][t]
+    assert n_want == len(got)
