@@ -75,10 +75,11 @@ class MeterBatchHandler:
             validated.unpersist()
 
     def _alerts(self, spark: SparkSession, readings: DataFrame, batch_id: int) -> None:
-        write_batch(ops.usage_alerts(readings), self.out.outbox, batch_id)
+        alerts = ops.usage_alerts(readings)
+        write_batch(alerts, self.out.outbox, batch_id)
         if self.sender is None or self.out.deliveries is None:
             return
-        outbox = spark.read.parquet(f"{self.out.outbox}/batch_id={batch_id}")
+        outbox = spark.read.schema(alerts.schema).parquet(f"{self.out.outbox}/batch_id={batch_id}")
         pending = outbox
         if table_exists(spark, self.out.deliveries):
             sent = (spark.read.parquet(self.out.deliveries).where(F.col("status") == "sent")

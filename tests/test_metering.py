@@ -183,3 +183,16 @@ def test_rollups_from_readings_equal_rollups_from_ledger(spark, sf_dir):
     hh, b = read_table(spark, sf_dir, "households"), read_table(spark, sf_dir, "buildings")
     assert (rows_of(ops.building_carbon_from_readings(r, hh, b))
             == rows_of(ops.building_carbon_monthly(ops.ledger_by_home(ops.carbon_ledger(r), hh, b))))
+
+
+def test_only_overlapping_batches_are_consulted(spark, tmp_path):
+    from civicflow.streaming.batches import earlier_keys, write_batch
+    path = str(tmp_path / "t")
+    rows = lambda lo, hi: spark.createDataFrame([(0, o) for o in range(lo, hi)], "kafka_partition int, kafka_offset long")
+    write_batch(rows(0, 10), path, 0)
+    write_batch(rows(10, 20), path, 1)
+    seen = earlier_keys(spark, path, 2, rows(15, 25))
+    plan = seen._jdf.queryExecution().optimizedPlan().toString()
+    assert "batch_id=0" not in plan
+    assert sorted(r[1] for r in seen.collect()) == list(range(15, 20))
+    assert earlier_keys(spark, path, 2, rows(30, 40)) is None
