@@ -196,3 +196,33 @@ def test_only_overlapping_batches_are_consulted(spark, tmp_path):
     assert "batch_id=0" not in plan
     assert sorted(r[1] for r in seen.collect()) == list(range(15, 20))
     assert earlier_keys(spark, path, 2, rows(30, 40)) is None
+
+
+def test_many_micro_batches_equal_the_batch_result(spark, sf_dir, tmp_path):
+    """The feed split into several files, one per micro-batch, with copies of
+    the same feed key landing in different batches."""
+    from civicflow.sources.tables import read_table
+    feed = read_table(spark, sf_dir, "meter_feed")
+    landed = str(tmp_path / "landed")
+    # 5 files by a hash of the row, plus a second copy of some rows in a later file
+    parts = feed.withColumn("_f", F.pmod(F.xxhash64("kafka_offset", "kafka_partition"), F.lit(5)))
+    for i in range(5):
+        parts.where(F.col("_f") == i).drop("_f").coalesce(1).write.mode("overwrite").parquet(f"{landed}/in/f{i}")
+    parts.where(F.col("_f") == 0).drop("_f").limit(200).coalesce(1).write.mode("overwrite").parquet(f"{landed}/in/f9")
+    source = FeedSource("files", f"{landed}/in", max_files_per_trigger=1,
+                        options={"recursiveFileLookup": "true"})
+    root = str(tmp_path / "out")
+    outputs = MeterOutputs.under(root)
+    query = __import__("civicflow.streaming.meter", fromlist=["start_meter_stream"]).start_meter_stream(
+        spark, source, outputs, f"{root}/ck", FolderSender(str(tmp_path / "sent")))
+    query.awaitTermination()
+    batches = spark.read.parquet(outputs.ledger).select("batch_id").distinct().count()
+    assert batches >= 5
+    assert_same(spark.read.parquet(outputs.ledger).select(*plans.LEDGER_COLUMNS), sf_dir, plans.METER_LEDGER_SQL)
+    assert_same(spark.read.parquet(outputs.rejects).select("kafka_partition", "kafka_offset", "reason", "value"),
+                sf_dir, plans.METER_REJECTS_SQL)
+    monthly = spark.read.parquet(outputs.monthly).select("usage_date", "energy_type", "ledger_rows",
+                                                         "households", "total_amount", "total_emission")
+    assert_same(monthly, sf_dir, plans.MONTHLY_CARBON_SQL)
+    sent = read_sent(spark, str(tmp_path / "sent"))
+    assert len(sent) == spark.read.parquet(outputs.outbox).count()
