@@ -28,7 +28,7 @@ from pyspark.storagelevel import StorageLevel
 from civicflow.operators import metering as ops
 from civicflow.sources.feeds import FeedSource, read_feed_stream
 from civicflow.sources.outbox import deliver
-from civicflow.streaming.batches import new_rows, table_exists, write_batch
+from civicflow.streaming.batches import log_attempt, new_rows, undelivered, write_batch
 
 
 @dataclass
@@ -80,12 +80,8 @@ class MeterBatchHandler:
         if self.sender is None or self.out.deliveries is None:
             return
         outbox = spark.read.schema(alerts.schema).parquet(f"{self.out.outbox}/batch_id={batch_id}")
-        pending = outbox
-        if table_exists(spark, self.out.deliveries):
-            sent = (spark.read.parquet(self.out.deliveries).where(F.col("status") == "sent")
-                    .select(*ops.KEY))
-            pending = outbox.join(sent, ops.KEY, "left_anti")
-        write_batch(deliver(pending, self.sender, "message"), self.out.deliveries, batch_id)
+        pending = undelivered(spark, self.out.deliveries, batch_id, outbox)
+        log_attempt(deliver(pending, self.sender, "message"), self.out.deliveries, batch_id)
 
     def _monthly(self, spark: SparkSession, readings: DataFrame) -> None:
         months = [r["usage_date"] for r in readings.select("usage_date").distinct().collect()

@@ -226,3 +226,29 @@ def test_many_micro_batches_equal_the_batch_result(spark, sf_dir, tmp_path):
     assert_same(monthly, sf_dir, plans.MONTHLY_CARBON_SQL)
     sent = read_sent(spark, str(tmp_path / "sent"))
     assert len(sent) == spark.read.parquet(outputs.outbox).count()
+
+
+def test_replay_retries_only_failed_deliveries(spark, tmp_path):
+    from civicflow.streaming.meter import MeterBatchHandler
+    sent_dir = tmp_path / "flaky"
+
+    class FlakySender(FolderSender):
+        """Fails every message that mentions power 700.0 on its first attempt."""
+
+        def __call__(self, text, handle=None):
+            marker = tmp_path / "failed_once"
+            if "(700.0)" in text and not marker.exists():
+                marker.write_text("x")
+                raise RuntimeError("chat service busy")
+            super().__call__(text, handle)
+
+    outputs = MeterOutputs.under(str(tmp_path / "m"))
+    handler = MeterBatchHandler(outputs, FlakySender(str(sent_dir)))
+    batch = _feed(spark, [_msg(power=600), _msg(power=700)])
+    handler(batch, 0)
+    assert len(read_sent(spark, str(sent_dir))) == 1
+    handler(batch, 0)                      # the batch replayed: only the failed alert is retried
+    sent = read_sent(spark, str(sent_dir))
+    assert len(sent) == 2 and len(set(sent)) == 2
+    handler(batch, 0)                      # nothing left to send
+    assert len(read_sent(spark, str(sent_dir))) == 2
