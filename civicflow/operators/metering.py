@@ -158,7 +158,7 @@ def monthly_carbon(ledger: DataFrame) -> DataFrame:
                  F.sum("emission").alias("total_emission")))
 
 
-def _per_type(grouped_keys: list[str], readings: DataFrame, extra_aggs: list) -> DataFrame:
+def per_type_totals(grouped_keys: list[str], readings: DataFrame, extra_aggs: list) -> DataFrame:
     """Per-type totals from readings: one pass, then three rows per group.
 
     Every accepted reading yields exactly one ledger row of each type, so the
@@ -177,7 +177,7 @@ def _per_type(grouped_keys: list[str], readings: DataFrame, extra_aggs: list) ->
 
 def monthly_carbon_from_readings(readings: DataFrame) -> DataFrame:
     """The monthly carbon table computed from readings instead of ledger rows."""
-    out = _per_type(["usage_date"], readings,
+    out = per_type_totals(["usage_date"], readings,
                     [F.countDistinct("household_id").alias("households")])
     return out.select("usage_date", "energy_type", "ledger_rows", "households", "total_amount",
                       "total_emission")
@@ -197,7 +197,7 @@ def building_carbon_from_readings(readings: DataFrame, households: DataFrame,
     homes = home_directory(households, buildings).select("h_id", "building_number")
     own = readings.select("household_id", "usage_date", *MEASURES)
     located = own.join(homes, own["household_id"] == homes["h_id"], "inner")
-    out = _per_type(["building_number", "usage_date"], located,
+    out = per_type_totals(["building_number", "usage_date"], located,
                     [F.countDistinct("household_id").alias("households")])
     return out.select("building_number", "usage_date", "energy_type", "households", "ledger_rows",
                       "total_amount", "total_emission")

@@ -9,8 +9,12 @@ One ``foreachBatch`` handler does, per micro-batch and in this order:
    folder, so replaying a batch adds nothing);
 3. after the ledger commit, write the batch's alerts to the outbox and hand
    new, undelivered alerts to the chat sender;
-4. recompute the monthly carbon rows of the months this batch touched from
-   the ledger (partition-pruned reads) and overwrite just those partitions.
+4. keep the monthly carbon table current incrementally: the batch's
+   per-month totals are stored as a replaceable delta, households new to a
+   month are found against a small (month, household) table, and only the
+   months this batch touched are re-summed from their deltas and overwritten.
+   A late reading therefore costs work proportional to the batch, not to
+   the size of the month it lands in.
 
 The stream's checkpoint records which feed offsets were processed, so a
 restart continues where the last committed batch ended.
@@ -28,7 +32,8 @@ from pyspark.storagelevel import StorageLevel
 from civicflow.operators import metering as ops
 from civicflow.sources.feeds import FeedSource, read_feed_stream
 from civicflow.sources.outbox import deliver
-from civicflow.streaming.batches import log_attempt, new_rows, undelivered, write_batch
+from civicflow.streaming.batches import (log_attempt, new_rows, table_exists, undelivered,
+                                        write_batch)
 
 
 @dataclass
@@ -49,6 +54,14 @@ class MeterOutputs:
                             deliveries=f"{root}/deliveries" if alerts else None,
                             monthly=f"{root}/monthly" if monthly else None)
 
+    @property
+    def monthly_deltas(self) -> str:
+        return f"{self.monthly}_deltas"
+
+    @property
+    def month_households(self) -> str:
+        return f"{self.monthly}_households"
+
 
 class MeterBatchHandler:
     """The per-micro-batch work of the meter stream (see module docstring)."""
@@ -70,7 +83,7 @@ class MeterBatchHandler:
             if self.out.outbox:
                 self._alerts(spark, readings, batch_id)
             if self.out.monthly:
-                self._monthly(spark, readings)
+                self._monthly(spark, readings, batch_id)
         finally:
             validated.unpersist()
 
@@ -83,15 +96,35 @@ class MeterBatchHandler:
         pending = undelivered(spark, self.out.deliveries, batch_id, outbox)
         log_attempt(deliver(pending, self.sender, "message"), self.out.deliveries, batch_id)
 
-    def _monthly(self, spark: SparkSession, readings: DataFrame) -> None:
+    def _monthly(self, spark: SparkSession, readings: DataFrame, batch_id: int) -> None:
         months = [r["usage_date"] for r in readings.select("usage_date").distinct().collect()
                   if r["usage_date"] is not None]
         if not months:
             return
-        ledger = spark.read.parquet(self.out.ledger).where(F.col("usage_date").isin(months))
-        (ops.monthly_carbon(ledger).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("usage_date")
-         .parquet(self.out.monthly))
+        mine = readings.select("usage_date", "household_id", *ops.MEASURES).where(
+            F.col("usage_date").isNotNull())
+        pairs = mine.where(F.col("household_id").isNotNull()).select("usage_date", "household_id").distinct()
+        if table_exists(spark, self.out.month_households):
+            seen = (spark.read.parquet(self.out.month_households)
+                    .where((F.col("batch_id") < batch_id) & F.col("usage_date").isin(months))
+                    .select("usage_date", "household_id"))
+            pairs = pairs.join(seen, ["usage_date", "household_id"], "left_anti")
+        write_batch(pairs, self.out.month_households, batch_id, ["usage_date"], keyed=False)
+        fresh = (spark.read.schema("household_id bigint, usage_date date")
+                 .parquet(f"{self.out.month_households}/batch_id={batch_id}")
+                 .groupBy("usage_date").agg(F.count(F.lit(1)).alias("new_households")))
+        delta = (ops.per_type_totals(["usage_date"], mine, [F.lit(0).alias("households")])
+                 .drop("households").join(fresh, "usage_date", "left")
+                 .withColumn("households", F.coalesce("new_households", F.lit(0)).cast("bigint"))
+                 .drop("new_households"))
+        write_batch(delta, self.out.monthly_deltas, batch_id, ["usage_date"], keyed=False)
+        touched = spark.read.parquet(self.out.monthly_deltas).where(F.col("usage_date").isin(months))
+        current = (touched.groupBy("usage_date", "energy_type")
+                   .agg(F.sum("ledger_rows").alias("ledger_rows"), F.sum("households").alias("households"),
+                        F.sum("total_amount").alias("total_amount"),
+                        F.sum("total_emission").alias("total_emission")))
+        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("usage_date").parquet(self.out.monthly))
 
 
 def start_meter_stream(spark: SparkSession, source: FeedSource, outputs: MeterOutputs,

@@ -157,6 +157,9 @@ def test_replayed_batch_and_later_copies_add_nothing(spark, tmp_path):
     assert spark.read.parquet(outputs.ledger).count() == 6
     assert spark.read.parquet(outputs.outbox).count() == 1
     assert len(read_sent(spark, str(tmp_path / "sent"))) == 1
+    monthly = spark.read.parquet(outputs.monthly).select("usage_date", "energy_type", "ledger_rows",
+                                                         "households", "total_amount", "total_emission")
+    assert rows_of(monthly) == rows_of(ops.monthly_carbon(ops.carbon_ledger(ops.accepted_readings(first))))
 
 
 def test_sender_errors_are_logged_and_skipped(spark, tmp_path):
