@@ -267,3 +267,20 @@ def approx_monthly_households(readings: DataFrame, rsd: float = 0.01) -> DataFra
     return (readings.groupBy("usage_date")
             .agg(F.approx_count_distinct("household_id", rsd).cast("bigint").alias("households_estimate"),
                  F.count(F.lit(1)).alias("readings")))
+
+
+def spike_readings(readings: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Readings whose power, water or heating exceeds ``factor`` times the
+    household's median of that measure: a meter-fault screen.
+
+    The medians are exact per household; a household's readings are one per
+    month, so each group is bounded by the calendar.
+    """
+    own = readings.where(F.col("household_id").isNotNull())
+    medians = own.groupBy("household_id").agg(*[F.median(m).alias(f"median_{m}") for m in MEASURES])
+    j = own.join(medians, "household_id")
+    over = [F.when(F.col(m) > F.lit(factor) * F.col(f"median_{m}"), F.lit(m)) for m in MEASURES]
+    flagged = j.withColumn("spiking", F.array_compact(F.array(*over)))
+    return (flagged.where(F.size("spiking") > 0)
+            .select(*KEY, "household_id", "usage_date", *MEASURES,
+                    *[f"median_{m}" for m in MEASURES], "spiking"))

@@ -270,3 +270,19 @@ def approx_fare_quantiles(trips: DataFrame, start=CLEAN_START, end=CLEAN_END,
             .agg(F.count(F.lit(1)).alias("trips"), q.alias("q"))
             .select("payment_type", "trips", F.col("q")[0].alias("p50"),
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def borough_hourly_demand(trips: DataFrame, zones: DataFrame, start=CLEAN_START,
+                          end=CLEAN_END) -> DataFrame:
+    """Cleaned trips and mean total per pickup borough and hour of day.
+
+    Counted per pickup zone and hour first, then mapped to boroughs; trips
+    from zones missing in the zone table form a NULL borough.
+    """
+    per_zone = (clean_raw_trips(trips, start, end)
+                .groupBy("pulocationid", hour_of(F.col("tpep_pickup_datetime")).alias("pickup_hour"))
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("s")))
+    pu = _borough_of(zones, "pickup")
+    return (per_zone.join(pu, per_zone["pulocationid"] == pu["pickup_id"], "left")
+            .groupBy(F.col("pickup_borough").alias("borough"), "pickup_hour")
+            .agg(F.sum("n").alias("trips"), (F.sum("s") / F.sum("n")).alias("mean_total_amount")))

@@ -93,6 +93,10 @@ def approx_monthly_households(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_monthly_households(readings(spark, folder))
 
 
+def meter_spike_readings(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    return ops.spike_readings(readings(spark, folder), factor)
+
+
 #: Topic receiving the re-encoded readings.
 CLEAN_READINGS_TOPIC = "energy-readings-clean"
 
@@ -227,3 +231,16 @@ SELECT kafka_partition, kafka_offset, household_id, usage_date, power, heating,
        || ')이 기준치를 초과했습니다.' AS message
 FROM ({METER_READINGS_SQL}) r WHERE heating >= 1200 OR power >= 500
 """
+
+METER_SPIKE_READINGS_SQL = f"""
+WITH r AS ({METER_READINGS_SQL}),
+m AS (SELECT household_id, median(power) AS median_power, median(water) AS median_water,
+             median(heating) AS median_heating FROM r WHERE household_id IS NOT NULL GROUP BY 1)
+SELECT r.kafka_partition, r.kafka_offset, r.household_id, r.usage_date, r.power, r.water, r.heating,
+       m.median_power, m.median_water, m.median_heating,
+       list_filter([CASE WHEN r.power > 3 * m.median_power THEN 'power' END,
+                    CASE WHEN r.water > 3 * m.median_water THEN 'water' END,
+                    CASE WHEN r.heating > 3 * m.median_heating THEN 'heating' END], lambda x: x IS NOT NULL) AS spiking
+FROM r JOIN m USING (household_id)
+WHERE r.power > 3 * m.median_power OR r.water > 3 * m.median_water OR r.heating > 3 * m.median_heating
+"""

@@ -116,6 +116,11 @@ def quote_fares(spark: SparkSession, folder: str, distances=None) -> DataFrame:
     return regression.predict_line(points, distance_fare_line(spark, folder))
 
 
+def borough_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    trips, zones = _inputs(spark, folder)
+    return ops.borough_hourly_demand(trips, zones)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the queries above.
 
@@ -255,3 +260,11 @@ WITH line AS ({DISTANCE_FARE_LINE_SQL})
 SELECT d.trip_distance, line.intercept + line.slope * d.trip_distance AS prediction
 FROM (VALUES (1.1::DOUBLE), (5.5::DOUBLE), (10.5::DOUBLE), (30.0::DOUBLE)) d(trip_distance), line
 """
+
+BOROUGH_HOURLY_DEMAND_SQL = f"""
+SELECT z.borough, CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       avg(t.total_amount) AS mean_total_amount
+FROM yellow_trips t LEFT JOIN taxi_zones z ON t.pulocationid = z.location_id
+WHERE {_CLEAN_PREDICATE.replace('total_amount', 't.total_amount').replace('trip_distance', 't.trip_distance').replace('passenger_count', 't.passenger_count').replace('tpep_pickup_datetime', 't.tpep_pickup_datetime')}
+GROUP BY 1, 2
+"""
