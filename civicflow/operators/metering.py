@@ -273,11 +273,14 @@ def spike_readings(readings: DataFrame, factor: float = 3.0) -> DataFrame:
     """Readings whose power, water or heating exceeds ``factor`` times the
     household's median of that measure: a meter-fault screen.
 
-    The medians are exact per household; a household's readings are one per
-    month, so each group is bounded by the calendar.
+    The median is the lower median (an actual reading), taken with a bounded
+    quantile sketch, so even a household id shared by a huge number of
+    readings aggregates in fixed memory; for groups under ten thousand
+    readings the sketch is exact.
     """
     own = readings.where(F.col("household_id").isNotNull())
-    medians = own.groupBy("household_id").agg(*[F.median(m).alias(f"median_{m}") for m in MEASURES])
+    medians = own.groupBy("household_id").agg(
+        *[F.percentile_approx(m, 0.5, 10000).alias(f"median_{m}") for m in MEASURES])
     j = own.join(medians, "household_id")
     over = [F.when(F.col(m) > F.lit(factor) * F.col(f"median_{m}"), F.lit(m)) for m in MEASURES]
     flagged = j.withColumn("spiking", F.array_compact(F.array(*over)))

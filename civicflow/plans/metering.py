@@ -234,8 +234,9 @@ FROM ({METER_READINGS_SQL}) r WHERE heating >= 1200 OR power >= 500
 
 METER_SPIKE_READINGS_SQL = f"""
 WITH r AS ({METER_READINGS_SQL}),
-m AS (SELECT household_id, median(power) AS median_power, median(water) AS median_water,
-             median(heating) AS median_heating FROM r WHERE household_id IS NOT NULL GROUP BY 1)
+m AS (SELECT household_id, quantile_disc(power, 0.5) AS median_power,
+             quantile_disc(water, 0.5) AS median_water, quantile_disc(heating, 0.5) AS median_heating
+      FROM r WHERE household_id IS NOT NULL GROUP BY 1)
 SELECT r.kafka_partition, r.kafka_offset, r.household_id, r.usage_date, r.power, r.water, r.heating,
        m.median_power, m.median_water, m.median_heating,
        list_filter([CASE WHEN r.power > 3 * m.median_power THEN 'power' END,
