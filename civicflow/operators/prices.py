@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions.dates import parse_quote_date
+from civicflow.operators.sequences_frames import ordered_frames
 from civicflow.sources.dimensions import broadcast_if_small
 
 #: Quote file columns in file order, as the quote files name them.
@@ -105,14 +106,13 @@ def minmax_unscale(scaled: DataFrame, ranges: DataFrame, series=SERIES) -> DataF
 
 
 def _with_market_ranges(panel: DataFrame) -> DataFrame:
-    """Panel rows with each market's min and max per series as window columns.
+    """Panel rows joined to their market's min and max per series.
 
-    The panel is evaluated once; the window shares its market partitioning
-    with the time-ordered windows that usually follow.
+    The ranges are an aggregation (partial per task, so a large market is
+    never gathered in one task); ``panel`` should be materialised when it is
+    expensive, since it is read twice.
     """
-    w = Window.partitionBy("market_id")
-    return panel.select("*", *[f(s).over(w).alias(f"{s}_{n}") for s in SERIES
-                               for f, n in ((F.min, "min"), (F.max, "max"))])
+    return _with_ranges(panel, ranges_wide(panel), "left")
 
 
 def scale_within_markets(panel: DataFrame) -> DataFrame:
@@ -137,28 +137,39 @@ def log_prices(panel: DataFrame) -> DataFrame:
                         *[F.when(F.col(s) > -1, F.log1p(s)).alias(s) for s in SERIES])
 
 
-def series_order() -> Window:
+def panel_order_columns() -> list:
     """Row order of a market's panel: date, then the four series, NULLs first."""
-    return Window.partitionBy("market_id").orderBy(*[F.col(c).asc_nulls_first() for c in PANEL_ORDER])
+    return [F.col(c).asc_nulls_first() for c in PANEL_ORDER]
 
 
-def first_difference(panel: DataFrame) -> DataFrame:
-    """Each value minus the previous row's, per market in panel order."""
-    w = series_order()
-    return panel.select("market_id", "date", *[(F.col(s) - F.lag(s).over(w)).alias(s) for s in SERIES])
+def _with_previous_row(panel: DataFrame, values: list[str], unit: str) -> DataFrame:
+    framed = ordered_frames(panel, "market_id", panel_order_columns(), "date", SERIES + [
+        v for v in values if v not in SERIES], 1, unit)
+    return framed.withColumn("_p", F.try_element_at(F.col("_prev"), F.lit(-1)))
 
 
-def scaled_log_difference(scaled: DataFrame) -> DataFrame:
+def first_difference(panel: DataFrame, unit: str = "month") -> DataFrame:
+    """Each value minus the previous row's, per market in panel order.
+
+    The previous row comes from chunked frames (see
+    :func:`civicflow.operators.sequences_frames.ordered_frames`), so no task
+    holds a whole market.
+    """
+    j = _with_previous_row(panel, SERIES, unit)
+    return j.select("market_id", "date", *[(F.col(s) - F.col("_p")[s]).alias(s) for s in SERIES])
+
+
+def scaled_log_difference(scaled: DataFrame, unit: str = "month") -> DataFrame:
     """Change of ``ln(1 + s)`` between consecutive rows of the scaled panel."""
-    w = series_order()
     logs = scaled.select("market_id", "date", *SERIES,
                          *[F.when(F.col(s) > -1, F.log1p(s)).alias(f"_l_{s}") for s in SERIES])
-    return logs.select("market_id", "date",
-                       *[(F.col(f"_l_{s}") - F.lag(f"_l_{s}").over(w)).alias(s) for s in SERIES])
+    j = _with_previous_row(logs, [f"_l_{s}" for s in SERIES], unit)
+    return j.select("market_id", "date",
+                    *[(F.col(f"_l_{s}") - F.col("_p")[f"_l_{s}"]).alias(s) for s in SERIES])
 
 
 def sliding_samples(scaled: DataFrame, inputs: list[str], target: list[str] | str,
-                    size: int = 10, start="2022-01-01") -> DataFrame:
+                    size: int = 10, start="2022-01-01", unit: str = "month") -> DataFrame:
     """Window samples: the ``size`` previous rows as input, row ``t`` as target.
 
     Rows on or after ``start`` are numbered per market in panel order; a row
@@ -166,25 +177,22 @@ def sliding_samples(scaled: DataFrame, inputs: list[str], target: list[str] | st
     rows ``t-size .. t-1`` (oldest first). NULLs stay inside the arrays.
     """
     from civicflow.functions.dates import as_date
-    w = series_order()
-    frame = w.rowsBetween(-size, -1)
     kept = scaled.where(F.col("date") >= F.lit(as_date(start)))
-    row = F.array(*[F.col(c).cast("double") for c in inputs])
+    framed = ordered_frames(kept, "market_id", panel_order_columns(), "date", SERIES, size, unit)
+    window = F.transform(F.col("_prev"), lambda r: F.array(*[r[c].cast("double") for c in inputs]))
     tgt = (F.array(*[F.col(c).cast("double") for c in target]) if isinstance(target, list)
            else F.col(target).cast("double"))
-    numbered = kept.select("market_id", "date", (F.row_number().over(w) - 1).alias("t"),
-                           F.collect_list(row).over(frame).alias("window"), tgt.alias("target"))
-    return (numbered.where(F.col("t") >= size)
-            .select("market_id", (F.col("t") - size).cast("int").alias("sample_index"), "date",
-                    "window", "target"))
+    return (framed.where(F.col("_pos") >= size)
+            .select("market_id", (F.col("_pos") - size).cast("int").alias("sample_index"), "date",
+                    window.alias("window"), tgt.alias("target")))
 
 
 def with_chronological_split(samples: DataFrame, test: float = 0.1, valid: float = 0.35) -> DataFrame:
     """Samples with ``split``: the last ``floor(n·test)`` of a market are
     'test'; of the remaining ``m``, the last ``floor(m·valid)`` are
     'validation', the rest 'train'. Products are binary floating point."""
-    n = F.count(F.lit(1)).over(Window.partitionBy("market_id"))
-    with_n = samples.withColumn("n", n)
+    counts = samples.groupBy("market_id").agg(F.count(F.lit(1)).alias("n"))
+    with_n = samples.join(broadcast_if_small(counts), "market_id", "inner")
     n_test = F.floor(F.col("n").cast("double") * F.lit(float(test)))
     m = F.col("n") - n_test
     n_valid = F.floor(m.cast("double") * F.lit(float(valid)))

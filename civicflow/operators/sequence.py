@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from civicflow.operators import lstm
 from civicflow.operators.fares import BUCKETS
-from civicflow.operators.prices import series_order
+from civicflow.operators.prices import SERIES, panel_order_columns
+from civicflow.operators.sequences_frames import ordered_frames
 
 MODEL_SCHEMA = ("market_id bigint, model string, spec string, params binary, epochs_run int, "
                 "best_epoch int, best_val_loss double, train_rows int, val_rows int, "
@@ -141,13 +142,10 @@ def random_split(df: DataFrame, keys: list[str], test: float = 0.2, salt: str =
 def same_day_samples(scaled_panel: DataFrame, inputs=("wti", "natural_gas", "coal"),
                      target: str = "CER") -> DataFrame:
     """One-step samples: today's inputs as a length-1 window, today's target."""
-    numbered = scaled_panel.select(
-        "market_id", "date",
-        F.row_number().over(series_order()).alias("_n"),
-        F.array(F.array(*[F.col(c).cast("double") for c in inputs])).alias("window"),
-        F.array(F.col(target).cast("double")).alias("target"))
-    return numbered.select("market_id", (F.col("_n") - 1).cast("int").alias("sample_index"), "date",
-                           "window", "target")
+    framed = ordered_frames(scaled_panel, "market_id", panel_order_columns(), "date", SERIES, 1)
+    return framed.select("market_id", F.col("_pos").alias("sample_index"), "date",
+                         F.array(F.array(*[F.col(c).cast("double") for c in inputs])).alias("window"),
+                         F.array(F.col(target).cast("double")).alias("target"))
 
 
 def best_epochs(models: DataFrame) -> DataFrame:

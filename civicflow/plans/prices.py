@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import prices as ops
-from civicflow.session import run_folder
+from civicflow.session import checkpointed, run_folder
 from civicflow.sources.tables import read_table
 
 
@@ -41,12 +41,17 @@ def price_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return ops.price_ranges(panel(spark, folder))
 
 
+def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel materialised once (checkpoint), for queries that read it twice."""
+    return checkpointed(panel(spark, folder))
+
+
 def scaled_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.scale_within_markets(panel(spark, folder))
+    return ops.scale_within_markets(stored_panel(spark, folder))
 
 
 def unscaled_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return ops.scale_round_trip(panel(spark, folder))
+    return ops.scale_round_trip(stored_panel(spark, folder))
 
 
 def log_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,7 +71,7 @@ def holdout_mse(spark: SparkSession, folder: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """Panel forecaster's actual and predicted prices, in price units, long form."""
-    p = price_plans.panel(spark, folder)
+    p = price_plans.stored_panel(spark, folder)
     ranges = price_ops.ranges_wide(p)
     samples = price_ops.with_chronological_split(
         price_ops.sliding_samples(price_ops.minmax_scale(p, ranges), price_ops.SERIES, price_ops.SERIES))
@@ -110,7 +110,7 @@ def predict_scenarios(scenarios: DataFrame, ranges: DataFrame, models: DataFrame
 
 
 def scenario_prices(spark: SparkSession, folder: str) -> DataFrame:
-    p = price_plans.panel(spark, folder)
+    p = price_plans.stored_panel(spark, folder)
     ranges = price_ops.ranges_wide(p)
     samples = _regressor_samples(price_ops.minmax_scale(p, ranges))
     models = ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC)

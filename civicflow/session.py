@@ -60,3 +60,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan, so it
+    is computed once; a lost executor re-reads it instead of recomputing.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd-checkpoints")
+    return df.checkpoint(eager=True)
