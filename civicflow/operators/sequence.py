@@ -104,32 +104,66 @@ def fit_models(samples: DataFrame, model: str, spec: lstm.NetSpec) -> DataFrame:
     return samples.select(*cols).groupBy("market_id").applyInPandas(run, MODEL_SCHEMA)
 
 
+_SCORE_COLUMNS = [c.split()[0] for c in SCORE_SCHEMA.split(", ")]
+
+#: Largest model table (rows, bytes of weights) shipped whole to every task.
+MODEL_BROADCAST_ROWS = 100_000
+MODEL_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def _predict_rows(pdf: pd.DataFrame, model_rows) -> pd.DataFrame:
+    """Predictions of the given models (spec, weights) for rows of one market."""
+    out = []
+    x = _windows(pdf["window"])
+    for name, spec_json, blob in model_rows:
+        spec = lstm.NetSpec.from_json(spec_json)
+        params = lstm.load_params(bytes(blob))
+        pred = np.full((len(x), spec.outputs), np.nan)
+        ok = np.isfinite(x).all(axis=(1, 2))
+        if ok.any():
+            pred[ok] = lstm.predict(params, spec, x[ok])
+        out.append(pd.DataFrame({
+            "market_id": pdf["market_id"].astype("int64").values, "model": name,
+            "sample_index": pdf["sample_index"].astype("int32").values, "date": pdf["date"].values,
+            "split": pdf["split"].values,
+            "target": [list(np.atleast_1d(np.array(t, dtype=float))) for t in pdf["target"]],
+            "prediction": [[None if not np.isfinite(v) else float(v) for v in row] for row in pred]}))
+    return pd.concat(out, ignore_index=True) if out else pd.DataFrame(columns=_SCORE_COLUMNS)
+
+
 def score_models(samples: DataFrame, models: DataFrame) -> DataFrame:
-    """Predictions of each market's model(s) for every sample of that market."""
+    """Predictions of each market's model(s) for every sample of that market.
 
-    def run(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
+    When the model table is provably small (row count and weight bytes under
+    fixed bounds) it is broadcast and samples are scored batch by batch
+    wherever they are, so even a very long market is spread over many tasks.
+    Larger model tables are paired with their market's samples by cogroup.
+    """
+    cols = ["market_id", "sample_index", "date", "window", "target", "split"]
+    stats = models.limit(MODEL_BROADCAST_ROWS + 1).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.length("params")).alias("bytes")).first()
+    if stats["n"] <= MODEL_BROADCAST_ROWS and (stats["bytes"] or 0) <= MODEL_BROADCAST_BYTES:
+        table = {}
+        for r in models.select("market_id", "model", "spec", "params").collect():
+            table.setdefault(int(r["market_id"]), []).append((r["model"], r["spec"], bytes(r["params"])))
+        shared = samples.sparkSession.sparkContext.broadcast(table)
+
+        def run(batches):
+            for pdf in batches:
+                for market, part in pdf.groupby("market_id", sort=False):
+                    rows = shared.value.get(int(market))
+                    if rows:
+                        yield _predict_rows(part, rows)
+
+        return samples.select(*cols).mapInPandas(run, SCORE_SCHEMA)
+
+    def paired(pdf: pd.DataFrame, mdf: pd.DataFrame) -> pd.DataFrame:
         if len(pdf) == 0 or len(mdf) == 0:
-            return pd.DataFrame(columns=[c.split()[0] for c in SCORE_SCHEMA.split(", ")])
-        x = _windows(pdf["window"])
-        for _, m in mdf.iterrows():
-            spec = lstm.NetSpec.from_json(m["spec"])
-            params = lstm.load_params(bytes(m["params"]))
-            pred = np.full((len(x), spec.outputs), np.nan)
-            ok = np.isfinite(x).all(axis=(1, 2))
-            if ok.any():
-                pred[ok] = lstm.predict(params, spec, x[ok])
-            out.append(pd.DataFrame({
-                "market_id": pdf["market_id"].astype("int64").values, "model": m["model"],
-                "sample_index": pdf["sample_index"].astype("int32").values, "date": pdf["date"].values,
-                "split": pdf["split"].values,
-                "target": [list(np.atleast_1d(np.array(t, dtype=float))) for t in pdf["target"]],
-                "prediction": [[None if not np.isfinite(v) else float(v) for v in row] for row in pred]}))
-        return pd.concat(out, ignore_index=True)
+            return pd.DataFrame(columns=_SCORE_COLUMNS)
+        return _predict_rows(pdf, [(m["model"], m["spec"], m["params"]) for _, m in mdf.iterrows()])
 
-    cols = ["market_id", "sample_index", "date", "window", "target", "split"]
     return (samples.select(*cols).groupBy("market_id")
-            .cogroup(models.groupBy("market_id")).applyInPandas(run, SCORE_SCHEMA))
+            .cogroup(models.groupBy("market_id")).applyInPandas(paired, SCORE_SCHEMA))
 
 
 def random_split(df: DataFrame, keys: list[str], test: float = 0.2, salt: str = "price-split") -> DataFrame:

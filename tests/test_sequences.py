@@ -62,3 +62,12 @@ def test_price_job_predicts_every_scenario(spark, sf_dir, tmp_path):
 def test_holdout_mse_is_finite(spark, sf_dir):
     rows = plans.holdout_mse(spark, sf_dir).collect()
     assert rows and all(r["mse"] >= 0 for r in rows)
+
+
+def test_broadcast_and_cogroup_scoring_agree(spark, sf_dir, monkeypatch):
+    samples = plans._target_samples(spark, sf_dir)
+    models = ops.fit_models(samples, "cer_forecaster", _quick(ops.TARGET_SPEC)).cache()
+    a = sorted(map(tuple, ops.score_models(samples, models).select("market_id", "sample_index", "prediction").collect()))
+    monkeypatch.setattr(ops, "MODEL_BROADCAST_ROWS", 0)
+    b = sorted(map(tuple, ops.score_models(samples, models).select("market_id", "sample_index", "prediction").collect()))
+    assert a == b and len(a) == samples.count()
