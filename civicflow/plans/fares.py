@@ -65,7 +65,7 @@ def fare_regression(spark: SparkSession, folder: str) -> DataFrame:
 def elastic_net_fares(spark: SparkSession, folder: str, alpha: float = 0.1,
                       reg_param: float = 0.01) -> DataFrame:
     features = _features(spark, folder)
-    return ops.score(ops.fit_fare_model(features, reg_param, alpha, max_iter=100), features)
+    return ops.score(ops.fit_fare_model(features, reg_param, alpha, max_iter=50), features)
 
 
 def fare_tuning(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ def fare_tuning(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_fare_job(spark: SparkSession, folder: str, out_dir: str, alphas=ops.DEFAULT_ALPHAS,
                  reg_params=ops.DEFAULT_REG_PARAMS, folds: int = 3, tune_iter: int = 10,
-                 train_iter: int = 100) -> dict:
+                 train_iter: int = 50) -> dict:
     """Preprocess, split, sample and tune, train, score and save the fare model.
 
     Stages hand over through Parquet tables below ``out_dir``: the training
