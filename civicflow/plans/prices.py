@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civicflow.operators import prices as ops
 from civicflow.session import checkpointed, run_folder

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from civicflow.operators import fares as ops
 from civicflow.plans import fares as plans

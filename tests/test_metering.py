@@ -4,7 +4,6 @@ stream equals batch, and replays or restarts add nothing."""
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F

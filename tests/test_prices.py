@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from civicflow.operators import prices as ops
 from civicflow.plans import prices as plans

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators import lstm, sequence as ops
-from civicflow.plans import prices as price_plans
 from civicflow.plans import sequences as plans
 
 QUICK = dict(epochs=3)
