@@ -138,6 +138,7 @@ def score_models(samples: DataFrame, models: DataFrame) -> DataFrame:
     fixed bounds) it is broadcast and samples are scored batch by batch
     wherever they are, so even a very long market is spread over many tasks.
     Larger model tables are paired with their market's samples by cogroup.
+    ``models`` should be a stored table (or checkpointed): it is read twice.
     """
     cols = ["market_id", "sample_index", "date", "window", "target", "split"]
     stats = models.limit(MODEL_BROADCAST_ROWS + 1).agg(

@@ -9,7 +9,7 @@ from civicflow.operators import lstm
 from civicflow.operators import prices as price_ops
 from civicflow.operators import sequence as ops
 from civicflow.plans import prices as price_plans
-from civicflow.session import run_folder
+from civicflow.session import checkpointed, run_folder
 from civicflow.sources.tables import read_table
 
 SCENARIO_INPUTS = ["wti", "natural_gas", "coal"]
@@ -54,14 +54,15 @@ def early_stopping_epoch(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
     panel = _panel_samples(spark, folder)
     target = _target_samples(spark, folder)
-    return (ops.score_models(panel, ops.fit_models(panel, "panel_forecaster", ops.PANEL_SPEC))
-            .unionByName(ops.score_models(target, ops.fit_models(target, "cer_forecaster",
-                                                                 ops.TARGET_SPEC))))
+    panel_models = checkpointed(ops.fit_models(panel, "panel_forecaster", ops.PANEL_SPEC))
+    target_models = checkpointed(ops.fit_models(target, "cer_forecaster", ops.TARGET_SPEC))
+    return ops.score_models(panel, panel_models).unionByName(ops.score_models(target, target_models))
 
 
 def holdout_mse(spark: SparkSession, folder: str) -> DataFrame:
     samples = _regressor_samples(price_plans.scaled_prices(spark, folder))
-    scored = ops.score_models(samples, ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC))
+    models = checkpointed(ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC))
+    scored = ops.score_models(samples, models)
     err = F.col("prediction")[0] - F.col("target")[0]
     return (scored.where((F.col("split") == "test") & F.col("target")[0].isNotNull()
                          & F.col("prediction")[0].isNotNull())
@@ -75,7 +76,8 @@ def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     ranges = price_ops.ranges_wide(p)
     samples = price_ops.with_chronological_split(
         price_ops.sliding_samples(price_ops.minmax_scale(p, ranges), price_ops.SERIES, price_ops.SERIES))
-    scored = ops.score_models(samples, ops.fit_models(samples, "panel_forecaster", ops.PANEL_SPEC))
+    scored = ops.score_models(samples, checkpointed(ops.fit_models(samples, "panel_forecaster",
+                                                                   ops.PANEL_SPEC)))
     entries = F.array(*[F.struct(F.lit(s).alias("instrument"), F.col("target")[i].alias("actual_scaled"),
                                  F.col("prediction")[i].alias("predicted_scaled"))
                         for i, s in enumerate(price_ops.SERIES)])
@@ -113,7 +115,7 @@ def scenario_prices(spark: SparkSession, folder: str) -> DataFrame:
     p = price_plans.stored_panel(spark, folder)
     ranges = price_ops.ranges_wide(p)
     samples = _regressor_samples(price_ops.minmax_scale(p, ranges))
-    models = ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC)
+    models = checkpointed(ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC))
     return predict_scenarios(read_table(spark, folder, "price_scenarios"), ranges, models)
 
 
