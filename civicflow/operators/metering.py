@@ -221,9 +221,9 @@ def household_ids(readings: DataFrame, buildings: DataFrame) -> DataFrame:
                               & F.col("unit").isNotNull())
                .groupBy("building_number", "floor", "unit")
                .agg(F.count(F.lit(1)).alias("readings")))
-    layout = broadcast_if_small(building_offsets(buildings)
-                                .select(F.col("building_number").cast("bigint").alias("b_number"),
-                                        "floors", "units_per_floor", "offset"))
+    layout = (building_offsets(buildings)
+              .select(F.col("building_number").cast("bigint").alias("b_number"),
+                      "floors", "units_per_floor", "offset"))
     j = triples.join(layout, triples["building_number"] == layout["b_number"], "left")
     inside = (F.col("b_number").isNotNull() & F.col("floor").between(1, F.col("floors"))
               & F.col("unit").between(1, F.col("units_per_floor")))

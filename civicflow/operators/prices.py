@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.dates import parse_quote_date
 from civicflow.operators.sequences_frames import ordered_frames
-from civicflow.sources.dimensions import broadcast_if_small
 
 #: Quote file columns in file order, as the quote files name them.
 QUOTE_COLUMNS = ["date", "close", "open", "high", "low", "volume", "return"]
@@ -87,7 +86,8 @@ def _divisor(s: str) -> Column:
 
 
 def _with_ranges(df: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
-    return df.join(broadcast_if_small(ranges), "market_id", how)
+    # ranges are derived from the panel: adaptive execution broadcasts them by measured size
+    return df.join(ranges, "market_id", how)
 
 
 def minmax_scale(panel: DataFrame, ranges: DataFrame, series=SERIES) -> DataFrame:
@@ -192,7 +192,7 @@ def with_chronological_split(samples: DataFrame, test: float = 0.1, valid: float
     'test'; of the remaining ``m``, the last ``floor(m·valid)`` are
     'validation', the rest 'train'. Products are binary floating point."""
     counts = samples.groupBy("market_id").agg(F.count(F.lit(1)).alias("n"))
-    with_n = samples.join(broadcast_if_small(counts), "market_id", "inner")
+    with_n = samples.join(counts, "market_id", "inner")
     n_test = F.floor(F.col("n").cast("double") * F.lit(float(test)))
     m = F.col("n") - n_test
     n_valid = F.floor(m.cast("double") * F.lit(float(valid)))

@@ -22,6 +22,7 @@ from civicflow.operators import lstm
 from civicflow.operators.fares import BUCKETS
 from civicflow.operators.prices import SERIES, panel_order_columns
 from civicflow.operators.sequences_frames import ordered_frames
+from civicflow.session import ship_package
 
 MODEL_SCHEMA = ("market_id bigint, model string, spec string, params binary, epochs_run int, "
                 "best_epoch int, best_val_loss double, train_rows int, val_rows int, "
@@ -100,6 +101,7 @@ def fit_models(samples: DataFrame, model: str, spec: lstm.NetSpec) -> DataFrame:
             "train_rows": int(len(x)), "val_rows": int(0 if xv is None else len(xv)),
             "train_loss": res.train_loss, "val_loss": res.val_loss}])
 
+    ship_package(samples.sparkSession)
     cols = ["market_id", "sample_index", "window", "target", "split"]
     return samples.select(*cols).groupBy("market_id").applyInPandas(run, MODEL_SCHEMA)
 
@@ -140,6 +142,7 @@ def score_models(samples: DataFrame, models: DataFrame) -> DataFrame:
     Larger model tables are paired with their market's samples by cogroup.
     ``models`` should be a stored table (or checkpointed): it is read twice.
     """
+    ship_package(samples.sparkSession)
     cols = ["market_id", "sample_index", "date", "window", "target", "split"]
     stats = models.limit(MODEL_BROADCAST_ROWS + 1).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.length("params")).alias("bytes")).first()

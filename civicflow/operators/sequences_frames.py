@@ -6,7 +6,9 @@ by series alone puts a whole series into one task. Here each series is cut
 into chunks (calendar months by default): the windows run per (series,
 chunk), and each chunk receives what it needs from earlier chunks - their
 row counts and their last ``size`` rows - through a small per-chunk table.
-No task holds more than one chunk of one series.
+No task holds more than one chunk of one series. The per-chunk table is
+joined back without a broadcast hint: adaptive execution broadcasts it when
+its measured size is small and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -14,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from civicflow.sources.dimensions import broadcast_if_small
 
 
 def ordered_frames(df: DataFrame, series: str, order: list[Column], date_col: str,
@@ -44,7 +45,6 @@ def ordered_frames(df: DataFrame, series: str, order: list[Column], date_col: st
         .alias("_before"),
         F.transform(F.flatten(F.collect_list("_tail").over(cw.rowsBetween(-size, -1))),
                     lambda e: e["r"]).alias("_carry"))
-    carried = broadcast_if_small(carried, 1_000_000)
 
     j = local.join(carried, [series, "_chunk"], "left")
     carry_len = F.size("_carry")

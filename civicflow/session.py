@@ -72,3 +72,48 @@ def checkpointed(df):
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd-checkpoints")
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``civicflow`` importable in Python workers (``addPyFile``), once per application.
+
+    Steps that run Python inside tasks (model fitting and scoring, chat
+    delivery) import this package on the executors. The package is zipped
+    into the shared folder and registered with the SparkContext, which ships
+    it to every executor. Deployments that install the package on their
+    executors lose nothing: the zip is simply never needed.
+    """
+    import hashlib
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for root, _, names in os.walk(package_dir):
+        for name in sorted(names):
+            if name.endswith(".py"):
+                files.append(os.path.join(root, name))
+    digest = hashlib.sha1()
+    for f in sorted(files):
+        with open(f, "rb") as h:
+            digest.update(f.encode() + h.read())
+    target_dir = f"{shared_root(spark)}/civicflow/pyfiles"
+    if "://" in target_dir and not target_dir.startswith("file:"):
+        _SHIPPED.add(sc.applicationId)      # remote storage: executors are expected to have it
+        return
+    local_dir = local_path(target_dir)
+    os.makedirs(local_dir, exist_ok=True)
+    archive = os.path.join(local_dir, f"civicflow-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(archive):
+        partial = f"{archive}.{uuid.uuid4().hex}.part"
+        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as z:
+            for f in files:
+                z.write(f, os.path.relpath(f, os.path.dirname(package_dir)))
+        os.replace(partial, archive)
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -15,6 +15,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     The bound is checked with a ``limit(max_rows + 1)`` count, so the check
     reads at most ``max_rows + 1`` rows whatever the table's size. Larger
     tables are returned unmarked and Spark plans a shuffle join instead.
+
+    Use it for dimension tables read from storage, where the count is one
+    cheap scan. Tables derived inside a plan (per-market ranges, per-chunk
+    carries) are joined without a hint instead: counting them would execute
+    their whole upstream plan, and adaptive execution already converts such
+    joins to broadcasts when the measured size is small.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
