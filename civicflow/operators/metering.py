@@ -287,3 +287,21 @@ def spike_readings(readings: DataFrame, factor: float = 3.0) -> DataFrame:
     return (flagged.where(F.size("spiking") > 0)
             .select(*KEY, "household_id", "usage_date", *MEASURES,
                     *[f"median_{m}" for m in MEASURES], "spiking"))
+
+
+def late_reading_lag(readings: DataFrame) -> DataFrame:
+    """How late readings arrive, per usage month.
+
+    A reading is normally sent early in the month after its usage month;
+    ``lag_months`` counts the months between that expected month and the
+    broker time's month (0 = on time, negative = early). Per usage month:
+    readings, readings at least one month late, and the largest lag.
+    """
+    arrival = F.trunc(F.to_date(F.col("kafka_ts")), "month")
+    lag = (F.months_between(arrival, F.add_months(F.col("usage_date"), 1))).cast("int")
+    return (readings.where(F.col("usage_date").isNotNull())
+            .select("usage_date", lag.alias("lag_months"))
+            .groupBy("usage_date")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count_if(F.col("lag_months") >= 1).alias("late_readings"),
+                 F.max("lag_months").alias("max_lag_months")))

@@ -97,6 +97,10 @@ def meter_spike_readings(spark: SparkSession, folder: str, factor: float = 3.0)
     return ops.spike_readings(readings(spark, folder), factor)
 
 
+def late_reading_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.late_reading_lag(readings(spark, folder))
+
+
 #: Topic receiving the re-encoded readings.
 CLEAN_READINGS_TOPIC = "energy-readings-clean"
 
@@ -143,7 +147,7 @@ FROM t
 """
 
 METER_READINGS_SQL = f"""
-SELECT kafka_partition, kafka_offset,
+SELECT kafka_partition, kafka_offset, kafka_ts,
        CASE WHEN thh IN ('BIGINT', 'UBIGINT') THEN CAST(j ->> '$.household_id' AS BIGINT) END AS household_id,
        CASE WHEN json_type(j, '$.building_number') IN ('BIGINT', 'UBIGINT')
             THEN CAST(j ->> '$.building_number' AS BIGINT) END AS building_number,
@@ -245,3 +249,13 @@ SELECT r.kafka_partition, r.kafka_offset, r.household_id, r.usage_date, r.power,
 FROM r JOIN m USING (household_id)
 WHERE r.power > 3 * m.median_power OR r.water > 3 * m.median_water OR r.heating > 3 * m.median_heating
 """
+
+LATE_READING_LAG_SQL = f"""
+WITH r AS (SELECT usage_date,
+                  CAST(datediff('month', usage_date + INTERVAL 1 MONTH,
+                                date_trunc('month', CAST(timezone('UTC', kafka_ts) AS DATE))) AS INTEGER) AS lag_months
+           FROM ({METER_READINGS_SQL}) x WHERE usage_date IS NOT NULL)
+SELECT usage_date, count(*) AS readings, count(*) FILTER (WHERE lag_months >= 1) AS late_readings,
+       max(lag_months) AS max_lag_months
+FROM r GROUP BY 1
+"""

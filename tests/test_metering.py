@@ -108,7 +108,7 @@ def test_reading_messages_round_trip(spark, sf_dir):
     names = ["household_id", "building_number", "floor", "unit", "year", "month", "power", "water", "heating"]
     for k, msg in got.items():
         assert list(msg) == names
-        assert [msg[n] for n in names] == list(want[k][2:6]) + list(want[k][6:8]) + list(want[k][9:12])
+        assert [msg[n] for n in names] == list(want[k][3:7]) + list(want[k][7:9]) + list(want[k][10:13])
 
 
 def test_approx_households_within_five_percent(spark, sf_dir):
