@@ -30,6 +30,7 @@ class FeedSource:
     pattern: str | None = None
     max_files_per_trigger: int | None = None
     options: dict = field(default_factory=dict)
+    keyed_by_origin: bool = False   # Kafka message keys carry the original "partition:offset"
 
     @staticmethod
     def landed(folder: str, table: str) -> "FeedSource":
@@ -47,11 +48,7 @@ def read_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
                   .option("failOnDataLoss", "false"))
         for k, v in source.options.items():
             reader = reader.option(k, v)
-        raw = reader.load()
-        return raw.select(F.col("partition").alias("kafka_partition"),
-                          F.col("offset").alias("kafka_offset"),
-                          F.col("timestamp").alias("kafka_ts"), "topic",
-                          F.col("value").cast("string").alias("value"))
+        return from_kafka_rows(reader.load(), source.keyed_by_origin)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if source.pattern:
         reader = reader.option("pathGlobFilter", source.pattern)
@@ -62,15 +59,37 @@ def read_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
     return reader.parquet(source.location)
 
 
+def from_kafka_rows(raw: DataFrame, keyed_by_origin: bool = False) -> DataFrame:
+    """Feed columns from Kafka source rows.
+
+    With ``keyed_by_origin`` the message key ``"<partition>:<offset>"``
+    written by :func:`publish` restores the key of the original feed row, so
+    consumers of a routed topic keep the original identity.
+    """
+    partition, offset = F.col("partition"), F.col("offset")
+    if keyed_by_origin:
+        key = F.col("key").cast("string")
+        partition = F.coalesce(F.split_part(key, F.lit(":"), F.lit(1)).try_cast("int"), partition)
+        offset = F.coalesce(F.split_part(key, F.lit(":"), F.lit(2)).try_cast("bigint"), offset)
+    return raw.select(partition.alias("kafka_partition"), offset.alias("kafka_offset"),
+                      F.col("timestamp").alias("kafka_ts"), "topic",
+                      F.col("value").cast("string").alias("value"))
+
+
+def to_kafka_rows(messages: DataFrame) -> DataFrame:
+    """``(key, topic, value)`` for the Kafka sink; the key names the origin row."""
+    key = (F.concat_ws(":", F.col("kafka_partition").cast("string"), F.col("kafka_offset").cast("string"))
+           if {"kafka_partition", "kafka_offset"} <= set(messages.columns) else F.lit(None).cast("string"))
+    return messages.select(key.cast("binary").alias("key"), "topic",
+                           F.col("value").cast("binary").alias("value"))
+
+
 def read_feed(spark: SparkSession, source: FeedSource) -> DataFrame:
     """The same feed read as a batch (a bounded backfill)."""
     if source.kind == "kafka":
         raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", source.location)
                .option("subscribe", source.topic).option("startingOffsets", "earliest").load())
-        return raw.select(F.col("partition").alias("kafka_partition"),
-                          F.col("offset").alias("kafka_offset"),
-                          F.col("timestamp").alias("kafka_ts"), "topic",
-                          F.col("value").cast("string").alias("value"))
+        return from_kafka_rows(raw, source.keyed_by_origin)
     reader = spark.read.schema(FEED_SCHEMA)
     if source.pattern:
         reader = reader.option("pathGlobFilter", source.pattern)
@@ -103,8 +122,8 @@ def publish(messages: DataFrame, sink: TopicSink, batch_id: int | None = None) -
     and micro-batch (``batch=<id>``), overwritten when a batch is replayed.
     """
     if sink.kind == "kafka":
-        writer = (messages.select("topic", F.col("value").cast("binary").alias("value"))
-                  .write.format("kafka").option("kafka.bootstrap.servers", sink.location))
+        writer = to_kafka_rows(messages).write.format("kafka").option("kafka.bootstrap.servers",
+                                                                       sink.location)
         for k, v in sink.options.items():
             writer = writer.option(k, v)
         writer.save()

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from civicflow.operators import payments as ops
 from civicflow.plans import payments as plans
@@ -94,3 +95,17 @@ def test_receipts_to_a_callable_sink(spark, tmp_path):
     ReceiptHandler(lambda rows, bid: seen.extend(r["receipt"] for r in rows.collect()))(
         _feed(spark, ['{"PAYMENT_TYPE": "VISA", "AMOUNT": 3, "TO": "dad"}']), 0)
     assert seen == ["[VISA] payment to: dad - 3"]
+
+
+def test_kafka_rows_keep_the_origin_key(spark):
+    from civicflow.sources.feeds import from_kafka_rows, to_kafka_rows
+    msgs = spark.createDataFrame([(3, 77, "fraud_payments", '{"PAYMENT_TYPE": "BITCOIN"}')],
+                                 "kafka_partition int, kafka_offset long, topic string, value string")
+    out = to_kafka_rows(msgs)
+    # shaped like the Kafka source: new partition and offset on the routed topic
+    raw = out.select("key", "value", "topic", F.lit(0).alias("partition"), F.lit(5).cast("bigint").alias("offset"),
+                     F.current_timestamp().alias("timestamp"))
+    back = from_kafka_rows(raw, keyed_by_origin=True).first()
+    assert (back["kafka_partition"], back["kafka_offset"], back["value"]) == (3, 77, '{"PAYMENT_TYPE": "BITCOIN"}')
+    plain = from_kafka_rows(raw).first()
+    assert (plain["kafka_partition"], plain["kafka_offset"]) == (0, 5)
