@@ -34,6 +34,7 @@ class NetSpec:
     learning_rate: float = 0.0005
     patience: int | None = 10
     dropout: float = 0.0      # dropout on LSTM inputs while training
+    recurrent_dropout: float = 0.0   # dropout on the recurrent state while training
     seed: int = 0
 
     def to_json(self) -> str:
@@ -80,8 +81,12 @@ def init_params(spec: NetSpec, n_features: int) -> dict:
     return p
 
 
-def _lstm_forward(x, W, U, b):
-    """x: (B, T, F) -> hidden states (B, T, u) and the step caches."""
+def _lstm_forward(x, W, U, b, rmask=None):
+    """x: (B, T, F) -> hidden states (B, T, u) and the step caches.
+
+    ``rmask`` (B, u), when given, drops recurrent units with one mask for all
+    time steps of a sequence.
+    """
     B, T, _ = x.shape
     u = U.shape[0]
     h = np.zeros((B, u))
@@ -89,7 +94,8 @@ def _lstm_forward(x, W, U, b):
     hs = np.zeros((B, T, u))
     cache = []
     for t in range(T):
-        z = x[:, t] @ W + h @ U + b
+        hr = h if rmask is None else h * rmask
+        z = x[:, t] @ W + hr @ U + b
         i, f = _sigmoid(z[:, :u]), _sigmoid(z[:, u:2 * u])
         g, o = np.tanh(z[:, 2 * u:3 * u]), _sigmoid(z[:, 3 * u:])
         c_prev, h_prev = c, h
@@ -97,11 +103,11 @@ def _lstm_forward(x, W, U, b):
         tc = np.tanh(c)
         h = o * tc
         hs[:, t] = h
-        cache.append((x[:, t], h_prev, c_prev, i, f, g, o, tc))
+        cache.append((x[:, t], h_prev if rmask is None else h_prev * rmask, c_prev, i, f, g, o, tc))
     return hs, cache
 
 
-def _lstm_backward(dhs, cache, W, U):
+def _lstm_backward(dhs, cache, W, U, rmask=None):
     B, T, u = dhs.shape
     dW, dU, db = np.zeros_like(W), np.zeros_like(U), np.zeros(W.shape[1])
     dx = np.zeros((B, T, W.shape[0]))
@@ -117,7 +123,7 @@ def _lstm_backward(dhs, cache, W, U):
         dU += h_prev.T @ dz
         db += dz.sum(axis=0)
         dx[:, t] = dz @ W.T
-        dh_next = dz @ U.T
+        dh_next = dz @ U.T if rmask is None else (dz @ U.T) * rmask
         dc_next = dc * f
     return dx, dW, dU, db
 
@@ -129,13 +135,17 @@ def forward(p: dict, spec: NetSpec, x: np.ndarray, rng=None):
         inp = x[:, :, cols]
         layer_caches = []
         for l in range(len(spec.lstm_units)):
-            mask = None
+            mask, rmask = None, None
             if rng is not None and spec.dropout > 0:
                 keep = 1.0 - spec.dropout
                 mask = (rng.random((inp.shape[0], 1, inp.shape[2])) < keep) / keep
                 inp = inp * mask
-            hs, cache = _lstm_forward(inp, p[f"b{b}_l{l}_W"], p[f"b{b}_l{l}_U"], p[f"b{b}_l{l}_b"])
-            layer_caches.append((cache, mask, hs.shape))
+            if rng is not None and spec.recurrent_dropout > 0:
+                keep = 1.0 - spec.recurrent_dropout
+                units = spec.lstm_units[l]
+                rmask = (rng.random((inp.shape[0], units)) < keep) / keep
+            hs, cache = _lstm_forward(inp, p[f"b{b}_l{l}_W"], p[f"b{b}_l{l}_U"], p[f"b{b}_l{l}_b"], rmask)
+            layer_caches.append((cache, mask, hs.shape, rmask))
             inp = hs
         caches.append(layer_caches)
         finals.append(inp[:, -1])
@@ -167,8 +177,8 @@ def gradients(p: dict, spec: NetSpec, x: np.ndarray, y: np.ndarray, rng=None):
         dhs = np.zeros((B, T, u_last))
         dhs[:, -1] = dh_final
         for l in reversed(range(len(spec.lstm_units))):
-            cache, mask, _ = layer_caches[l]
-            dx, dW, dU, db = _lstm_backward(dhs, cache, p[f"b{b}_l{l}_W"], p[f"b{b}_l{l}_U"])
+            cache, mask, _, rmask = layer_caches[l]
+            dx, dW, dU, db = _lstm_backward(dhs, cache, p[f"b{b}_l{l}_W"], p[f"b{b}_l{l}_U"], rmask)
             g[f"b{b}_l{l}_W"], g[f"b{b}_l{l}_U"], g[f"b{b}_l{l}_b"] = dW, dU, db
             dhs = dx * mask if mask is not None else dx
     return loss, g

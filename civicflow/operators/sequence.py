@@ -34,7 +34,7 @@ SCORE_SCHEMA = ("market_id bigint, model string, sample_index int, date date, sp
 #: Quick settings used by the registered queries: small layers, few epochs.
 PANEL_SPEC = lstm.NetSpec(branches=[[0, 1, 2, 3]], lstm_units=[16, 8, 16], dense_units=[8],
                           outputs=4, epochs=30, batch_size=20, learning_rate=0.005, patience=10,
-                          dropout=0.1)
+                          dropout=0.1, recurrent_dropout=0.05)
 TARGET_SPEC = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[16], dense_units=[], outputs=1,
                            epochs=30, batch_size=20, learning_rate=0.005, patience=10)
 REGRESSOR_SPEC = lstm.NetSpec(branches=[[0], [1], [2]], lstm_units=[8], dense_units=[], outputs=1,
@@ -45,7 +45,8 @@ REGRESSOR_SPEC = lstm.NetSpec(branches=[[0], [1], [2]], lstm_units=[8], dense_un
 #: branches. Adam 0.0005, batch 20 (10 for the regressor), 100 / 200 epochs.
 REFERENCE_PANEL_SPEC = lstm.NetSpec(branches=[[0, 1, 2, 3]], lstm_units=[64, 32, 64],
                                     dense_units=[32], outputs=4, epochs=100, batch_size=20,
-                                    learning_rate=0.0005, patience=10, dropout=0.3)
+                                    learning_rate=0.0005, patience=10, dropout=0.3,
+                                    recurrent_dropout=0.1)
 REFERENCE_TARGET_SPEC = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[64], dense_units=[],
                                      outputs=1, epochs=100, batch_size=20, learning_rate=0.0005,
                                      patience=10)

@@ -48,3 +48,25 @@ def test_params_round_trip():
     back = lstm.load_params(lstm.dump_params(p))
     assert all(np.array_equal(p[k], back[k]) for k in p)
     assert lstm.NetSpec.from_json(spec.to_json()) == spec
+
+
+def test_gradients_with_dropout_masks_match_finite_differences():
+    spec = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[3, 2], dense_units=[], outputs=1, seed=5,
+                        dropout=0.3, recurrent_dropout=0.2)
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(4, 5, 3))
+    y = rng.normal(size=(4, 1))
+    p = lstm.init_params(spec, 3)
+    masks = lambda: np.random.default_rng(99)          # the same masks on every evaluation
+    _, g = lstm.gradients(p, spec, x, y, masks())
+    eps = 1e-6
+    for k in p:
+        idx = tuple(rng.integers(0, s) for s in p[k].shape)
+        orig = p[k][idx]
+        p[k][idx] = orig + eps
+        up, _ = lstm.gradients(p, spec, x, y, masks())
+        p[k][idx] = orig - eps
+        down, _ = lstm.gradients(p, spec, x, y, masks())
+        p[k][idx] = orig
+        numeric = (up - down) / (2 * eps)
+        assert abs(numeric - g[k][idx]) < 1e-5 * max(1.0, abs(numeric)), k
