@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
@@ -69,3 +70,29 @@ def test_broadcast_and_cogroup_scoring_agree(spark, sf_dir, monkeypatch):
     monkeypatch.setattr(ops, "MODEL_BROADCAST_ROWS", 0)
     b = sorted(map(tuple, ops.score_models(samples, models).select("market_id", "sample_index", "prediction").collect()))
     assert a == b and len(a) == samples.count()
+
+
+def test_per_market_regressor_learns_a_planted_relation(spark):
+    """Two markets whose same-day price is a different smooth function of the
+    three inputs (made-up data): held-out error must beat predicting the mean."""
+    import numpy as np
+    rng = np.random.default_rng(3)
+    rows = []
+    for market, sign in ((1, 1.0), (2, -1.0)):
+        for i in range(400):
+            w, g, c = rng.random(3)
+            cer = 0.5 + sign * 0.3 * (w - 0.5) + 0.2 * g * c
+            split = "test" if i % 5 == 0 else "train"
+            rows.append((market, i, dt.date(2020, 1, 1) + dt.timedelta(days=i), [[float(w), float(g), float(c)]],
+                         [float(cer)], split))
+    samples = spark.createDataFrame(rows, "market_id long, sample_index int, date date, window array<array<double>>, target array<double>, split string")
+    spec = lstm.NetSpec.from_json(ops.REGRESSOR_SPEC.to_json())
+    spec.epochs, spec.learning_rate = 40, 0.01
+    models = ops.fit_models(samples, "cer_regressor", spec).cache()
+    scored = ops.score_models(samples, models).where("split = 'test'").collect()
+    for market in (1, 2):
+        mine = [r for r in scored if r["market_id"] == market]
+        y = np.array([r["target"][0] for r in mine])
+        p = np.array([r["prediction"][0] for r in mine])
+        train_mean = np.mean([r[4][0] for r in rows if r[0] == market and r[5] == "train"])
+        assert np.mean((y - p) ** 2) < 0.3 * np.mean((y - train_mean) ** 2)
