@@ -103,5 +103,4 @@ def test_fare_job_saves_reloadable_model(spark, sf_dir, tmp_path):
     assert metrics["test"]["r2"] > 0.5          # held-out rows, never seen by tuning or training
     from pyspark.ml import PipelineModel
     reloaded = PipelineModel.load(out["model"])
-    test = spark.read.parquet(out["paths"]["test"]) if "paths" in out else None
     assert reloaded.stages[-1].coefficients.size > 0
