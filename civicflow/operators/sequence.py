@@ -40,19 +40,17 @@ TARGET_SPEC = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[16], dense_units=[]
 REGRESSOR_SPEC = lstm.NetSpec(branches=[[0], [1], [2]], lstm_units=[8], dense_units=[], outputs=1,
                               epochs=30, batch_size=20, learning_rate=0.005, patience=10)
 
-#: The published architectures, for full-size runs: panel LSTM 64-32-64 with
+#: Full-size architectures: panel LSTM 64-32-64 with input and recurrent
 #: dropout, dense 32, 4 outputs; single-target LSTM 64; three one-step LSTM 32
 #: branches. Adam 0.0005, batch 20 (10 for the regressor), 100 / 200 epochs.
-REFERENCE_PANEL_SPEC = lstm.NetSpec(branches=[[0, 1, 2, 3]], lstm_units=[64, 32, 64],
-                                    dense_units=[32], outputs=4, epochs=100, batch_size=20,
-                                    learning_rate=0.0005, patience=10, dropout=0.3,
-                                    recurrent_dropout=0.1)
-REFERENCE_TARGET_SPEC = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[64], dense_units=[],
-                                     outputs=1, epochs=100, batch_size=20, learning_rate=0.0005,
-                                     patience=10)
-REFERENCE_REGRESSOR_SPEC = lstm.NetSpec(branches=[[0], [1], [2]], lstm_units=[32], dense_units=[],
-                                        outputs=1, epochs=200, batch_size=10,
-                                        learning_rate=0.0005, patience=None)
+FULL_PANEL_SPEC = lstm.NetSpec(branches=[[0, 1, 2, 3]], lstm_units=[64, 32, 64], dense_units=[32],
+                               outputs=4, epochs=100, batch_size=20, learning_rate=0.0005,
+                               patience=10, dropout=0.3, recurrent_dropout=0.1)
+FULL_TARGET_SPEC = lstm.NetSpec(branches=[[0, 1, 2]], lstm_units=[64], dense_units=[], outputs=1,
+                                epochs=100, batch_size=20, learning_rate=0.0005, patience=10)
+FULL_REGRESSOR_SPEC = lstm.NetSpec(branches=[[0], [1], [2]], lstm_units=[32], dense_units=[],
+                                   outputs=1, epochs=200, batch_size=10, learning_rate=0.0005,
+                                   patience=None)
 
 
 def _windows(col: pd.Series) -> np.ndarray:

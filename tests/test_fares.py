@@ -10,7 +10,7 @@ from civicflow.plans import trips as trip_plans
 from tests.conftest import assert_same, sql_rows
 
 
-def test_category_index_matches_reference(spark, sf_dir):
+def test_category_index_matches_sql(spark, sf_dir):
     assert_same(plans.category_index(spark, sf_dir), sf_dir, plans.CATEGORY_INDEX_SQL)
 
 
@@ -39,7 +39,7 @@ def test_training_sets_written(spark, sf_dir, tmp_path):
 
 
 def _design(spark, sf_dir):
-    """Feature matrix built directly from the contract's definition (NumPy)."""
+    """Feature matrix built directly from the feature definition (NumPy)."""
     feats = trip_plans.fare_features(spark, sf_dir).toPandas()
     index = {(r[0], r[1]): r[2] for r in sql_rows(sf_dir, plans.CATEGORY_INDEX_SQL)}
     sizes = {c: sum(1 for k in index if k[0] == c) for c in ops.CATEGORICAL}

@@ -174,7 +174,7 @@ def test_sender_errors_are_logged_and_skipped(spark, tmp_path):
     assert spark.read.parquet(outputs.ledger).count() == 6
 
 
-def test_alert_stream_matches_reference(spark, sf_dir):
+def test_alert_stream_matches_sql(spark, sf_dir):
     assert_same(plans.meter_alert_stream(spark, sf_dir), sf_dir, plans.METER_ALERTS_SQL)
 
 

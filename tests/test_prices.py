@@ -81,7 +81,7 @@ def test_windows_hold_previous_rows_not_the_target(spark):
     assert single[4]["target"] == 14.0 and len(single[4]["window"][0]) == 3
 
 
-def test_panel_windows_match_reference(spark, sf_dir):
+def test_panel_windows_match_sql(spark, sf_dir):
     got = {(r[0], r[1]): (r[2], r[4]) for r in plans.panel_windows(spark, sf_dir).collect()}
     split = {(r[0], r[1]): r[2] for r in sql_rows(sf_dir, plans.CHRONOLOGICAL_SPLIT_SQL)}
     assert set(got) == set(split)
