@@ -28,8 +28,9 @@ def day_start(value) -> Column:
     Comparing a timestamp with this literal keeps range filters on the raw
     column, where Parquet pushdown can use them.
     """
-    d = as_date(value)
-    return F.lit(_dt.datetime(d.year, d.month, d.day)).cast("timestamp_ntz")
+    # a DATE literal cast to TIMESTAMP_NTZ is midnight with no time-zone step,
+    # whatever the session or Python process time zone
+    return F.lit(as_date(value)).cast("timestamp_ntz")
 
 
 def in_date_range(ts: Column, start, end) -> Column:

@@ -294,10 +294,10 @@ def late_reading_lag(readings: DataFrame) -> DataFrame:
 
     A reading is normally sent early in the month after its usage month;
     ``lag_months`` counts the months between that expected month and the
-    broker time's month (0 = on time, negative = early). Per usage month:
+    month of the broker time in UTC (0 = on time, negative = early). Per usage month:
     readings, readings at least one month late, and the largest lag.
     """
-    arrival = F.trunc(F.to_date(F.col("kafka_ts")), "month")
+    arrival = F.trunc(F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("kafka_ts"))), "month")
     lag = (F.months_between(arrival, F.add_months(F.col("usage_date"), 1))).cast("int")
     return (readings.where(F.col("usage_date").isNotNull())
             .select("usage_date", lag.alias("lag_months"))

@@ -136,3 +136,16 @@ def test_cleaning_job_rejects_wrong_schema(spark, tmp_path):
     bad = spark.createDataFrame([(1,)], "vendorid string")
     with pytest.raises(ValueError):
         check_columns(bad, YELLOW_TRIP_COLUMNS, "yellow_trips")
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Seoul"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf_dir, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        for name, sql in CASES:
+            if name in ("trip_cleaning_job",):
+                continue
+            assert_same(getattr(plans, name)(spark, sf_dir), sf_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
