@@ -286,3 +286,16 @@ def borough_hourly_demand(trips: DataFrame, zones: DataFrame, start=CLEAN_START,
     return (per_zone.join(pu, per_zone["pulocationid"] == pu["pickup_id"], "left")
             .groupBy(F.col("pickup_borough").alias("borough"), "pickup_hour")
             .agg(F.sum("n").alias("trips"), (F.sum("s") / F.sum("n")).alias("mean_total_amount")))
+
+
+def zone_pair_revenue(trips: DataFrame, start=CLEAN_START, end=CLEAN_END) -> DataFrame:
+    """Cleaned trips, total and mean fare per pickup and drop-off zone pair.
+
+    Partial aggregation per task keeps a hot corridor (or a hot pickup zone)
+    from concentrating rows before the shuffle.
+    """
+    return (clean_raw_trips(trips, start, end)
+            .groupBy("pulocationid", "dolocationid")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("total_amount").alias("total_revenue"),
+                 F.avg("total_amount").alias("mean_total_amount")))

@@ -115,6 +115,10 @@ def quote_fares(spark: SparkSession, folder: str, distances=None) -> DataFrame:
     return regression.predict_line(points, distance_fare_line(spark, folder))
 
 
+def zone_pair_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return ops.zone_pair_revenue(read_yellow_trips(spark, folder))
+
+
 def borough_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
     trips, zones = _inputs(spark, folder)
     return ops.borough_hourly_demand(trips, zones)
@@ -267,3 +271,9 @@ FROM yellow_trips t LEFT JOIN taxi_zones z ON t.pulocationid = z.location_id
 WHERE {_CLEAN_PREDICATE.replace('total_amount', 't.total_amount').replace('trip_distance', 't.trip_distance').replace('passenger_count', 't.passenger_count').replace('tpep_pickup_datetime', 't.tpep_pickup_datetime')}
 GROUP BY 1, 2
 """
+
+ZONE_PAIR_REVENUE_SQL = f"""
+SELECT pulocationid, dolocationid, count(*) AS trips, sum(total_amount) AS total_revenue,
+       avg(total_amount) AS mean_total_amount
+FROM yellow_trips WHERE {_CLEAN_PREDICATE} GROUP BY 1, 2
+"""
