@@ -43,13 +43,46 @@ def write_ledger_jdbc(ledger: DataFrame, url: str, table: str, batch_id: int,
     rows.write.mode("append").jdbc(url, table, properties=props)
 
 
+def stored_keys(spark: SparkSession, url: str, table: str, batch_id: int, batch: DataFrame,
+                properties: dict | None = None) -> DataFrame | None:
+    """Feed keys other batches already wrote to ``table`` in ``batch``'s offset ranges.
+
+    The range predicates are pushed to the database, so only matching keys
+    are read.
+    """
+    ranges = (batch.groupBy("kafka_partition")
+              .agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect())
+    if not ranges:
+        return None
+    try:
+        stored = spark.read.jdbc(url, table, properties=dict(properties or {}))
+        stored.schema
+    except Exception:
+        return None
+    cond = None
+    for r in ranges:
+        c = ((F.col("kafka_partition") == r["kafka_partition"])
+             & F.col("kafka_offset").between(r["lo"], r["hi"]))
+        cond = c if cond is None else (cond | c)
+    return (stored.where(cond & (F.col("batch_id") != batch_id))
+            .select("kafka_partition", "kafka_offset").distinct())
+
+
 class JdbcLedgerHandler:
-    """``foreachBatch`` handler that appends the batch's ledger to a database."""
+    """``foreachBatch`` handler that appends the batch's ledger to a database.
+
+    Feed rows whose key another batch already stored are skipped, so copies
+    of a reading that arrive in later micro-batches are not counted twice.
+    """
 
     def __init__(self, url: str, table: str, properties: dict | None = None):
         self.url, self.table, self.properties = url, table, properties or {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from civicflow.operators import metering as ops
-        write_ledger_jdbc(ops.carbon_ledger(ops.accepted_readings(batch)), self.url, self.table,
-                          batch_id, self.properties)
+        feed = ops.dedup_feed(batch)
+        seen = stored_keys(batch.sparkSession, self.url, self.table, batch_id, feed, self.properties)
+        if seen is not None:
+            feed = feed.join(seen, ["kafka_partition", "kafka_offset"], "left_anti")
+        ledger = ops.carbon_ledger(ops.readings_from(ops.validate_readings(feed)))
+        write_ledger_jdbc(ledger, self.url, self.table, batch_id, self.properties)
