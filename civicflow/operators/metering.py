@@ -99,12 +99,17 @@ def dedup_feed(feed: DataFrame) -> DataFrame:
 
 
 def accepted_readings(feed: DataFrame) -> DataFrame:
-    """Distinct accepted readings of a batch feed."""
-    return readings_from(validate_readings(dedup_feed(feed)))
+    """Distinct accepted readings of a batch feed.
+
+    Copies of a feed key are identical rows, so they are parsed where they
+    lie and deduplicated afterwards: the shuffle then carries compact typed
+    readings (partially deduplicated in each task) instead of message text.
+    """
+    return readings_from(validate_readings(feed)).dropDuplicates(KEY)
 
 
 def rejected_rows(feed: DataFrame) -> DataFrame:
-    return rejects_from(validate_readings(dedup_feed(feed)))
+    return rejects_from(validate_readings(feed)).dropDuplicates(KEY)
 
 
 def carbon_ledger(readings: DataFrame) -> DataFrame:
