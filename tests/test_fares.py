@@ -104,3 +104,16 @@ def test_fare_job_saves_reloadable_model(spark, sf_dir, tmp_path):
     from pyspark.ml import PipelineModel
     reloaded = PipelineModel.load(out["model"])
     assert reloaded.stages[-1].coefficients.size > 0
+
+
+def test_split_and_sample_sizes_on_a_larger_table(spark):
+    import os
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), "sf0.1")
+    features = trip_plans.fare_features(spark, folder)
+    split = ops.split_train_test(features)
+    n = features.count()
+    n_test = split.where("split = 'test'").count()
+    assert n > 10_000 and abs(n_test / n - 0.2) <= 0.01
+    n_sample = plans.tuning_sample(spark, folder).count()
+    assert abs(n_sample - 0.1 * (n - n_test)) <= 0.1 * 0.1 * (n - n_test)
