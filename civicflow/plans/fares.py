@@ -38,37 +38,44 @@ def write_training_sets(features: DataFrame, out_dir: str, test: float = 0.2) ->
 
 
 def fare_training_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare features split 80/20 by a repeatable hash, written as two tables, with ``split``."""
     out = write_training_sets(_features(spark, folder), run_folder(spark, "fare_training_sets"))
     return (spark.read.parquet(out["paths"]["train"]).withColumn("split", F.lit("train"))
             .unionByName(spark.read.parquet(out["paths"]["test"]).withColumn("split", F.lit("test"))))
 
 
 def tuning_sample(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
+    """A repeatable 10% sample of the training rows, independent of the split, for cheap tuning."""
     train = ops.split_train_test(_features(spark, folder)).where(F.col("split") == "train").drop("split")
     return ops.sample_rows(train, fraction)
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Label index of each zone and weekday value by descending frequency, ties by text."""
     return ops.category_index(_features(spark, folder))
 
 
 def fare_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot zones and weekday, then passengers, distance and hour over their deviations."""
     features = _features(spark, folder)
     return ops.feature_vectors(ops.fit_features(features), features)
 
 
 def fare_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpenalised least-squares fare model on the feature vector; a prediction per trip."""
     features = _features(spark, folder)
     return ops.score(ops.fit_fare_model(features), features)
 
 
 def elastic_net_fares(spark: SparkSession, folder: str, alpha: float = 0.1,
                       reg_param: float = 0.01) -> DataFrame:
+    """Elastic-net fare model (``alpha`` = L1 share, ``reg_param`` = strength); a prediction per trip."""
     features = _features(spark, folder)
     return ops.score(ops.fit_fare_model(features, reg_param, alpha, max_iter=50), features)
 
 
 def fare_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated RMSE for each grid pair of L1 share and strength; ``best`` marks the winner."""
     return ops.tune(tuning_sample(spark, folder))
 
 
@@ -105,6 +112,7 @@ def run_fare_job(spark: SparkSession, folder: str, out_dir: str, alphas=ops.DEFA
 
 
 def fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole fare job; returns the scored training and test trips."""
     out = run_fare_job(spark, folder, run_folder(spark, "fare_model_job"))
     return spark.read.parquet(out["scored"])
 

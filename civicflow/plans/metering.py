@@ -17,6 +17,7 @@ LEDGER_COLUMNS = ["kafka_partition", "kafka_offset", "household_id", "energy_typ
 
 
 def meter_source(folder: str) -> FeedSource:
+    """The meter feed landed as ``meter_feed.parquet`` in ``folder``."""
     return FeedSource.landed(folder, "meter_feed")
 
 
@@ -26,11 +27,13 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Carbon ledger of the whole feed, computed as a batch."""
     return ops.carbon_ledger(readings(spark, folder))
 
 
 def run_stream(spark: SparkSession, folder: str, alerts: bool = True,
                monthly: bool = True) -> tuple[MeterOutputs, str]:
+    """Drain the meter feed through the stream into a fresh run folder."""
     root = run_folder(spark, "meter_stream")
     outputs = MeterOutputs.under(root, alerts=alerts, monthly=monthly)
     sent = f"{root}/sent"
@@ -40,11 +43,13 @@ def run_stream(spark: SparkSession, folder: str, alerts: bool = True,
 
 
 def meter_ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The carbon ledger produced by the meter stream."""
     outputs, _ = run_stream(spark, folder, alerts=False, monthly=False)
     return spark.read.parquet(outputs.ledger).select(*LEDGER_COLUMNS)
 
 
 def meter_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert outbox produced by the meter stream (alerts are also delivered)."""
     outputs, _ = run_stream(spark, folder, alerts=True, monthly=False)
     return spark.read.parquet(outputs.outbox).select(
         "kafka_partition", "kafka_offset", "household_id", "usage_date", "power", "heating",
@@ -52,6 +57,7 @@ def meter_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_monthly_usage_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly carbon table maintained by the meter stream."""
     outputs, _ = run_stream(spark, folder, alerts=False, monthly=True)
     return spark.read.parquet(outputs.monthly).select(
         "usage_date", "energy_type", "ledger_rows", "households", "total_amount",
@@ -59,45 +65,55 @@ def meter_monthly_usage_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows the ledger refuses, one reason each."""
     return ops.rejected_rows(read_feed(spark, meter_source(folder)))
 
 
 def usage_alert_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted reading with its alert flag."""
     return ops.usage_flags(readings(spark, folder))
 
 
 def household_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense household ids from building layout for every reported flat."""
     return ops.household_ids(readings(spark, folder), read_table(spark, folder, "buildings"))
 
 
 def ledger_by_home(spark: SparkSession, folder: str) -> DataFrame:
+    """Ledger rows with building number, floor and unit of their household."""
     return ops.ledger_by_home(ledger(spark, folder), read_table(spark, folder, "households"),
                               read_table(spark, folder, "buildings"))
 
 
 def monthly_carbon(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage and emission per month and energy type."""
     return ops.monthly_carbon_from_readings(readings(spark, folder))
 
 
 def building_carbon_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Usage and emission per building, month and energy type."""
     return ops.building_carbon_from_readings(readings(spark, folder),
                                              read_table(spark, folder, "households"),
                                              read_table(spark, folder, "buildings"))
 
 
 def household_yearly_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per household and year: measures, emissions, months, alerting readings."""
     return ops.household_yearly_usage(readings(spark, folder))
 
 
 def approx_monthly_households(spark: SparkSession, folder: str) -> DataFrame:
+    """HyperLogLog estimate of households per month, with exact reading counts."""
     return ops.approx_monthly_households(readings(spark, folder))
 
 
 def meter_spike_readings(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
+    """Readings above ``factor`` times the household's median of a measure."""
     return ops.spike_readings(readings(spark, folder), factor)
 
 
 def late_reading_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings, late readings and the largest lag per usage month."""
     return ops.late_reading_lag(readings(spark, folder))
 
 

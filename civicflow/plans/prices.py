@@ -14,10 +14,12 @@ def _quotes(spark, folder):
 
 
 def parse_quote_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote date text read in either of its two forms."""
     return ops.parse_quote_dates(_quotes(spark, folder))
 
 
 def panel(spark: SparkSession, folder: str) -> DataFrame:
+    """The aligned price panel, computed lazily."""
     return ops.price_panel(_quotes(spark, folder))
 
 
@@ -32,11 +34,13 @@ def run_price_panel_prep(spark: SparkSession, folder: str, out_dir: str) -> dict
 
 
 def price_panel_prep(spark: SparkSession, folder: str) -> DataFrame:
+    """The price panel job; returns the written, sorted panel."""
     paths = run_price_panel_prep(spark, folder, run_folder(spark, "price_panel"))
     return spark.read.parquet(paths["panel"])
 
 
 def price_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Min and max of each series per market."""
     return ops.price_ranges(panel(spark, folder))
 
 
@@ -46,39 +50,48 @@ def stored_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scaled_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel min-max scaled per market."""
     return ops.scale_within_markets(stored_panel(spark, folder))
 
 
 def unscaled_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Scaled values mapped back to prices (equals the panel)."""
     return ops.scale_round_trip(stored_panel(spark, folder))
 
 
 def log_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The panel as ln(1 + price)."""
     return ops.log_prices(panel(spark, folder))
 
 
 def price_first_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-over-row change of each series per market."""
     return ops.first_difference(panel(spark, folder))
 
 
 def scaled_log_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Row-over-row change of ln(1 + scaled price)."""
     return ops.scaled_log_difference(scaled_prices(spark, folder))
 
 
 def panel_windows(spark: SparkSession, folder: str, size: int = 10, start="2022-01-01") -> DataFrame:
+    """Ten previous scaled rows as input, the next row as target."""
     return ops.sliding_samples(scaled_prices(spark, folder), ops.SERIES, ops.SERIES, size, start)
 
 
 def target_windows(spark: SparkSession, folder: str, size: int = 10, start="2022-01-01") -> DataFrame:
+    """Ten previous rows of gas, coal and oil as input, the next CER as target."""
     return ops.sliding_samples(scaled_prices(spark, folder), ["natural_gas", "coal", "wti"], "CER",
                                size, start)
 
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, validation and test parts of each market's samples in time order."""
     return ops.chronological_split(panel_windows(spark, folder))
 
 
 def scaled_scenarios(spark: SparkSession, folder: str) -> DataFrame:
+    """What-if inputs scaled with their market's ranges."""
     return ops.scale_scenarios(read_table(spark, folder, "price_scenarios"),
                                ops.ranges_wide(panel(spark, folder)))
 

@@ -29,10 +29,12 @@ def _regressor_samples(scaled: DataFrame) -> DataFrame:
 
 
 def panel_forecaster(spark: SparkSession, folder: str, spec: lstm.NetSpec = ops.PANEL_SPEC) -> DataFrame:
+    """One fitted next-day panel forecaster per market (a model table row)."""
     return ops.fit_models(_panel_samples(spark, folder), "panel_forecaster", spec)
 
 
 def cer_forecaster(spark: SparkSession, folder: str, spec: lstm.NetSpec = ops.TARGET_SPEC) -> DataFrame:
+    """One fitted next-day CER forecaster per market."""
     return ops.fit_models(_target_samples(spark, folder), "cer_forecaster", spec)
 
 
@@ -52,6 +54,7 @@ def early_stopping_epoch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Predictions of both forecasters for every window sample."""
     panel = _panel_samples(spark, folder)
     target = _target_samples(spark, folder)
     panel_models = checkpointed(ops.fit_models(panel, "panel_forecaster", ops.PANEL_SPEC))
@@ -60,6 +63,7 @@ def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_mse(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-row mean squared error of the same-day regressor per market, scaled units."""
     samples = _regressor_samples(price_plans.scaled_prices(spark, folder))
     models = checkpointed(ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC))
     scored = ops.score_models(samples, models)
@@ -112,6 +116,7 @@ def predict_scenarios(scenarios: DataFrame, ranges: DataFrame, models: DataFrame
 
 
 def scenario_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted CER price for every what-if scenario."""
     p = price_plans.stored_panel(spark, folder)
     ranges = price_ops.ranges_wide(p)
     samples = _regressor_samples(price_ops.minmax_scale(p, ranges))
@@ -143,5 +148,6 @@ def run_price_job(spark: SparkSession, folder: str, out_dir: str,
 
 
 def price_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole price job; returns the scenario predictions."""
     out = run_price_job(spark, folder, run_folder(spark, "price_forecast_job"))
     return spark.read.parquet(out["scenario_prices"])

@@ -14,6 +14,7 @@ def _inputs(spark: SparkSession, folder: str):
 
 
 def enrich_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every taxi trip flattened with dates, hours, amounts and zone names."""
     trips, zones = _inputs(spark, folder)
     return ops.enrich_trips(trips, zones)
 
@@ -40,68 +41,84 @@ def run_trip_cleaning(spark: SparkSession, folder: str, out_dir: str,
 
 
 def trip_cleaning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning job; returns the written cleaned trips."""
     paths = run_trip_cleaning(spark, folder, run_folder(spark, "trip_cleaning"))
     return spark.read.parquet(paths["cleaned"])
 
 
 def trip_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Column statistics of raw and cleaned trips."""
     return ops.trip_profile(read_yellow_trips(spark, folder))
 
 
 def first_trips(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """The first ``n`` trips in a total order led by pickup time."""
     return ops.first_trips(read_yellow_trips(spark, folder), n)
 
 
 def borough_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, mean total and mean distance per pickup and drop-off borough."""
     trips, zones = _inputs(spark, folder)
     return ops.borough_flows(trips, zones)
 
 
 def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips and mean total per pickup zone and hour, with the zone's share."""
     return ops.hourly_zone_demand(read_yellow_trips(spark, folder))
 
 
 def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch median, 90th and 99th percentile of totals per payment code."""
     return ops.approx_fare_quantiles(read_yellow_trips(spark, folder))
 
 
 def monthly_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips per pickup month, newest first."""
     return ops.monthly_trips(read_yellow_trips(spark, folder))
 
 
 def daily_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips per pickup date."""
     return ops.daily_trips(cleaned_trips(spark, folder))
 
 
 def daily_weekday_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips per pickup date with its weekday."""
     return ops.daily_weekday_trips(cleaned_trips(spark, folder))
 
 
 def weekday_median_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Median daily trips per weekday, Sunday first."""
     return ops.weekday_median(daily_weekday_trips(spark, folder))
 
 
 def payment_type_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and fare mean and deviation per payment code, with its label."""
     return ops.payment_stats(cleaned_trips(spark, folder))
 
 
 def out_of_period_trips(spark: SparkSession, folder: str, before="2021-01-01") -> DataFrame:
+    """Pickup date and hour of trips before ``before``."""
     return ops.out_of_period(read_yellow_trips(spark, folder), before)
 
 
 def distance_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance and total of plausible 2022 trips."""
     return ops.distance_fares(read_yellow_trips(spark, folder))
 
 
 def fare_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Model input rows of plausible early-2021 trips."""
     return ops.fare_features(read_yellow_trips(spark, folder))
 
 
 def distance_fare_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line of total on distance."""
     return regression.line_fit(distance_fares(spark, folder))
 
 
 def fare_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """RMSE and R² of that line on its own rows."""
     return regression.line_fit_metrics(distance_fares(spark, folder))
 
 
@@ -110,16 +127,19 @@ QUOTE_DISTANCES = [1.1, 5.5, 10.5, 30.0]
 
 
 def quote_fares(spark: SparkSession, folder: str, distances=None) -> DataFrame:
+    """Line predictions for a list of what-if distances."""
     points = spark.createDataFrame([(float(d),) for d in (distances or QUOTE_DISTANCES)],
                                    "trip_distance double")
     return regression.predict_line(points, distance_fare_line(spark, folder))
 
 
 def zone_pair_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips and fares per pickup and drop-off zone pair."""
     return ops.zone_pair_revenue(read_yellow_trips(spark, folder))
 
 
 def borough_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned trips and mean total per pickup borough and hour."""
     trips, zones = _inputs(spark, folder)
     return ops.borough_hourly_demand(trips, zones)
 
