@@ -215,9 +215,12 @@ def building_offsets(buildings: DataFrame) -> DataFrame:
     so no single task has to order the whole table.
     """
     size = F.col("floors").cast("bigint") * F.col("units_per_floor").cast("bigint")
-    base = buildings.select("building_id", "building_number", "floors", "units_per_floor")
-    return (running_total_before(base, "building_number", size, "offset")
-            .withColumn("offset", F.col("offset").cast("bigint")))
+    # flats per building number first, so equal numbers share one offset
+    per_number = (buildings.groupBy("building_number").agg(F.sum(size).alias("flats")))
+    offsets = (running_total_before(per_number, "building_number", F.col("flats"), "offset")
+               .select("building_number", F.col("offset").cast("bigint").alias("offset")))
+    return (buildings.select("building_id", "building_number", "floors", "units_per_floor")
+            .join(offsets, "building_number", "left"))
 
 
 def household_ids(readings: DataFrame, buildings: DataFrame) -> DataFrame:
