@@ -27,11 +27,25 @@ ENRICHED_COLUMNS = ["vendor_id", "pickup_date", "dropoff_date", "pickup_time",
 CLEAN_START, CLEAN_END = "2022-01-01", "2022-08-01"
 
 
+def zone_dimension(zones: DataFrame, attribute: str) -> DataFrame:
+    """``(location_id, <attribute>)`` of the zone table, marked for broadcast when small.
+
+    The size check runs once; both sides of a trip (pickup and drop-off)
+    reuse the marked table, and the broadcast mark survives the renames.
+    """
+    z = zones.select(F.col("location_id").cast("bigint").alias("location_id"), F.col(attribute))
+    return broadcast_if_small(z)
+
+
+def side(dimension: DataFrame, attribute: str, prefix: str) -> DataFrame:
+    """The dimension renamed for one side: ``<prefix>_id``, ``<prefix>_<attribute>``."""
+    return dimension.select(F.col("location_id").alias(f"{prefix}_id"),
+                            F.col(attribute).alias(f"{prefix}_{attribute}"))
+
+
 def zone_lookup(zones: DataFrame, attribute: str, prefix: str) -> DataFrame:
     """``(<prefix>_id, <prefix>_<attribute>)`` from the zone dimension, broadcast."""
-    z = zones.select(F.col("location_id").cast("bigint").alias(f"{prefix}_id"),
-                     F.col(attribute).alias(f"{prefix}_{attribute}"))
-    return broadcast_if_small(z)
+    return side(zone_dimension(zones, attribute), attribute, prefix)
 
 
 def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -40,8 +54,8 @@ def enrich_trips(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Two left joins to the zone dimension: unmatched ids keep the trip with a
     NULL zone. Zone ids are unique, so the row count is unchanged.
     """
-    pu = zone_lookup(zones, "zone", "pickup")
-    do = zone_lookup(zones, "zone", "dropoff")
+    names = zone_dimension(zones, "zone")
+    pu, do = side(names, "zone", "pickup"), side(names, "zone", "dropoff")
     out = (trips
            .join(pu, trips["pulocationid"] == pu["pickup_id"], "left")
            .join(do, trips["dolocationid"] == do["dropoff_id"], "left"))
@@ -237,8 +251,8 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
                   F.count("total_amount").alias("n_total"),
                   F.sum("trip_distance").alias("sum_distance"),
                   F.count("trip_distance").alias("n_distance")))
-    pu = _borough_of(zones, "pickup")
-    do = _borough_of(zones, "dropoff")
+    boroughs = zone_dimension(zones, "borough")
+    pu, do = side(boroughs, "borough", "pickup"), side(boroughs, "borough", "dropoff")
     joined = (pairs.join(pu, pairs["pulocationid"] == pu["pickup_id"], "left")
               .join(do, pairs["dolocationid"] == do["dropoff_id"], "left"))
     return (joined.groupBy("pickup_borough", "dropoff_borough")
