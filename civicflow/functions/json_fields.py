@@ -58,14 +58,17 @@ def integer_or_null(parsed: Column, key: str) -> Column:
 def python_text(parsed: Column, key: str) -> Column:
     """The field as Python's ``str()`` shows the decoded value.
 
-    Strings without quotes, numbers in digits, ``None`` when null or absent,
-    ``True``/``False`` for booleans.
+    Strings without quotes, integers in digits, numbers with a fraction or
+    exponent as the shortest float text ('0.0', '2.5'), ``None`` when null
+    or absent, ``True``/``False`` for booleans.
     """
     k = kind(parsed, key)
     node = F.variant_get(parsed, f"$.{key}", "variant")
     return (F.when(k.isNull() | (k == "VOID"), F.lit("None"))
             .when(k == "STRING", get(parsed, key, "string"))
             .when(k == "BOOLEAN", F.initcap(F.to_json(node)))
+            .when(is_integer(k), F.to_json(node))
+            .when(is_number(k), float_text(get(parsed, key, "double")))
             .otherwise(F.to_json(node)))
 
 

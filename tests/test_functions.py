@@ -64,3 +64,37 @@ def test_float_text_is_python_repr(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(J.float_text(F.col("x"))).collect()]
     assert got == [repr(v) for v in values]
+
+
+def python_receipt(text):
+    """The receipt line computed from the decoded message in plain Python."""
+    import json
+    d = json.loads(text)
+    kind = d.get("PAYMENT_TYPE")
+    if kind in ("VISA", "MASTERCARD"):
+        return f"[{kind}] payment to: {d.get('TO')} - {d.get('AMOUNT')}"
+    return "[ALERT] unable to process payments"
+
+
+field = st.one_of(st.none(), st.integers(-1000, 10**12), st.text(max_size=6),
+                  st.sampled_from(["mom", "Mom ", "고객센터", " x "]),
+                  st.integers(0, 400).map(lambda i: i / 4), st.booleans())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["VISA", "MASTERCARD", "AMEX", "Visa", None, "ABSENT"]),
+                          st.one_of(field, st.just("ABSENT")), st.one_of(field, st.just("ABSENT"))),
+                min_size=1, max_size=60))
+def test_receipts_match_python(spark, triples):
+    import json
+    from civicflow.operators.payments import receipt_text
+    texts = []
+    for t, to, amount in triples:
+        body = {}
+        for key, value in (("PAYMENT_TYPE", t), ("TO", to), ("AMOUNT", amount)):
+            if value != "ABSENT":
+                body[key] = value
+        texts.append(json.dumps(body, ensure_ascii=False))
+    df = spark.createDataFrame([(x,) for x in texts], "value string")
+    got = [r[0] for r in df.select(receipt_text(J.parse(F.col("value")))).collect()]
+    assert got == [python_receipt(x) for x in texts]
