@@ -87,3 +87,39 @@ def test_repartitioning_changes_no_result(spark, sf_dir):
         assert rows_of(ops.payment_stats(ops.clean_trips(shuffled, zones))) == \
             rows_of(ops.payment_stats(ops.clean_trips(trips, zones)))
     assert rows_of(trip_plans.first_trips(spark, sf_dir)) == rows_of(ops.first_trips(trips.repartition(7)))
+
+
+def python_reason(text):
+    """Reject reason of a reading, decided in plain Python."""
+    try:
+        body = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(body, dict):
+        return "malformed"
+    required = ["year", "month", "power", "water", "heating"]
+    if any(body.get(k) is None for k in required):
+        return "missing"
+
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool)
+
+    def is_num(v):
+        return is_int(v) or isinstance(v, float)
+
+    if (not is_int(body["year"]) or not is_int(body["month"])
+            or not all(is_num(body[k]) for k in ("power", "water", "heating"))
+            or (body.get("household_id") is not None and not is_int(body["household_id"]))):
+        return "bad_type"
+    if not 1 <= body["month"] <= 12:
+        return "bad_month"
+    return None
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(reading_text(), min_size=1, max_size=80))
+def test_reject_reasons_match_python(spark, texts):
+    feed = _feed(spark, texts)
+    got = {r["kafka_offset"]: r["reason"] for r in
+           metering.validate_readings(feed).select("kafka_offset", "reason").collect()}
+    assert got == {i: python_reason(t) for i, t in enumerate(texts)}
