@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import metering as ops
-from civicflow.session import local_path, run_folder
+from civicflow.session import run_folder
 from civicflow.sources.feeds import FeedSource, TopicSink, publish, read_feed
-from civicflow.sources.outbox import FolderSender
+from civicflow.sources.outbox import audit_sender
 from civicflow.sources.tables import read_table
 from civicflow.streaming.meter import MeterOutputs, run_meter_stream
 
@@ -38,7 +38,7 @@ def run_stream(spark: SparkSession, folder: str, alerts: bool = True,
     outputs = MeterOutputs.under(root, alerts=alerts, monthly=monthly)
     sent = f"{root}/sent"
     run_meter_stream(spark, meter_source(folder), outputs, f"{root}/checkpoint",
-                     FolderSender(local_path(sent)) if alerts else None)
+                     audit_sender(sent) if alerts else None)
     return outputs, sent
 
 
