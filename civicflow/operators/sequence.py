@@ -28,7 +28,7 @@ MODEL_SCHEMA = ("market_id bigint, model string, spec string, params binary, epo
                 "best_epoch int, best_val_loss double, train_rows int, val_rows int, "
                 "train_loss array<double>, val_loss array<double>")
 
-SCORE_SCHEMA = ("market_id bigint, model string, sample_index int, date date, split string, "
+SCORE_SCHEMA = ("market_id bigint, model string, sample_index bigint, date date, split string, "
                 "target array<double>, prediction array<double>")
 
 #: Quick settings used by the registered queries: small layers, few epochs.
@@ -125,7 +125,7 @@ def _predict_rows(pdf: pd.DataFrame, model_rows) -> pd.DataFrame:
             pred[ok] = lstm.predict(params, spec, x[ok])
         out.append(pd.DataFrame({
             "market_id": pdf["market_id"].astype("int64").values, "model": name,
-            "sample_index": pdf["sample_index"].astype("int32").values, "date": pdf["date"].values,
+            "sample_index": pdf["sample_index"].astype("int64").values, "date": pdf["date"].values,
             "split": pdf["split"].values,
             "target": [list(np.atleast_1d(np.array(t, dtype=float))) for t in pdf["target"]],
             "prediction": [[None if not np.isfinite(v) else float(v) for v in row] for row in pred]}))

@@ -100,14 +100,14 @@ def predict_scenarios(scenarios: DataFrame, ranges: DataFrame, models: DataFrame
     """Scale scenario inputs, apply the market's regressor, unscale to a CER price."""
     scaled = price_ops.scale_scenarios(scenarios, ranges)
     samples = scaled.select(
-        "market_id", F.col("scenario_id").cast("int").alias("sample_index"), F.lit(None).cast("date").alias("date"),
+        "market_id", F.col("scenario_id").alias("sample_index"), F.lit(None).cast("date").alias("date"),
         F.array(F.array(*[F.col(c) for c in SCENARIO_INPUTS])).alias("window"),
         F.array(F.lit(None).cast("double")).alias("target"), F.lit("scenario").alias("split"),
         "scenario_id")
     scored = ops.score_models(samples, models)
     cer = ranges.select("market_id", "CER_min", "CER_max")
     out = (scored.join(cer, "market_id", "left")
-           .select(F.col("sample_index").cast("bigint").alias("scenario_id"), "market_id",
+           .select(F.col("sample_index").alias("scenario_id"), "market_id",
                    F.col("prediction")[0].alias("predicted_scaled"),
                    (F.col("prediction")[0] * (F.col("CER_max") - F.col("CER_min")) + F.col("CER_min"))
                    .alias("predicted_cer")))
