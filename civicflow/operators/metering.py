@@ -84,7 +84,7 @@ def readings_from(validated: DataFrame) -> DataFrame:
                     J.integer_or_null(v, "building_number").alias("building_number"),
                     J.integer_or_null(v, "floor").alias("floor"),
                     J.integer_or_null(v, "unit").alias("unit"),
-                    year.cast("int").alias("year"), month.cast("int").alias("month"),
+                    year.try_cast("int").alias("year"), month.try_cast("int").alias("month"),
                     usage_date(year, month).alias("usage_date"),
                     *[J.get(v, m, "double").alias(m) for m in MEASURES]))
 
@@ -237,8 +237,8 @@ def household_ids(readings: DataFrame, buildings: DataFrame) -> DataFrame:
               & F.col("unit").between(1, F.col("units_per_floor")))
     derived = F.when(inside, F.col("offset") + (F.col("floor") - 1) * F.col("units_per_floor")
                      + F.col("unit"))
-    return j.select(F.col("building_number").cast("int").alias("building_number"),
-                    F.col("floor").cast("int").alias("floor"), F.col("unit").cast("int").alias("unit"),
+    return j.select(F.col("building_number").try_cast("int").alias("building_number"),
+                    F.col("floor").try_cast("int").alias("floor"), F.col("unit").try_cast("int").alias("unit"),
                     derived.cast("bigint").alias("derived_id"), "readings")
 
 

@@ -254,3 +254,14 @@ def test_replay_retries_only_failed_deliveries(spark, tmp_path):
     assert len(sent) == 2 and len(set(sent)) == 2
     handler(batch, 0)                      # nothing left to send
     assert len(read_sent(spark, str(sent_dir))) == 2
+
+
+def test_out_of_range_integers_do_not_stop_the_job(spark):
+    # made-up readings with integers far beyond 32 bits
+    feed = _feed(spark, [_msg(year=99999999999), _msg(building_number=1901, floor=2 ** 40, unit=1)])
+    readings = ops.accepted_readings(feed)
+    assert readings.count() == 2
+    assert ops.carbon_ledger(readings).count() == 6
+    buildings = spark.createDataFrame([(1, 1901, 20, 4)], "building_id long, building_number int, floors int, units_per_floor int")
+    rows = ops.household_ids(readings, buildings).collect()
+    assert all(r["derived_id"] is None or r["derived_id"] == 1 for r in rows)
