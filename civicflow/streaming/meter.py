@@ -123,7 +123,7 @@ class MeterBatchHandler:
                    .agg(F.sum("ledger_rows").alias("ledger_rows"), F.sum("households").alias("households"),
                         F.sum("total_amount").alias("total_amount"),
                         F.sum("total_emission").alias("total_emission")))
-        (current.repartition("usage_date").write.mode("overwrite")
+        (current.hint("rebalance", "usage_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("usage_date").parquet(self.out.monthly))
 
