@@ -15,13 +15,21 @@ from civicflow.sources.tables import read_table
 SCENARIO_INPUTS = ["wti", "natural_gas", "coal"]
 
 
-def _panel_samples(spark, folder):
-    return price_ops.with_chronological_split(price_plans.panel_windows(spark, folder))
+def _scaled(spark, folder):
+    """The scaled panel, built on a panel materialised once per query."""
+    return price_ops.scale_within_markets(price_plans.stored_panel(spark, folder))
 
 
-def _target_samples(spark, folder):
-    samples = price_plans.target_windows(spark, folder).withColumn("target", F.array("target"))
-    return price_ops.with_chronological_split(samples)
+def _panel_samples(spark, folder, scaled=None):
+    scaled = _scaled(spark, folder) if scaled is None else scaled
+    return price_ops.with_chronological_split(
+        price_ops.sliding_samples(scaled, price_ops.SERIES, price_ops.SERIES))
+
+
+def _target_samples(spark, folder, scaled=None):
+    scaled = _scaled(spark, folder) if scaled is None else scaled
+    samples = price_ops.sliding_samples(scaled, ["natural_gas", "coal", "wti"], "CER")
+    return price_ops.with_chronological_split(samples.withColumn("target", F.array("target")))
 
 
 def _regressor_samples(scaled: DataFrame) -> DataFrame:
@@ -49,14 +57,18 @@ def cer_regressor(spark: SparkSession, folder: str, spec: lstm.NetSpec = ops.REG
 
 def early_stopping_epoch(spark: SparkSession, folder: str) -> DataFrame:
     """Best epoch, its validation loss and epochs run, per market and model."""
-    models = panel_forecaster(spark, folder).unionByName(cer_forecaster(spark, folder))
+    scaled = _scaled(spark, folder)
+    models = (ops.fit_models(_panel_samples(spark, folder, scaled), "panel_forecaster", ops.PANEL_SPEC)
+              .unionByName(ops.fit_models(_target_samples(spark, folder, scaled), "cer_forecaster",
+                                          ops.TARGET_SPEC)))
     return ops.best_epochs(models)
 
 
 def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of both forecasters for every window sample."""
-    panel = _panel_samples(spark, folder)
-    target = _target_samples(spark, folder)
+    scaled = _scaled(spark, folder)
+    panel = _panel_samples(spark, folder, scaled)
+    target = _target_samples(spark, folder, scaled)
     panel_models = checkpointed(ops.fit_models(panel, "panel_forecaster", ops.PANEL_SPEC))
     target_models = checkpointed(ops.fit_models(target, "cer_forecaster", ops.TARGET_SPEC))
     return ops.score_models(panel, panel_models).unionByName(ops.score_models(target, target_models))
