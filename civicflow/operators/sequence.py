@@ -178,11 +178,15 @@ def random_split(df: DataFrame, keys: list[str], test: float = 0.2, salt: str =
 
 def same_day_samples(scaled_panel: DataFrame, inputs=("wti", "natural_gas", "coal"),
                      target: str = "CER") -> DataFrame:
-    """One-step samples: today's inputs as a length-1 window, today's target."""
+    """One-step samples: today's inputs as a length-1 window, today's target.
+
+    A ``split`` column of the panel, when present, is carried to the samples.
+    """
     framed = ordered_frames(scaled_panel, "market_id", panel_order_columns(), "date", SERIES, 1)
+    carried = ["split"] if "split" in scaled_panel.columns else []
     return framed.select("market_id", F.col("_pos").alias("sample_index"), "date",
                          F.array(F.array(*[F.col(c).cast("double") for c in inputs])).alias("window"),
-                         F.array(F.col(target).cast("double")).alias("target"))
+                         F.array(F.col(target).cast("double")).alias("target"), *carried)
 
 
 def best_epochs(models: DataFrame) -> DataFrame:

@@ -145,12 +145,12 @@ def run_price_job(spark: SparkSession, folder: str, out_dir: str,
     """
     paths = price_plans.run_price_panel_prep(spark, folder, f"{out_dir}/prep")
     panel = spark.read.parquet(paths["panel"])
+    # one split of the panel rows serves both the scaler and the network
     keyed = ops.random_split(panel, ["market_id", "date", "CER", "natural_gas", "coal", "wti"])
     ranges = price_ops.ranges_wide(keyed.where("split = 'train'").drop("split"))
     ranges.write.mode("overwrite").parquet(f"{out_dir}/ranges")
     ranges = spark.read.parquet(f"{out_dir}/ranges")
-    scaled = price_ops.minmax_scale(panel, ranges)
-    samples = ops.random_split(ops.same_day_samples(scaled), ["market_id", "date", "sample_index"])
+    samples = ops.same_day_samples(price_ops.minmax_scale(keyed, ranges))
     ops.fit_models(samples, "cer_regressor", spec).write.mode("overwrite").parquet(f"{out_dir}/models")
     models = spark.read.parquet(f"{out_dir}/models")
     predict_scenarios(read_table(spark, folder, "price_scenarios"), ranges, models) \

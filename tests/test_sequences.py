@@ -96,3 +96,13 @@ def test_per_market_regressor_learns_a_planted_relation(spark):
         p = np.array([r["prediction"][0] for r in mine])
         train_mean = np.mean([r[4][0] for r in rows if r[0] == market and r[5] == "train"])
         assert np.mean((y - p) ** 2) < 0.3 * np.mean((y - train_mean) ** 2)
+
+
+def test_price_job_fits_scaler_and_network_on_the_same_rows(spark, sf_dir, tmp_path):
+    out = plans.run_price_job(spark, sf_dir, str(tmp_path / "job2"), _quick(ops.REGRESSOR_SPEC))
+    models = spark.read.parquet(out["models"]).collect()
+    panel = spark.read.parquet(out["panel"])
+    keyed = ops.random_split(panel, ["market_id", "date", "CER", "natural_gas", "coal", "wti"])
+    train = {r[0]: r[1] for r in keyed.where("split = 'train'").groupBy("market_id").count().collect()}
+    for m in models:
+        assert m["train_rows"] <= train[m["market_id"]]
