@@ -42,6 +42,7 @@ def _feed(spark, values):
 
 
 def _msg(**kw):
+    """A reading message made up for the tests (fields overridable, "ABSENT" drops one)."""
     import json
     base = dict(household_id=1, building_number=1901, floor=1, unit=1, year=2023, month=1,
                 power=300, water=50, heating=800)
@@ -50,6 +51,7 @@ def _msg(**kw):
 
 
 def test_fixture_cases(spark):
+    # made-up messages, including deliberately cut and malformed text
     feed = _feed(spark, [
         _msg(power=500, water=10, heating=100),     # alert on power
         _msg(power=499, heating=1199, water=9999),  # no alert

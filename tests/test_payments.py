@@ -53,6 +53,7 @@ def _feed(spark, values, ts=dt.datetime(2023, 12, 31, 15, 0, 0)):
 
 
 def test_fixture_cases(spark):
+    # made-up payment messages, including a deliberately cut one
     msgs = [
         '{"DATE": "01/01/2024", "TIME": "00:00:00", "PAYMENT_TYPE": "BITCOIN", "AMOUNT": 5, "TO": "mom"}',
         '{"PAYMENT_TYPE": "VISA", "AMOUNT": 0, "TO": "stranger"}',
@@ -83,6 +84,7 @@ def test_fixture_cases(spark):
 
 
 def test_decode_payments_reads_typed_fields(spark):
+    # made-up messages; the second is deliberately cut short
     feed = _feed(spark, ['{"DATE": "06/01/2023", "TIME": "09:18:36", "PAYMENT_TYPE": "AMEX", "AMOUNT": 15, "TO": "friend", "MEMO": "x"}', '{"DATE": "06'])
     rows = {r["kafka_offset"]: r for r in ops.decode_payments(feed).collect()}
     assert (rows[0]["PAYMENT_TYPE"], rows[0]["AMOUNT"], rows[0]["TO"]) == ("AMEX", 15, "friend")

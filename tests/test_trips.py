@@ -44,6 +44,7 @@ def test_odd_tables(spark, odd_dir, name, sql):
 
 
 def _trip(**kw):
+    """A trip row made up for the tests; keyword arguments override fields."""
     base = dict(vendorid=1, tpep_pickup_datetime=dt.datetime(2022, 3, 1, 8, 30),
                 tpep_dropoff_datetime=dt.datetime(2022, 3, 1, 8, 50), passenger_count=1.0,
                 trip_distance=2.0, ratecodeid=1.0, store_and_fwd_flag="N", pulocationid=1,
