@@ -111,3 +111,18 @@ def test_kafka_rows_keep_the_origin_key(spark):
     assert (back["kafka_partition"], back["kafka_offset"], back["value"]) == (3, 77, '{"PAYMENT_TYPE": "BITCOIN"}')
     plain = from_kafka_rows(raw).first()
     assert (plain["kafka_partition"], plain["kafka_offset"]) == (0, 5)
+
+
+def test_long_running_routing_stream(spark, sf_dir, tmp_path):
+    from civicflow.sources.feeds import TopicSink
+    from civicflow.streaming import payments as streams
+    root = str(tmp_path / "live")
+    outputs = streams.RoutingOutputs(routed=f"{root}/routed", rejects=f"{root}/rejects")
+    query = streams.start_routing(spark, plans.payment_source(sf_dir), outputs,
+                                  TopicSink("files", f"{root}/topics"), f"{root}/ck")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    routed = spark.read.parquet(outputs.routed).select("kafka_partition", "kafka_offset", "route", "value")
+    assert_same(routed, sf_dir, plans.PAYMENT_ROUTING_SQL)
