@@ -93,9 +93,11 @@ def run_fare_job(spark: SparkSession, folder: str, out_dir: str, alphas=ops.DEFA
     test = spark.read.parquet(sets["paths"]["test"])
     scores = ops.tune(ops.sample_rows(train), alphas, reg_params, folds, tune_iter)
     scores.write.mode("overwrite").parquet(f"{out_dir}/tuning")
-    best = spark.read.parquet(f"{out_dir}/tuning").where("best").first()
     (spark.read.parquet(f"{out_dir}/tuning").where("best").select("alpha", "reg_param").coalesce(1)
      .write.mode("overwrite").option("header", True).csv(f"{out_dir}/best_params"))
+    # the training stage takes the chosen pair from the stored parameter file
+    best = (spark.read.option("header", True).schema("alpha double, reg_param double")
+            .csv(f"{out_dir}/best_params").first())
     model = ops.fit_fare_model(train, best["reg_param"], best["alpha"], train_iter)
     model.write().overwrite().save(f"{out_dir}/model")
     reloaded = PipelineModel.load(f"{out_dir}/model")
