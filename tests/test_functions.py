@@ -98,3 +98,14 @@ def test_receipts_match_python(spark, triples):
     df = spark.createDataFrame([(x,) for x in texts], "value string")
     got = [r[0] for r in df.select(receipt_text(J.parse(F.col("value")))).collect()]
     assert got == [python_receipt(x) for x in texts]
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=",ab 1\r", max_size=20), min_size=1, max_size=60),
+       st.integers(0, 7))
+def test_split_field_matches_python_split(spark, lines, index):
+    from civicflow.functions.text import split_field
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r[0] for r in df.select(split_field(F.col("line"), ",", index)).collect()]
+    want = [x.split(",")[index] if len(x.split(",")) > index else None for x in lines]
+    assert got == want
