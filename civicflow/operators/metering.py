@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions import json_fields as J
+from civicflow.functions.pinning import pinned
 from civicflow.operators.running import running_total_before
 from civicflow.sources.dimensions import broadcast_if_small
 
@@ -61,10 +62,13 @@ def reject_reason(value: Column, parsed: Column) -> Column:
 
 
 def validate_readings(feed: DataFrame) -> DataFrame:
-    """Feed rows with the parsed message and a ``reason`` (NULL = accepted)."""
-    parsed = J.parse(F.col("value"))
-    return (feed.withColumn("_v", parsed)
-            .withColumn("reason", reject_reason(F.col("value"), F.col("_v"))))
+    """Feed rows with the parsed message ``_v`` and a ``reason`` (NULL = accepted).
+
+    The message is parsed once and the reason computed once per row, even
+    though later filters and projections refer to both many times.
+    """
+    parsed = pinned(feed, _v=J.parse(F.col("value")))
+    return pinned(parsed, reason=reject_reason(F.col("value"), F.col("_v")))
 
 
 def usage_date(year: Column, month: Column) -> Column:

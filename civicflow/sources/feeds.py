@@ -34,8 +34,27 @@ class FeedSource:
 
     @staticmethod
     def landed(folder: str, table: str) -> "FeedSource":
-        """A feed landed as ``<folder>/<table>.parquet``."""
-        return FeedSource("files", folder, pattern=f"{table}.parquet")
+        """A feed landed as ``<folder>/<table>.parquet`` (one file or a dataset folder)."""
+        return FeedSource("files", f"{folder.rstrip('/')}/{table}.parquet")
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def _file_location(spark: SparkSession, source: FeedSource) -> tuple[str, str | None]:
+    """Folder to read and optional file-name filter.
+
+    The file stream source needs a folder, so a single landed file is read
+    as its folder filtered to that file's name.
+    """
+    if source.pattern or _is_directory(spark, source.location):
+        return source.location, source.pattern
+    parent, name = source.location.rstrip("/").rsplit("/", 1)
+    return parent, name
 
 
 def read_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
@@ -49,14 +68,15 @@ def read_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
         for k, v in source.options.items():
             reader = reader.option(k, v)
         return from_kafka_rows(reader.load(), source.keyed_by_origin)
+    location, pattern = _file_location(spark, source)
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if source.pattern:
-        reader = reader.option("pathGlobFilter", source.pattern)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", source.max_files_per_trigger)
     for k, v in source.options.items():
         reader = reader.option(k, v)
-    return reader.parquet(source.location)
+    return reader.parquet(location)
 
 
 def from_kafka_rows(raw: DataFrame, keyed_by_origin: bool = False) -> DataFrame:

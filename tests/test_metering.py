@@ -267,3 +267,16 @@ def test_out_of_range_integers_do_not_stop_the_job(spark):
     buildings = spark.createDataFrame([(1, 1901, 20, 4)], "building_id long, building_number int, floors int, units_per_floor int")
     rows = ops.household_ids(readings, buildings).collect()
     assert all(r["derived_id"] is None or r["derived_id"] == 1 for r in rows)
+
+
+def test_feed_landed_as_a_dataset_folder(spark, sf_dir, tmp_path):
+    """A feed written by Spark (a folder of part files) reads like a single landed file."""
+    from civicflow.sources.feeds import read_feed
+    folder = tmp_path / "tables"
+    spark.read.parquet(f"{sf_dir}/meter_feed.parquet").repartition(3).write.parquet(str(folder / "meter_feed.parquet"))
+    outputs = MeterOutputs.under(str(tmp_path / "out"), alerts=False, monthly=False)
+    run_meter_stream(spark, FeedSource.landed(str(folder), "meter_feed"), outputs, str(tmp_path / "ck"))
+    ledger = spark.read.parquet(outputs.ledger).select(*plans.LEDGER_COLUMNS)
+    assert_same(ledger, sf_dir, plans.METER_LEDGER_SQL)
+    assert read_feed(spark, FeedSource.landed(str(folder), "meter_feed")).count() == \
+        spark.read.parquet(f"{sf_dir}/meter_feed.parquet").count()
