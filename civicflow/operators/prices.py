@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.dates import parse_quote_date
+from civicflow.functions.pinning import pinned
 from civicflow.operators.sequences_frames import ordered_frames
 
 #: Quote file columns in file order, as the quote files name them.
@@ -40,7 +41,8 @@ def parse_quote_dates(quotes: DataFrame) -> DataFrame:
 def dated_quotes(quotes: DataFrame) -> DataFrame:
     """Renamed quotes with ``parsed_date`` (NULL when the date text is rejected)."""
     named = rename_quotes(quotes)
-    return named.withColumn("parsed_date", parse_quote_date(F.col("date")))
+    # pinned: the panel filters on it, and the parse should run once per row
+    return pinned(named, parsed_date=parse_quote_date(F.col("date")))
 
 
 def rejected_quotes(quotes: DataFrame) -> DataFrame:
