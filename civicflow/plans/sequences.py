@@ -67,8 +67,9 @@ def early_stopping_epoch(spark: SparkSession, folder: str) -> DataFrame:
 def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of both forecasters for every window sample."""
     scaled = _scaled(spark, folder)
-    panel = _panel_samples(spark, folder, scaled)
-    target = _target_samples(spark, folder, scaled)
+    # samples feed both the fit and the scoring: materialise them once
+    panel = checkpointed(_panel_samples(spark, folder, scaled))
+    target = checkpointed(_target_samples(spark, folder, scaled))
     panel_models = checkpointed(ops.fit_models(panel, "panel_forecaster", ops.PANEL_SPEC))
     target_models = checkpointed(ops.fit_models(target, "cer_forecaster", ops.TARGET_SPEC))
     return ops.score_models(panel, panel_models).unionByName(ops.score_models(target, target_models))
@@ -76,7 +77,7 @@ def sequence_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_mse(spark: SparkSession, folder: str) -> DataFrame:
     """Test-row mean squared error of the same-day regressor per market, scaled units."""
-    samples = _regressor_samples(price_plans.scaled_prices(spark, folder))
+    samples = checkpointed(_regressor_samples(price_plans.scaled_prices(spark, folder)))
     models = checkpointed(ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC))
     scored = ops.score_models(samples, models)
     err = F.col("prediction")[0] - F.col("target")[0]
@@ -90,8 +91,8 @@ def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
     """Panel forecaster's actual and predicted prices, in price units, long form."""
     p = price_plans.stored_panel(spark, folder)
     ranges = price_ops.ranges_wide(p)
-    samples = price_ops.with_chronological_split(
-        price_ops.sliding_samples(price_ops.minmax_scale(p, ranges), price_ops.SERIES, price_ops.SERIES))
+    samples = checkpointed(price_ops.with_chronological_split(
+        price_ops.sliding_samples(price_ops.minmax_scale(p, ranges), price_ops.SERIES, price_ops.SERIES)))
     scored = ops.score_models(samples, checkpointed(ops.fit_models(samples, "panel_forecaster",
                                                                    ops.PANEL_SPEC)))
     entries = F.array(*[F.struct(F.lit(s).alias("instrument"), F.col("target")[i].alias("actual_scaled"),
@@ -131,7 +132,7 @@ def scenario_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted CER price for every what-if scenario."""
     p = price_plans.stored_panel(spark, folder)
     ranges = price_ops.ranges_wide(p)
-    samples = _regressor_samples(price_ops.minmax_scale(p, ranges))
+    samples = checkpointed(_regressor_samples(price_ops.minmax_scale(p, ranges)))
     models = checkpointed(ops.fit_models(samples, "cer_regressor", ops.REGRESSOR_SPEC))
     return predict_scenarios(read_table(spark, folder, "price_scenarios"), ranges, models)
 
