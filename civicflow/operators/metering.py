@@ -317,3 +317,19 @@ def late_reading_lag(readings: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(F.col("lag_months") >= 1).alias("late_readings"),
                  F.max("lag_months").alias("max_lag_months")))
+
+
+def building_benchmark(by_home: DataFrame) -> DataFrame:
+    """Each ledger row against its building's median for the same month and type.
+
+    The median is the lower median (an actual amount) from a bounded sketch,
+    exact for groups under ten thousand rows; ``ratio`` is amount over that
+    median (NULL when the median is 0).
+    """
+    keys = ["building_number", "usage_date", "energy_type"]
+    medians = by_home.groupBy(*keys).agg(
+        F.percentile_approx("amount", 0.5, 10000).alias("building_median"))
+    return (by_home.join(medians, keys, "inner")
+            .select(*KEY, "household_id", *keys, "amount", "building_median",
+                    F.when(F.col("building_median") != 0, F.col("amount") / F.col("building_median"))
+                    .alias("ratio")))

@@ -112,6 +112,11 @@ def meter_spike_readings(spark: SparkSession, folder: str, factor: float = 3.0)
     return ops.spike_readings(readings(spark, folder), factor)
 
 
+def household_building_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each household's usage against its building's median for the month and type."""
+    return ops.building_benchmark(ledger_by_home(spark, folder))
+
+
 def late_reading_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Readings, late readings and the largest lag per usage month."""
     return ops.late_reading_lag(readings(spark, folder))
@@ -275,3 +280,13 @@ SELECT usage_date, count(*) AS readings, count(*) FILTER (WHERE lag_months >= 1)
        max(lag_months) AS max_lag_months
 FROM r GROUP BY 1
 """
+
+HOUSEHOLD_BUILDING_BENCHMARK_SQL = f"""
+WITH h AS ({LEDGER_BY_HOME_SQL}),
+m AS (SELECT building_number, usage_date, energy_type, quantile_disc(amount, 0.5) AS building_median
+      FROM h GROUP BY 1, 2, 3)
+SELECT h.kafka_partition, h.kafka_offset, h.household_id, h.building_number, h.usage_date,
+       h.energy_type, h.amount, m.building_median,
+       CASE WHEN m.building_median <> 0 THEN h.amount / m.building_median END AS ratio
+FROM h JOIN m USING (building_number, usage_date, energy_type)
+"""
