@@ -38,13 +38,12 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, checkpoints and outboxes below it, so that a lost
-    executor never takes job state with it. The setting must be present.
+    executor never takes job state with it. Where the setting is absent, a
+    folder of the warehouse is used, which driver and executors share too.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise ValueError("spark.checkpoint.dir is not set; jobs need a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobs"
     return root.rstrip("/")
 
 
@@ -80,40 +79,23 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``civicflow`` importable in Python workers (``addPyFile``), once per application.
 
-    Steps that run Python inside tasks (model fitting and scoring, chat
-    delivery) import this package on the executors. The package is zipped
-    into the shared folder and registered with the SparkContext, which ships
-    it to every executor. Deployments that install the package on their
-    executors lose nothing: the zip is simply never needed.
+    Steps that run Python inside tasks import this package on the executors.
+    The driver zips it and Spark copies the zip to every executor, whatever
+    storage the job's folders lie on.
     """
-    import hashlib
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    files = []
-    for root, _, names in os.walk(package_dir):
-        for name in sorted(names):
-            if name.endswith(".py"):
-                files.append(os.path.join(root, name))
-    digest = hashlib.sha1()
-    for f in sorted(files):
-        with open(f, "rb") as h:
-            digest.update(f.encode() + h.read())
-    target_dir = f"{shared_root(spark)}/civicflow/pyfiles"
-    if "://" in target_dir and not target_dir.startswith("file:"):
-        _SHIPPED.add(sc.applicationId)      # remote storage: executors are expected to have it
-        return
-    local_dir = local_path(target_dir)
-    os.makedirs(local_dir, exist_ok=True)
-    archive = os.path.join(local_dir, f"civicflow-{digest.hexdigest()[:16]}.zip")
-    if not os.path.exists(archive):
-        partial = f"{archive}.{uuid.uuid4().hex}.part"
-        with zipfile.ZipFile(partial, "w", zipfile.ZIP_DEFLATED) as z:
-            for f in files:
-                z.write(f, os.path.relpath(f, os.path.dirname(package_dir)))
-        os.replace(partial, archive)
+    archive = os.path.join(tempfile.mkdtemp(prefix="civicflow-"), "civicflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, names in os.walk(package_dir):
+            for name in sorted(names):
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
