@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from civicflow.llm.columns import numbered
+from civicflow.llm.columns import numbered, stored
 from civicflow.sources.tables import read_table
 
 #: Weights of the sources in order of their names, repeated as often as needed.
@@ -44,14 +44,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total
             .drop("_weight", "_level", "_all", "_full"))
 
 
-def mix(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
+def mix(docs: DataFrame, seed: int = 7, size: Column | None = None, **targets) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to ``docs``.
 
     Every document of a source expects the same number of copies, target / source_size.
     Within the source, documents are put in order of size and the expected copies summed
     up; a document gets one copy for each whole number that the sum, shifted by one random
     offset per source, passes in it. Ordering by size keeps the words taken near the target.
-    The offset comes from ``seed`` and the source's name, so reruns agree.
+    The offset comes from ``seed`` and the source's name, so reruns agree. A document's size
+    is the number of its words, or ``size``.
 
     Null sources form one source, last in order. Null or empty texts have size 0. Columns
     of ``docs`` with the names added here are replaced.
@@ -60,8 +61,8 @@ def mix(docs: DataFrame, seed: int = 7, **targets) -> DataFrame:
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in old])
     rows = docs.select(doc.alias("_doc"), F.col("source").isNull().alias("_null"),
                        F.coalesce("source", F.lit("")).alias("_source"),
-                       word_count(F.col("text")).alias("size"),
-                       F.xxhash64(F.lit(seed), "doc_id", "text").alias("_tie"))
+                       (word_count(F.col("text")) if size is None else size).alias("size"),
+                       F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns]).alias("_tie"))
     group = ["_null", "_source"]
     aims = source_targets(rows.groupBy(*group).agg(F.sum("size").alias("source_size")), **targets)
     rows = (rows.withColumn("_step", F.floor(F.log2(F.col("size") + F.lit(1.0)) * 8))
@@ -85,6 +86,8 @@ def repeated(mixed: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken from each document when sources are mixed 5:2:1 to 150% of the corpus."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mix(docs).select("doc_id", "size", "source_size", "target",
-                            (F.col("copies") * F.col("size")).alias("taken"))
+    docs = read_table(spark, folder, "documents")
+    # Texts are read once, to count their words; they are neither sorted nor shuffled.
+    sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("words")), "source-mix")
+    return mix(sizes, size=F.col("words")).select("doc_id", "size", "source_size", "target",
+                                                  (F.col("copies") * F.col("size")).alias("taken"))
