@@ -59,7 +59,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
             most = np.maximum(most, _shifted(most, step, 0))
         chosen = np.flatnonzero((most[::-1] == x) & (x > 0))
         places.append(chosen + start)
-        hashes.append(x[chosen])
+        hashes.append(mixed(x[chosen] + np.uint64(1)))     # anchors have small hashes; buckets need even ones
     if not places:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
     return np.concatenate(places), np.concatenate(hashes)
@@ -196,8 +196,8 @@ def earlier_passages(around: np.ndarray, docs: np.ndarray) -> np.ndarray:
     rest = rest[np.argsort(group[often[group] > 1], kind="stable")]
     names = np.sort(group[often[group] > 1])
     start = 0
-    while start < len(rest):                    # whole groups, about 50,000 surroundings at a time
-        stop = int(np.searchsorted(names, names[min(start + 50_000, len(rest)) - 1], "right"))
+    while start < len(rest):                    # whole groups, about 10,000 surroundings at a time
+        stop = int(np.searchsorted(names, names[min(start + 10_000, len(rest)) - 1], "right"))
         some = rest[start:stop]
         row, at = np.nonzero(valid[some])
         text = np.lib.stride_tricks.sliding_window_view(around[some, :AROUND], LENGTH, axis=1)
@@ -247,7 +247,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         asked = [np.frombuffer(x, np.uint32) for x in table["payload"].to_pylist()]
         every = np.sort(np.concatenate([np.unique(x) for x in asked]))
         twice = np.unique(every[1:][every[1:] == every[:-1]])
-        found = [np.isin(x, twice) for x in asked]
+        twice = np.append(twice, np.uint32(0)) if len(twice) else every[:0]
+        found = [twice[np.searchsorted(twice[:-1], x)] == x if len(twice) else np.zeros(len(x), bool) for x in asked]
         return _message([(key[0].as_py(), block, 0, np.packbits(x).tobytes(), None)
                          for block, x in zip(table["block"].to_pylist(), found, strict=True) if x.any()])
 
