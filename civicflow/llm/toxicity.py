@@ -15,7 +15,7 @@ from civicflow.session import ship_package
 from civicflow.sources.tables import read_table
 
 #: Rows of each class that training reads at most, chosen by a hash of their ids.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2000
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 18, 6, 8, (1, 2, 3)
 #: A hashed word starts with a weight only if this many training texts have it.
 LEAST_TEXTS = 4
