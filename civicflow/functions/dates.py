@@ -91,4 +91,6 @@ def parse_quote_date(text: Column) -> Column:
 
 def seoul_wall_clock(instant: Column, zone: str = "Asia/Seoul") -> Column:
     """Wall-clock time in ``zone`` of an instant (timestamp), as timestamp_ntz."""
-    return F.convert_timezone(None, F.lit(zone), instant)
+    # built from the instant itself, so the session's own zone never matters
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)

@@ -12,11 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+#: An integer with too many digits for BIGINT.
+LONG_INTEGER = r"^DECIMAL\((19|[23]\d),0\)$"
 
 
 def parse(value: Column) -> Column:
-    """VARIANT of the text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of the text, NULL when the text is not one valid JSON value.
+
+    The parser stops after the first value. Inside an array that ends in a
+    marker, anything after the value moves the marker or breaks the array.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"#end#"]')))
+    alone = ((F.try_variant_get(listed, "$[1]", "string") == "#end#")
+             & F.variant_get(listed, "$[2]", "variant").isNull())
+    return F.when(alone, F.variant_get(listed, "$[0]", "variant"))
 
 
 def is_object(value: Column, parsed: Column) -> Column:
@@ -67,7 +76,7 @@ def python_text(parsed: Column, key: str) -> Column:
     return (F.when(k.isNull() | (k == "VOID"), F.lit("None"))
             .when(k == "STRING", get(parsed, key, "string"))
             .when(k == "BOOLEAN", F.initcap(F.to_json(node)))
-            .when(is_integer(k), F.to_json(node))
+            .when(is_integer(k) | k.rlike(LONG_INTEGER), F.to_json(node))
             .when(is_number(k), float_text(get(parsed, key, "double")))
             .otherwise(F.to_json(node)))
 

@@ -29,6 +29,10 @@ def _execute(spark: SparkSession, url: str, statement: str, properties: dict) ->
         conn.close()
 
 
+def _is_missing_table(exc: Exception) -> bool:
+    return "does not exist" in str(exc).lower() or "not found" in str(exc).lower()
+
+
 def write_ledger_jdbc(ledger: DataFrame, url: str, table: str, batch_id: int,
                       properties: dict | None = None) -> None:
     """Replace batch ``batch_id``'s ledger rows in ``table`` (created on first use)."""
@@ -38,7 +42,7 @@ def write_ledger_jdbc(ledger: DataFrame, url: str, table: str, batch_id: int,
     try:
         _execute(spark, url, f"DELETE FROM {table} WHERE \"batch_id\" = {int(batch_id)}", props)
     except Exception as exc:
-        if "does not exist" not in str(exc).lower() and "not found" not in str(exc).lower():
+        if not _is_missing_table(exc):
             raise
     rows.write.mode("append").jdbc(url, table, properties=props)
 
@@ -57,7 +61,9 @@ def stored_keys(spark: SparkSession, url: str, table: str, batch_id: int, batch:
     try:
         stored = spark.read.jdbc(url, table, properties=dict(properties or {}))
         stored.schema
-    except Exception:
+    except Exception as exc:
+        if not _is_missing_table(exc):      # else a lost connection would count readings twice
+            raise
         return None
     cond = None
     for r in ranges:

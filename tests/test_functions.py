@@ -109,3 +109,25 @@ def test_split_field_matches_python_split(spark, lines, index):
     got = [r[0] for r in df.select(split_field(F.col("line"), ",", index)).collect()]
     want = [x.split(",")[index] if len(x.split(",")) > index else None for x in lines]
     assert got == want
+
+
+def test_messages_must_be_one_json_value(spark):
+    from civicflow.functions import json_fields as J
+    # Made-up messages, some deliberately broken.
+    cases = {'{"A":1} xyz': (False, "None"), '{"A":1}{"B":2}': (False, "None"), '{"A":1},"#end#"': (False, "None"),
+             '{"A":12345678901234567890}': (True, "12345678901234567890"), ' {"A":2.50}\n': (True, "2.5"), "[1]": (False, "None")}
+    rows = spark.createDataFrame([(v,) for v in cases], "v string")
+    parsed = J.parse(F.col("v"))
+    got = rows.select("v", J.is_object(F.col("v"), parsed), J.python_text(parsed, "A")).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == cases
+
+
+def test_seoul_time_does_not_depend_on_the_session_zone(spark):
+    from civicflow.functions.dates import seoul_wall_clock
+    row = spark.range(1).select(F.timestamp_micros(F.lit(1699165800123456)).alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = row.select(seoul_wall_clock(F.col("t")).cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == "2023-11-05 15:30:00.123456"
