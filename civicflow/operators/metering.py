@@ -283,12 +283,11 @@ def approx_monthly_households(readings: DataFrame, rsd: float = 0.01) -> DataFra
 
 def spike_readings(readings: DataFrame, factor: float = 3.0) -> DataFrame:
     """Readings whose power, water or heating exceeds ``factor`` times the
-    household's median of that measure: a meter-fault screen.
+    household's approximate median of that measure: a meter-fault screen.
 
-    The median is the lower median (an actual reading), taken with a bounded
-    quantile sketch, so even a household id shared by a huge number of
-    readings aggregates in fixed memory; for groups under ten thousand
-    readings the sketch is exact.
+    The median is an actual reading at most 0.01% of ranks off the lower
+    median. It comes from a bounded quantile sketch, so even a household id
+    shared by a huge number of readings aggregates in fixed memory.
     """
     own = readings.where(F.col("household_id").isNotNull())
     medians = own.groupBy("household_id").agg(
@@ -320,10 +319,10 @@ def late_reading_lag(readings: DataFrame) -> DataFrame:
 
 
 def building_benchmark(by_home: DataFrame) -> DataFrame:
-    """Each ledger row against its building's median for the same month and type.
+    """Each ledger row against its building's approximate median for the month and type.
 
-    The median is the lower median (an actual amount) from a bounded sketch,
-    exact for groups under ten thousand rows; ``ratio`` is amount over that
+    The median is an actual amount at most 0.01% of ranks off the lower
+    median, from a sketch of bounded size; ``ratio`` is amount over that
     median (NULL when the median is 0).
     """
     keys = ["building_number", "usage_date", "energy_type"]

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from civicflow.functions.dates import parse_quote_date
 from civicflow.functions.pinning import pinned
 from civicflow.operators.sequences_frames import ordered_frames
+from civicflow.session import checkpointed
+from civicflow.sources.dimensions import broadcast_if_small
 
 #: Quote file columns in file order, as the quote files name them.
 QUOTE_COLUMNS = ["date", "close", "open", "high", "low", "volume", "return"]
@@ -88,8 +90,9 @@ def _divisor(s: str) -> Column:
 
 
 def _with_ranges(df: DataFrame, ranges: DataFrame, how: str = "inner") -> DataFrame:
-    # ranges are derived from the panel: adaptive execution broadcasts them by measured size
-    return df.join(ranges, "market_id", how)
+    """``df`` with its market's ranges: stored, size-checked and broadcast, so that the long
+    table is not shuffled by its few markets."""
+    return df.join(broadcast_if_small(checkpointed(ranges)), "market_id", how)
 
 
 def minmax_scale(panel: DataFrame, ranges: DataFrame, series=SERIES) -> DataFrame:
@@ -139,6 +142,22 @@ def log_prices(panel: DataFrame) -> DataFrame:
                         *[F.when(F.col(s) > -1, F.log1p(s)).alias(s) for s in SERIES])
 
 
+def input_correlation(panel: DataFrame) -> DataFrame:
+    """Pearson correlation of the CER close with each input, per market and calendar year.
+
+    One aggregation over the panel. A pair counts where both prices are there;
+    fewer than two pairs, or a series constant over them, give NULL.
+    """
+    def correlation(s: str) -> Column:
+        x, y = F.when(F.col(s).isNotNull(), F.col("CER")), F.when(F.col("CER").isNotNull(), F.col(s))
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        r = F.try_divide(F.try_divide(F.covar_pop(x, y), F.stddev_pop(x)), F.stddev_pop(y))
+        return F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias(s)
+
+    return (panel.groupBy("market_id", F.year("date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("panel_rows"), *[correlation(s) for s in ("natural_gas", "coal", "wti")]))
+
+
 def panel_order_columns() -> list:
     """Row order of a market's panel: date, then the four series, NULLs first."""
     return [F.col(c).asc_nulls_first() for c in PANEL_ORDER]
@@ -192,9 +211,10 @@ def sliding_samples(scaled: DataFrame, inputs: list[str], target: list[str] | st
 def with_chronological_split(samples: DataFrame, test: float = 0.1, valid: float = 0.35) -> DataFrame:
     """Samples with ``split``: the last ``floor(n·test)`` of a market are
     'test'; of the remaining ``m``, the last ``floor(m·valid)`` are
-    'validation', the rest 'train'. Products are binary floating point."""
-    counts = samples.groupBy("market_id").agg(F.count(F.lit(1)).alias("n"))
-    with_n = samples.join(counts, "market_id", "inner")
+    'validation', the rest 'train'. Products are binary floating point.
+    ``samples`` is read twice and should be stored when it is expensive."""
+    counts = checkpointed(samples.groupBy("market_id").agg(F.count(F.lit(1)).alias("n")))
+    with_n = samples.join(broadcast_if_small(counts), "market_id", "inner")
     n_test = F.floor(F.col("n").cast("double") * F.lit(float(test)))
     m = F.col("n") - n_test
     n_valid = F.floor(m.cast("double") * F.lit(float(valid)))

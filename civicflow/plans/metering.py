@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import metering as ops
 from civicflow.session import run_folder
 from civicflow.sources.feeds import FeedSource, TopicSink, publish, read_feed
-from civicflow.sources.outbox import audit_sender
 from civicflow.sources.tables import read_table
-from civicflow.streaming.meter import MeterOutputs, run_meter_stream
+from civicflow.streaming.batches import stored_rows
+from civicflow.streaming.meter import MONTHLY_SCHEMA, MeterOutputs, run_meter_stream
 
 LEDGER_COLUMNS = ["kafka_partition", "kafka_offset", "household_id", "energy_type",
                   "usage_date", "amount", "emission"]
+LEDGER_SCHEMA = ("kafka_partition int, kafka_offset bigint, household_id bigint, energy_type string, "
+                 "usage_date date, amount double, emission double")
+ALERT_SCHEMA = ("kafka_partition int, kafka_offset bigint, household_id bigint, usage_date date, "
+                "power double, heating double, message string")
 
 
 def meter_source(folder: str) -> FeedSource:
@@ -31,35 +37,35 @@ def ledger(spark: SparkSession, folder: str) -> DataFrame:
     return ops.carbon_ledger(readings(spark, folder))
 
 
-def run_stream(spark: SparkSession, folder: str, alerts: bool = True,
-               monthly: bool = True) -> tuple[MeterOutputs, str]:
-    """Drain the meter feed through the stream into a fresh run folder."""
+def run_stream(spark: SparkSession, folder: str, alerts: bool = True, monthly: bool = True,
+               sender: Callable | None = None) -> MeterOutputs:
+    """Drain the meter feed through the stream into a fresh run folder.
+
+    New alerts go to ``sender``; without one they stay in the outbox, undelivered.
+    """
     root = run_folder(spark, "meter_stream")
     outputs = MeterOutputs.under(root, alerts=alerts, monthly=monthly)
-    sent = f"{root}/sent"
-    run_meter_stream(spark, meter_source(folder), outputs, f"{root}/checkpoint",
-                     audit_sender(sent) if alerts else None)
-    return outputs, sent
+    return run_meter_stream(spark, meter_source(folder), outputs, f"{root}/checkpoint", sender)
 
 
 def meter_ledger_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The carbon ledger produced by the meter stream."""
-    outputs, _ = run_stream(spark, folder, alerts=False, monthly=False)
-    return spark.read.parquet(outputs.ledger).select(*LEDGER_COLUMNS)
+    outputs = run_stream(spark, folder, alerts=False, monthly=False)
+    return stored_rows(spark, outputs.ledger, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)
 
 
-def meter_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert outbox produced by the meter stream (alerts are also delivered)."""
-    outputs, _ = run_stream(spark, folder, alerts=True, monthly=False)
-    return spark.read.parquet(outputs.outbox).select(
+def meter_alert_stream(spark: SparkSession, folder: str, sender: Callable | None = None) -> DataFrame:
+    """The alert outbox produced by the meter stream; ``sender`` gets each new alert's text."""
+    outputs = run_stream(spark, folder, alerts=True, monthly=False, sender=sender)
+    return stored_rows(spark, outputs.outbox, ALERT_SCHEMA).select(
         "kafka_partition", "kafka_offset", "household_id", "usage_date", "power", "heating",
         "message")
 
 
 def meter_monthly_usage_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly carbon table maintained by the meter stream."""
-    outputs, _ = run_stream(spark, folder, alerts=False, monthly=True)
-    return spark.read.parquet(outputs.monthly).select(
+    outputs = run_stream(spark, folder, alerts=False, monthly=True)
+    return stored_rows(spark, outputs.monthly, MONTHLY_SCHEMA).select(
         "usage_date", "energy_type", "ledger_rows", "households", "total_amount",
         "total_emission")
 
@@ -108,12 +114,12 @@ def approx_monthly_households(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_spike_readings(spark: SparkSession, folder: str, factor: float = 3.0) -> DataFrame:
-    """Readings above ``factor`` times the household's median of a measure."""
+    """Readings above ``factor`` times the household's approximate median of a measure."""
     return ops.spike_readings(readings(spark, folder), factor)
 
 
 def household_building_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    """Each household's usage against its building's median for the month and type."""
+    """Each household's usage against its building's approximate median for the month and type."""
     return ops.building_benchmark(ledger_by_home(spark, folder))
 
 

@@ -66,7 +66,7 @@ def log_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_first_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Row-over-row change of each series per market."""
-    return ops.first_difference(panel(spark, folder))
+    return ops.first_difference(stored_panel(spark, folder))
 
 
 def scaled_log_difference(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,13 @@ def target_windows(spark: SparkSession, folder: str, size: int = 10, start="2022
 
 def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
     """Train, validation and test parts of each market's samples in time order."""
-    return ops.chronological_split(panel_windows(spark, folder))
+    samples = panel_windows(spark, folder).select("market_id", "sample_index", "date")
+    return ops.chronological_split(checkpointed(samples))
+
+
+def price_input_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely natural gas, coal and oil move with CER, per market and year."""
+    return ops.input_correlation(panel(spark, folder))
 
 
 def scaled_scenarios(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,6 +169,20 @@ SELECT p.market_id, p.date, {_scaled('CER', 'cmn', 'cmx')} AS CER,
 FROM p JOIN r USING (market_id)
 """
 
+
+
+def _correlation(s):
+    both = f"FILTER (WHERE CER IS NOT NULL AND {s} IS NOT NULL)"
+    return (f"CASE WHEN min(CER) {both} < max(CER) {both} AND min({s}) {both} < max({s}) {both} "
+            f"THEN corr(CER, {s}) END AS {s}")
+
+
+PRICE_INPUT_CORRELATION_SQL = f"""
+SELECT market_id, CAST(year(date) AS INTEGER) AS year, count(*) AS panel_rows,
+       {_correlation('natural_gas')}, {_correlation('coal')}, {_correlation('wti')}
+FROM ({PRICE_PANEL_SQL}) p GROUP BY 1, 2
+"""
+
 LOG_PRICES_SQL = f"""
 SELECT market_id, date,
   CASE WHEN CER > -1 THEN ln(1 + CER) END AS CER,

@@ -5,22 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest dimension (in rows) that is shipped whole to every task.
+#: Largest dimension, in rows and in bytes of its values as text, that is shipped whole to
+#: every task.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows and ``max_bytes`` bytes.
 
-    The bound is checked with a ``limit(max_rows + 1)`` count, so the check
-    reads at most ``max_rows + 1`` rows whatever the table's size. Larger
-    tables are returned unmarked and Spark plans a shuffle join instead.
+    The check reads at most ``max_rows + 1`` rows whatever the table's size.
+    Larger tables are returned unmarked and Spark plans a shuffle join instead.
 
-    Use it for dimension tables read from storage, where the count is one
-    cheap scan. Tables derived inside a plan (per-market ranges, per-chunk
-    carries) are joined without a hint instead: counting them would execute
-    their whole upstream plan, and adaptive execution already converts such
-    joins to broadcasts when the measured size is small.
+    Use it for tables read from storage, checkpoints included, where the check
+    is one cheap scan. Tables derived inside a plan are stored first or joined
+    without a hint: checking them would execute their whole upstream plan.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    text = F.concat_ws("", *[F.col(f"`{c}`").cast("string") for c in df.columns])
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

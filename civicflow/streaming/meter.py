@@ -32,8 +32,11 @@ from pyspark.storagelevel import StorageLevel
 from civicflow.operators import metering as ops
 from civicflow.sources.feeds import FeedSource, read_feed_stream
 from civicflow.sources.outbox import deliver
-from civicflow.streaming.batches import (log_attempt, new_rows, table_exists, undelivered,
-                                        write_batch)
+from civicflow.streaming.batches import (log_attempt, new_rows, stored_rows, table_exists,
+                                        undelivered, write_batch)
+
+MONTHLY_SCHEMA = ("energy_type string, ledger_rows bigint, households bigint, total_amount double, "
+                  "total_emission double, usage_date date")
 
 
 @dataclass
@@ -97,29 +100,33 @@ class MeterBatchHandler:
         log_attempt(deliver(pending, self.sender, "message"), self.out.deliveries, batch_id)
 
     def _monthly(self, spark: SparkSession, readings: DataFrame, batch_id: int) -> None:
-        months = [r["usage_date"] for r in readings.select("usage_date").distinct().collect()
-                  if r["usage_date"] is not None]
+        """Readings outside the calendar (year 0, for one) form a month of their own, NULL."""
+        months = [r["usage_date"] for r in readings.select("usage_date").distinct().collect()]
         if not months:
             return
-        mine = readings.select("usage_date", "household_id", *ops.MEASURES).where(
-            F.col("usage_date").isNotNull())
+        month = F.col("usage_date")
+        touched = month.isin([m for m in months if m is not None])
+        if None in months:
+            touched = touched | month.isNull()
+        mine = readings.select("usage_date", "household_id", *ops.MEASURES)
         pairs = mine.where(F.col("household_id").isNotNull()).select("usage_date", "household_id").distinct()
         if table_exists(spark, self.out.month_households):
-            seen = (spark.read.parquet(self.out.month_households)
-                    .where((F.col("batch_id") < batch_id) & F.col("usage_date").isin(months))
-                    .select("usage_date", "household_id"))
-            pairs = pairs.join(seen, ["usage_date", "household_id"], "left_anti")
+            seen = (stored_rows(spark, self.out.month_households, "household_id bigint, usage_date date")
+                    .where((F.col("batch_id") < batch_id) & touched)
+                    .select(month.alias("_month"), F.col("household_id").alias("_household")))
+            pairs = pairs.join(seen, month.eqNullSafe(F.col("_month"))
+                               & (F.col("household_id") == F.col("_household")), "left_anti")
         write_batch(pairs, self.out.month_households, batch_id, ["usage_date"], keyed=False)
         fresh = (spark.read.schema("household_id bigint, usage_date date")
                  .parquet(f"{self.out.month_households}/batch_id={batch_id}")
-                 .groupBy("usage_date").agg(F.count(F.lit(1)).alias("new_households")))
+                 .groupBy(month.alias("_month")).agg(F.count(F.lit(1)).alias("new_households")))
         delta = (ops.per_type_totals(["usage_date"], mine, [F.lit(0).alias("households")])
-                 .drop("households").join(fresh, "usage_date", "left")
+                 .drop("households").join(fresh, month.eqNullSafe(F.col("_month")), "left")
                  .withColumn("households", F.coalesce("new_households", F.lit(0)).cast("bigint"))
-                 .drop("new_households"))
+                 .drop("new_households", "_month"))
         write_batch(delta, self.out.monthly_deltas, batch_id, ["usage_date"], keyed=False)
-        touched = spark.read.parquet(self.out.monthly_deltas).where(F.col("usage_date").isin(months))
-        current = (touched.groupBy("usage_date", "energy_type")
+        current = (stored_rows(spark, self.out.monthly_deltas, MONTHLY_SCHEMA).where(touched)
+                   .groupBy("usage_date", "energy_type")
                    .agg(F.sum("ledger_rows").alias("ledger_rows"), F.sum("households").alias("households"),
                         F.sum("total_amount").alias("total_amount"),
                         F.sum("total_emission").alias("total_emission")))

@@ -280,3 +280,38 @@ def test_feed_landed_as_a_dataset_folder(spark, sf_dir, tmp_path):
     assert_same(ledger, sf_dir, plans.METER_LEDGER_SQL)
     assert read_feed(spark, FeedSource.landed(str(folder), "meter_feed")).count() == \
         spark.read.parquet(f"{sf_dir}/meter_feed.parquet").count()
+
+
+def test_streams_finish_when_every_reading_is_refused(spark, tmp_path):
+    # a made-up feed with nothing but broken text
+    _feed(spark, ["{", "[]"]).write.parquet(str(tmp_path / "meter_feed.parquet"))
+    for query in (plans.meter_ledger_stream, plans.meter_alert_stream, plans.meter_monthly_usage_stream):
+        df = query(spark, str(tmp_path))
+        assert df.count() == 0 and "usage_date" in df.columns
+
+
+def test_monthly_stream_keeps_readings_outside_the_calendar(spark, tmp_path):
+    _feed(spark, [_msg(year=0), _msg(year=0, household_id=2), _msg()]).write.parquet(str(tmp_path / "meter_feed.parquet"))
+    got = rows_of(plans.meter_monthly_usage_stream(spark, str(tmp_path)))
+    assert len(got) == 6 and got == rows_of(plans.monthly_carbon(spark, str(tmp_path)))
+
+
+def test_copies_count_once_on_a_filesystem_that_is_not_local(spark, tmp_path):
+    """Paths without a scheme belong to the default filesystem, not to the local disk."""
+    from civicflow.streaming.batches import stored_rows
+    from civicflow.streaming.meter import MeterBatchHandler
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    before = hadoop.get("fs.defaultFS")
+    (tmp_path / "store").mkdir()
+    hadoop.set("fs.viewfs.mounttable.store.link./jobs", f"file:{tmp_path}/store")
+    hadoop.set("fs.defaultFS", "viewfs://store/")
+    try:
+        outputs = MeterOutputs.under("/jobs/meter")
+        handler = MeterBatchHandler(outputs, FolderSender(str(tmp_path / "sent")))
+        handler(_feed(spark, [_msg(power=600)]), 0)
+        handler(_feed(spark, [_msg(power=600)]), 1)
+        assert stored_rows(spark, outputs.ledger, plans.LEDGER_SCHEMA).count() == 3
+        assert {r["households"] for r in spark.read.parquet(outputs.monthly).collect()} == {1}
+        assert len(read_sent(spark, str(tmp_path / "sent"))) == 1
+    finally:
+        hadoop.set("fs.defaultFS", before)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from civicflow.operators import payments as ops
 from civicflow.plans import payments as plans
-from civicflow.sources.outbox import read_sent
+from civicflow.sources.outbox import FolderSender, read_sent
 from tests.conftest import assert_same
 
 CASES = [
@@ -31,20 +31,21 @@ def test_odd_tables(spark, odd_dir, name, sql):
 
 def test_streams_match_reference_and_restart(spark, sf_dir, tmp_path):
     root = str(tmp_path / "pay")
-    paths = plans.run_payment_streams(spark, sf_dir, root)
+    sender = FolderSender(f"{root}/sent")
+    paths = plans.run_payment_streams(spark, sf_dir, root, sender=sender)
     routed = spark.read.parquet(paths["routed"]).select("kafka_partition", "kafka_offset", "route", "value")
     assert_same(routed, sf_dir, plans.PAYMENT_ROUTING_SQL)
     outbox = spark.read.parquet(paths["outbox"]).select("kafka_partition", "kafka_offset", "alert_text")
     assert_same(outbox, sf_dir, plans.FRAUD_ALERTS_SQL)
     receipts = spark.read.parquet(paths["receipts"]).select("kafka_partition", "kafka_offset", "receipt")
     assert_same(receipts, sf_dir, plans.LEGIT_RECEIPTS_SQL)
-    sent = read_sent(spark, paths["sent"])
+    sent = read_sent(spark, sender.folder)
     assert sorted(sent) == sorted(r[0] for r in outbox.select("alert_text").collect())
     # a restart on the same checkpoints publishes, alerts and writes nothing new
-    plans.run_payment_streams(spark, sf_dir, root)
+    plans.run_payment_streams(spark, sf_dir, root, sender=sender)
     assert spark.read.parquet(paths["routed"]).count() == routed.count()
     assert spark.read.parquet(paths["receipts"]).count() == receipts.count()
-    assert len(read_sent(spark, paths["sent"])) == len(sent)
+    assert len(read_sent(spark, sender.folder)) == len(sent)
 
 
 def _feed(spark, values, ts=dt.datetime(2023, 12, 31, 15, 0, 0)):
@@ -126,3 +127,12 @@ def test_long_running_routing_stream(spark, sf_dir, tmp_path):
         query.stop()
     routed = spark.read.parquet(outputs.routed).select("kafka_partition", "kafka_offset", "route", "value")
     assert_same(routed, sf_dir, plans.PAYMENT_ROUTING_SQL)
+
+
+def test_consumers_finish_without_a_message_for_them(spark, tmp_path):
+    # made-up payments: only legit ones, then only fraud
+    for name, kind, query in (("a", "VISA", plans.fraud_alert_stream), ("b", "BITCOIN", plans.legit_receipt_stream)):
+        folder = str(tmp_path / name)
+        _feed(spark, [json.dumps({"PAYMENT_TYPE": kind, "AMOUNT": 1, "TO": "me"})]).write.parquet(f"{folder}/payment_feed.parquet")
+        df = query(spark, folder)
+        assert df.count() == 0 and len(df.columns) == 3

@@ -17,6 +17,7 @@ CASES = [
     ("scaled_prices", plans.SCALED_PRICES_SQL),
     ("unscaled_prices", plans.PRICE_PANEL_SQL),
     ("log_prices", plans.LOG_PRICES_SQL),
+    ("price_input_correlation", plans.PRICE_INPUT_CORRELATION_SQL),
     ("price_first_difference", plans.PRICE_FIRST_DIFFERENCE_SQL),
     ("scaled_log_difference", plans.SCALED_LOG_DIFFERENCE_SQL),
     ("chronological_split", plans.CHRONOLOGICAL_SPLIT_SQL),
@@ -112,3 +113,26 @@ def test_panel_windows_match_pandas_rolling(spark, sf_dir):
             assert np.allclose([np.nan if v is None else v for v in r["target"]], vals[t], equal_nan=True)
             assert r["date"] == g["date"][t]
     assert n_want == len(got)
+
+
+def test_correlation_by_hand(spark):
+    day = lambda y, i: dt.date(y, 1, 1 + i)
+    rows = [(1, day(2022, i), float(i + 1), 10.0 * i, 3.0 - i, 5.0) for i in range(3)]
+    rows += [(1, day(2023, 0), 1.0, 1.0, None, 1.0), (1, day(2023, 1), None, 2.0, 2.0, 2.0), (1, day(2023, 2), 2.0, None, 3.0, 0.0)]
+    panel = spark.createDataFrame(rows, "market_id long, date date, CER double, natural_gas double, coal double, wti double")
+    got = {r["year"]: tuple(r)[2:] for r in ops.input_correlation(panel).collect()}
+    assert got[2022] == (3, pytest.approx(1.0), pytest.approx(-1.0), None)      # wti is constant
+    assert got[2023] == (3, None, None, pytest.approx(-1.0))
+
+
+def test_scaling_and_splitting_never_shuffle_the_panel_by_market(spark):
+    panel = _panel(spark, 30)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    try:
+        samples = ops.sliding_samples(panel, ops.SERIES, "CER").select("market_id", "sample_index", "date").checkpoint()
+        for df in (ops.scale_within_markets(panel), ops.chronological_split(samples)):
+            plan = df._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
