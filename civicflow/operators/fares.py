@@ -130,6 +130,15 @@ def metrics(scored: DataFrame, label: str = LABEL) -> DataFrame:
                         (F.lit(1.0) - F.col("mse") / F.col("var")).alias("r2"))
 
 
+def monthly_errors(scored: DataFrame, baseline: float | None, label: str = LABEL) -> DataFrame:
+    """Per ``month``: trips, means, and the mean absolute error of the model and of ``baseline``."""
+    return scored.groupBy("month").agg(
+        F.count(F.lit(1)).alias("trips"), F.avg(label).alias("mean_total_amount"),
+        F.avg("prediction").alias("mean_prediction"),
+        F.avg(F.abs(F.col(label) - F.col("prediction"))).alias("model_error"),
+        F.avg(F.abs(F.col(label) - F.lit(baseline).cast("double"))).alias("baseline_error"))
+
+
 #: Grid searched by default: L1 shares and penalty strengths.
 DEFAULT_ALPHAS = [0.1, 0.2]
 DEFAULT_REG_PARAMS = [0.01, 0.02]

@@ -9,7 +9,7 @@ counts) is noted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.functions import json_fields as J
@@ -274,6 +274,43 @@ def household_yearly_usage(readings: DataFrame) -> DataFrame:
                  F.count_if(alert_flag()).alias("alert_readings")))
 
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The last received reading of each household, year and month.
+
+    ``replaced`` counts the earlier ones it stands for. The choice is a maximum, so a household
+    with very many readings is reduced inside each task before the shuffle.
+    """
+    last = F.max(F.struct("kafka_ts", *KEY, *MEASURES))
+    return (readings.where(F.col("household_id").isNotNull())
+            .groupBy("household_id", "year", "month")
+            .agg(last.alias("last"), (F.count(F.lit(1)) - 1).alias("replaced"))
+            .select("household_id", "year", "month", "replaced", *[f"last.{m}" for m in MEASURES]))
+
+
+def annual_statement(readings: DataFrame, households: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Emission, reporting coverage and last year's emission per building and year.
+
+    Every flat's month counts once, by its last received reading. Readings of unregistered
+    households are left out.
+    """
+    homes = home_directory(households, buildings).select("h_id", "building_id", "building_number")
+    flats = broadcast_if_small(households.groupBy("building_id").agg(F.count(F.lit(1)).alias("households")))
+    own = latest_readings(readings)
+    emission = sum((F.col(m) * F.lit(f) for m, _, f in ENERGY_TYPES[1:]),
+                   F.col("power") * F.lit(ENERGY_TYPES[0][2]))
+    yearly = (own.join(homes, own["household_id"] == homes["h_id"])
+              .groupBy("building_id", "building_number", "year")
+              .agg(F.count(F.lit(1)).alias("reported_months"),
+                   F.sum("replaced").alias("repeated_readings"),
+                   F.sum(emission).alias("total_emission")))
+    year_before = Window.partitionBy("building_id").orderBy("year").rangeBetween(-1, -1)
+    return yearly.join(flats, "building_id").select(
+        "building_id", "building_number", "year", "households", "reported_months", "repeated_readings",
+        (F.col("reported_months") / (12 * F.col("households"))).alias("coverage"), "total_emission",
+        F.when(F.col("year").isNotNull(), F.first("total_emission").over(year_before))
+        .alias("previous_emission"))
+
+
 def approx_monthly_households(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct households per month, exact readings."""
     return (readings.groupBy("usage_date")

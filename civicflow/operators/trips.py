@@ -123,8 +123,11 @@ FARE_FEATURE_COLUMNS = ["passenger_count", "pickup_location_id", "dropoff_locati
 
 
 def fare_features(trips: DataFrame, start="2021-01-01", end="2021-08-01",
-                  passengers_below: float = 4) -> DataFrame:
-    """Model input rows: passengers, zones, distance, hour, weekday and total."""
+                  passengers_below: float = 4, keep=()) -> DataFrame:
+    """Model input rows: passengers, zones, distance, hour, weekday and total.
+
+    ``keep`` names further columns, or expressions over the trips, to carry along.
+    """
     ts = F.col("tpep_pickup_datetime")
     return (trips.where(plausible_fare_condition(start, end, passengers_below))
             .select("passenger_count",
@@ -133,7 +136,7 @@ def fare_features(trips: DataFrame, start="2021-01-01", end="2021-08-01",
                     "trip_distance",
                     hour_of(ts).alias("pickup_time"),
                     weekday_name(date_of(ts)).alias("day_of_week"),
-                    "total_amount"))
+                    "total_amount", *keep))
 
 
 def first_trips(trips: DataFrame, n: int = 20) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.functions.dates import month_start
 from civicflow.operators import fares as ops
 from civicflow.operators import trips as trip_ops
 from civicflow.session import run_folder
@@ -119,6 +120,29 @@ def fare_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out["scored"])
 
 
+def score_later_months(trips: DataFrame, model_dir: str, baseline: float | None, out_dir: str,
+                       start="2021-08-01", end="2023-01-01") -> DataFrame:
+    """Score the trips of ``[start, end)`` with a saved model; its error per month.
+
+    The scored trips are written below ``out_dir``. ``baseline`` is the constant prediction that
+    the model is held against.
+    """
+    spark = trips.sparkSession
+    month = month_start(F.col("tpep_pickup_datetime")).alias("month")
+    scored = ops.score(PipelineModel.load(model_dir), trip_ops.fare_features(trips, start, end, keep=[month]),
+                       keep=("month", *trip_ops.FARE_FEATURE_COLUMNS))
+    scored.write.mode("overwrite").parquet(f"{out_dir}/later_trips")
+    return ops.monthly_errors(spark.read.parquet(f"{out_dir}/later_trips"), baseline)
+
+
+def fare_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Error per month of the saved fare model on later trips, to show when to retrain."""
+    out_dir = run_folder(spark, "fare_scoring_job")
+    out = run_fare_job(spark, folder, out_dir)
+    mean = spark.read.parquet(out["scored"]).agg(F.avg(ops.LABEL)).first()[0]
+    return score_later_months(read_yellow_trips(spark, folder), out["model"], mean, out_dir)
+
+
 CATEGORY_INDEX_SQL = """
 WITH f AS (SELECT pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
                   dayname(tpep_pickup_datetime) AS day_of_week

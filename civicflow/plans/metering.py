@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import metering as ops
+from civicflow.operators import usage_forecast as usage
 from civicflow.session import run_folder
 from civicflow.sources.feeds import FeedSource, TopicSink, publish, read_feed
 from civicflow.sources.tables import read_table
@@ -108,6 +110,31 @@ def household_yearly_usage(spark: SparkSession, folder: str) -> DataFrame:
     return ops.household_yearly_usage(readings(spark, folder))
 
 
+def annual_carbon_statement(spark: SparkSession, folder: str) -> DataFrame:
+    """Carbon statement per building and year, each flat's month counted once."""
+    return ops.annual_statement(readings(spark, folder), read_table(spark, folder, "households"),
+                                read_table(spark, folder, "buildings"))
+
+
+def run_usage_forecast(spark: SparkSession, folder: str, out_dir: str,
+                       start: datetime.date = datetime.date(2023, 1, 1)) -> DataFrame:
+    """Fit the usage model on months before ``start``, save it, and forecast with the saved model."""
+    (usage.monthly_amounts(ops.latest_readings(readings(spark, folder)))
+     .write.mode("overwrite").parquet(f"{out_dir}/amounts"))
+    amounts = spark.read.parquet(f"{out_dir}/amounts")
+    history = amounts.where(F.col("number") < usage.month_number(start))
+    usage.fit_profile(history).write.mode("overwrite").parquet(f"{out_dir}/model/profile")
+    profile = spark.read.parquet(f"{out_dir}/model/profile")
+    usage.fit_levels(history, profile).write.mode("overwrite").parquet(f"{out_dir}/model/levels")
+    levels = spark.read.parquet(f"{out_dir}/model/levels")
+    return usage.with_reported(usage.forecast(levels, profile, start), amounts, start)
+
+
+def usage_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every household's usage forecast for 2023, beside what it reported then and a year before."""
+    return run_usage_forecast(spark, folder, run_folder(spark, "usage_forecast"))
+
+
 def approx_monthly_households(spark: SparkSession, folder: str) -> DataFrame:
     """HyperLogLog estimate of households per month, with exact reading counts."""
     return ops.approx_monthly_households(readings(spark, folder))
@@ -296,3 +323,19 @@ SELECT h.kafka_partition, h.kafka_offset, h.household_id, h.building_number, h.u
        CASE WHEN m.building_median <> 0 THEN h.amount / m.building_median END AS ratio
 FROM h JOIN m USING (building_number, usage_date, energy_type)
 """
+
+ANNUAL_CARBON_STATEMENT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY household_id, year, month) AS copies
+           FROM ({METER_READINGS_SQL}) x WHERE household_id IS NOT NULL
+           WINDOW w AS (PARTITION BY household_id, year, month
+                        ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC)),
+flats AS (SELECT building_id, count(*) AS households FROM households GROUP BY 1),
+y AS (SELECT b.building_id, b.building_number, r.year, any_value(f.households) AS households,
+             count(*) AS reported_months, CAST(sum(copies - 1) AS BIGINT) AS repeated_readings,
+             sum(power * 0.4747 + water * 0.449 + heating * 0.202) AS total_emission
+      FROM r JOIN households h USING (household_id) JOIN buildings b ON h.building_id = b.building_id
+      JOIN flats f ON f.building_id = b.building_id WHERE place = 1 GROUP BY 1, 2, 3)
+SELECT y.building_id, y.building_number, y.year, y.households, y.reported_months, y.repeated_readings,
+       y.reported_months / (12 * y.households) AS coverage, y.total_emission, p.total_emission AS previous_emission
+FROM y LEFT JOIN y p ON p.building_id = y.building_id AND p.year = y.year - 1
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators import prices as ops
+from civicflow.operators import walk_forward
 from civicflow.session import checkpointed, run_folder
 from civicflow.sources.tables import read_table
 
@@ -96,6 +97,19 @@ def price_input_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return ops.input_correlation(panel(spark, folder))
 
 
+def run_walk_forward(spark: SparkSession, folder: str, out_dir: str, least_rows: int = 30) -> DataFrame:
+    """Refit the CER estimate each month, save its coefficients, and measure it on that month."""
+    rows = walk_forward.complete_rows(stored_panel(spark, folder))
+    (walk_forward.fit_months(walk_forward.monthly_moments(rows), least_rows)
+     .write.mode("overwrite").parquet(f"{out_dir}/coefficients"))
+    return walk_forward.monthly_errors(rows, spark.read.parquet(f"{out_dir}/coefficients"))
+
+
+def price_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
+    """Error per market and month of the CER estimate fitted on all earlier prices."""
+    return run_walk_forward(spark, folder, run_folder(spark, "price_walk_forward"))
+
+
 def scaled_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """What-if inputs scaled with their market's ranges."""
     return ops.scale_scenarios(read_table(spark, folder, "price_scenarios"),
