@@ -58,7 +58,8 @@ def forecast(levels: DataFrame, profile: DataFrame, start: datetime.date) -> Dat
     A calendar month that no household ever reported takes the mean of the other months.
     """
     first = month_number(start)
-    grid = levels.select("*", F.explode(F.sequence(F.lit(first), F.lit(first + 11))).cast("bigint").alias("number"))
+    months = F.sequence(F.lit(first).cast("bigint"), F.lit(first + 11).cast("bigint"))
+    grid = levels.select("*", F.explode(months).alias("number"))
     usual = profile.groupBy("energy_type").agg(F.avg("typical").alias("usual"))
     typical = broadcast_if_small(profile)
     return (grid.withColumn("calendar_month", F.pmod("number", F.lit(12)))
