@@ -23,6 +23,8 @@ LENGTH, SIMILARITY, RECALL = 5, 0.8, 0.999
 HASHES = 64
 #: Texts of one band group that are compared in one task; larger groups are cut into blocks.
 BLOCK = 1024
+#: What every text with words has: an ASCII letter or digit, or any other character beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def choose_bands(similarity: float, recall: float, hashes: int = HASHES) -> tuple[int, int]:
@@ -163,15 +165,10 @@ def components(edges: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
-                    length: int = LENGTH) -> DataFrame:
-    """Group documents whose word n-gram sets have a Jaccard similarity of ``similarity``.
-
-    Returns one row per row of ``docs``: doc_id, text_hash, class_id (the smallest doc_id
-    that links lead to), n_links (different texts that are similar enough) and n_copies
-    (rows with the same n-grams, itself included). A text with fewer words than an n-gram
-    is one short n-gram. Null texts and texts without words link to nothing, not even to
-    each other: their class is their own doc_id.
+def _classified(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL,
+                length: int = LENGTH) -> tuple[DataFrame, DataFrame]:
+    """The signatures of ``docs``, and for each n-gram set its class (root), n_links,
+    n_copies, and the doc_id (_id) and text hash (_hash) of its first row.
 
     Copies are merged first. The bands find candidates; every candidate pair is then
     verified on its full n-gram sets, block by block inside tasks, so pairs are never rows.
@@ -206,10 +203,27 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
         _compared(similarity), "set_key binary, root binary, links long"), "ngram-links")
     counts = links.groupBy("set_key").agg(F.sum("links").alias("n_links"))
     roots = components(links.select(F.col("set_key").alias("a"), F.col("root").alias("b")))
-    grouped = stored(texts.select("set_key", "n_copies", F.col("_first.doc_id").alias("_id"))
+    grouped = stored(texts.select("set_key", "n_copies", F.col("_first.doc_id").alias("_id"), F.col("_first.text_hash").alias("_hash"))
                      .join(counts, "set_key", "left").join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
-                     .select("set_key", "n_copies", "_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                     .select("set_key", "n_copies", "_id", "_hash", F.coalesce("n_links", F.lit(0)).alias("n_links"),
                              F.coalesce("root", "set_key").alias("root")), "ngram-classes")
+    return signed, grouped
+
+
+def near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """Group documents whose word n-gram sets have a Jaccard similarity of ``similarity``.
+
+    Returns one row per row of ``docs``: doc_id, text_hash, class_id (the smallest doc_id
+    that links lead to), n_links (different texts that are similar enough) and n_copies
+    (rows with the same n-grams, itself included). A text with fewer words than an n-gram
+    is one short n-gram. Null texts and texts without words link to nothing, not even to
+    each other: their class is their own doc_id. Where doc_ids are null or repeated,
+    different classes can have the same class_id.
+
+    Options are ``similarity``, ``recall`` (the chance to find a pair exactly this similar)
+    and ``length`` (words of an n-gram).
+    """
+    signed, grouped = _classified(docs, **options)
     first = grouped.groupBy("root").agg(F.min("_id").alias("class_id"))
     classes = grouped.join(first, "root").select("set_key", "class_id", "n_links", "n_copies")
     alone = F.col("set_key").isNull()
@@ -224,13 +238,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """One row of ``docs`` for each class of near duplicates: the one with the smallest
-    doc_id, and of several the one with the smallest text hash. Rows without words stay."""
-    grouped = near_duplicates(docs, **options)
-    first = grouped.groupBy("class_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("_f")).select("_f.*")
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"),
-                        F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
-    return (whole.join(first, (F.col("_hash") == F.col("text_hash")) & F.col("_id").eqNullSafe(F.col("doc_id")), "left_semi")
-            .dropDuplicates(["_id", "_hash"]).select("_doc.*"))
+    doc_id, and of several the one with the smallest text hash. Rows without words stay,
+    and so do different texts whose doc_ids are null or equal."""
+    _, grouped = _classified(docs, **options)
+    first = (grouped.groupBy("root").agg(F.min(F.struct("_id", "_hash")).alias("_f"))
+             .select(F.col("_f._id").alias("doc_id"), F.col("_f._hash").alias("text_hash"), F.lit(True).alias("_first")))
+    wordless = ~F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), F.col("doc_id").alias("_id"),
+                        wordless.alias("_wordless"),
+                        # Rows without words get keys of their own, so that none counts as a copy.
+                        F.when(wordless, F.monotonically_increasing_id()).otherwise(F.xxhash64("text")).alias("_hash"))
+    return (whole.join(first, (F.col("_hash") == F.col("text_hash")) & F.col("_id").eqNullSafe(F.col("doc_id")), "left")
+            .where("_first or _wordless").dropDuplicates(["_id", "_hash"]).select("_doc.*"))
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

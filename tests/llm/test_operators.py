@@ -218,6 +218,15 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
     kept = near_duplicates.one_of_each(docs)
     assert kept.columns == docs.columns and kept.where("doc_id in (1, 2, 3, 8, 9)").count() == 2
+    assert multiset(kept.where("doc_id is null").select("doc_id", "text").collect()) == multiset([(None, sentence(4, 90)), (None, None)])
+
+
+def test_different_texts_with_null_or_equal_ids_stay(spark):
+    rows = [(None, sentence(20, 90)), (None, sentence(21, 90)), (None, None), (None, None), (None, " - "), (7, sentence(22, 90)),
+            (7, sentence(23, 90)), (7, ""), (7, ""), (8, "É")]
+    copies = [(None, sentence(20, 90)), (9, sentence(22, 90)), (7, sentence(23, 90))]
+    kept = near_duplicates.one_of_each(spark.createDataFrame(rows + copies, "doc_id long, text string").repartition(3))
+    assert multiset(kept.collect()) == multiset(rows)
 
 
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
