@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import base64
-import binascii
 import bz2
 import hashlib
 import lzma
 import re
 import zlib
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,9 @@ VALUE_LENGTH = 8
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}")
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
+LINE_LENGTH = 16
 
 #: Largest text that one compressed or encoded run is inflated to. Longer ones are counted
 #: in ``n_oversize`` and not searched, so that a decompression bomb cannot end a task.
@@ -135,15 +138,34 @@ def _inflate(data: bytes) -> bytes | None:
     return out if len(out) <= LAYER_BYTES else None
 
 
+def _runs(text: str) -> Iterator[tuple[int, int]]:
+    """Where base64 may stand in ``text``. Of a run over several lines, also each block of
+    equally long lines with the shorter one that ends it, and each line: other words may
+    stand right before or after the encoded ones."""
+    for m in BASE64.finditer(text):
+        if "\n" not in m.group():
+            yield m.span()
+            continue
+        lines = [line.span() for line in BASE64_LINE.finditer(text, *m.span())]
+        width = [end - start for start, end in lines]
+        spans, first = {m.span(), *(x for x, n in zip(lines, width, strict=True) if n >= LINE_LENGTH)}, 0
+        while first < len(lines):
+            last = first
+            while last + 1 < len(lines) and width[last + 1] == width[first]:
+                last += 1
+            ending = last + 1 < len(lines) and width[last + 1] < width[first]
+            if width[first] >= LINE_LENGTH:
+                spans.add((lines[first][0], lines[last + ending][1]))
+            first = last + 1
+        yield from sorted(spans)
+
+
 def _unpacked(run: str) -> tuple[str | None, bool]:
     """The text that a base64 run holds, or None, and whether it was too large to unpack."""
-    body = run.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None, False
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None, False
+    body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    if len(body) % 4 == 1:                  # the start of a group that was cut, or of another word
+        body = body[:-1]
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
     while (plain := _inflate(data)) is not None and plain is not data:
         data = plain
     if plain is None:
@@ -156,6 +178,25 @@ def _unpacked(run: str) -> tuple[str | None, bool]:
     return (text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None), False
 
 
+def _narrowest(found: dict[tuple[str, int, int], set[str]]) -> set[tuple[str, int, int]]:
+    """``found`` without spans whose secrets all stand in narrower spans inside them too."""
+    places = defaultdict(list)
+    for kind, start, end in sorted(found):
+        for secret in found[kind, start, end]:
+            places[kind, secret].append((start, end))
+
+    def again(kind: str, start: int, end: int, secret: str) -> bool:
+        others = places[kind, secret]
+        for i in range(bisect_left(others, (start, 0)), len(others)):
+            if others[i][0] >= end:
+                break
+            if others[i][1] <= end and others[i] != (start, end):
+                return True
+        return False
+
+    return {hit for hit, secrets in found.items() if not all(again(*hit, secret) for secret in secrets)}
+
+
 def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], int]:
     """Secrets of ``text`` itself, secrets of all layers, and the number of oversize runs.
 
@@ -163,10 +204,11 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
     that applies: percent signs, character escapes, base64 runs with or without compression
     below. What comes out joins the list until nothing new appears. A layer seen before,
     with the same text from the same place, is not taken up again, so cycles end. Spans of
-    inner layers are those of the encoded characters in the document.
+    inner layers are those of the encoded characters in the document. Base64 over several
+    lines is read as a whole and by lines; a secret found both ways has the narrower span.
     """
     base = list(matches(text))
-    found, seen, work, oversize = set(base), set(), [Layer(text)], 0
+    found, encoded, seen, work, oversize = set(base), defaultdict(set), set(), [Layer(text)], 0
     while work:
         layer = work.pop()
         if layer.text is not text:
@@ -174,16 +216,22 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
             if mark in seen:
                 continue
             seen.add(mark)
-            found.update((kind, *layer.span(start, end)) for kind, start, end in matches(layer.text))
+            for kind, start, end in matches(layer.text):
+                hit = (kind, *layer.span(start, end))
+                if layer.whole:
+                    encoded[hit].add(layer.text[start:end])
+                else:
+                    found.add(hit)
         if "%" in layer.text and (inner := _replaced(layer, PERCENT, _percent)):
             work.append(inner)
         if ("\\" in layer.text or "&#" in layer.text) and (inner := _replaced(layer, ESCAPE, _escape)):
             work.append(inner)
-        for m in BASE64.finditer(layer.text):
-            inner_text, large = _unpacked(m.group())
+        for start, end in _runs(layer.text):
+            inner_text, large = _unpacked(layer.text[start:end])
             oversize += large
             if inner_text:
-                work.append(Layer(inner_text, whole=layer.span(m.start(), m.end())))
+                work.append(Layer(inner_text, whole=layer.span(start, end)))
+    found |= _narrowest(encoded)
     order = lambda hit: (hit[1], KINDS.index(hit[0]), hit[2])
     return sorted(base, key=order), sorted(found, key=order), oversize
 

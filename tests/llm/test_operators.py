@@ -93,6 +93,21 @@ def test_secrets_below_layers_of_encoding():
     assert secrets.scan("ſecret=abcdefghij")[0] == []              # only ASCII letters fold
 
 
+def test_secrets_in_base64_over_several_lines():
+    # Made-up credentials.
+    plain = sentence(30, 60) + " password = hunter2hunter2 " + sentence(31, 5)
+    for data in (gzip.compress(plain.encode()), plain.encode()):
+        for width, gap in ((76, "\n"), (64, "\r\n  ")):
+            run = base64.b64encode(data).decode()
+            block = gap.join(run[i:i + width] for i in range(0, len(run), width))
+            assert block.count("\n") > 2
+            for before, after in (("", ""), ("see: ", " end"), ("a_long_name_before_it\n", "\n\nend")):
+                every = secrets.scan(before + block + after)[1]
+                assert any(kind == "assign" and end - start <= len(block) for kind, start, end in every)
+    one = base64.b64encode(b"token = abcdefghijk").decode()
+    assert secrets.scan(f"{one}\nnext line")[1] == [("assign", 0, len(one))]
+
+
 def test_secret_counts(docs, empty):
     got = secrets.scan_secrets(docs).collect()
     assert len(got) == len(TEXTS) and all(r["base_sha256"] == hashlib.sha256(b"").hexdigest() for r in got)
