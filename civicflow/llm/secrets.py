@@ -109,11 +109,8 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode: Callable[[re.Match], st
     return Layer("".join(parts) + layer.text[at:], whole=layer.whole)
 
 
-def _percent(m: re.Match) -> str | None:
-    try:
-        return bytes.fromhex(m.group().replace("%", "")).decode()
-    except UnicodeDecodeError:
-        return None
+def _percent(m: re.Match) -> str:
+    return bytes.fromhex(m.group().replace("%", "")).decode(errors="replace")
 
 
 def _escape(m: re.Match) -> str | None:
@@ -161,21 +158,18 @@ def _runs(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _unpacked(run: str) -> tuple[str | None, bool]:
-    """The text that a base64 run holds, or None, and whether it was too large to unpack."""
+    """The text that a base64 run holds, or None, and whether it was too large to unpack.
+
+    Bytes that are no UTF-8 are replaced, so that they hide nothing around them. Words of a
+    language are valid base64 too; what they decode to holds no secrets and nothing encoded.
+    """
     body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:                  # the start of a group that was cut, or of another word
         body = body[:-1]
     data = base64.b64decode(body + "=" * (-len(body) % 4))
     while (plain := _inflate(data)) is not None and plain is not data:
         data = plain
-    if plain is None:
-        return None, True
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None, False
-    # Words of a language are valid base64 too, but decode to control characters.
-    return (text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None), False
+    return (None, True) if plain is None else (data.decode(errors="replace"), False)
 
 
 def _narrowest(found: dict[tuple[str, int, int], set[str]]) -> set[tuple[str, int, int]]:

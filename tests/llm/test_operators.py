@@ -108,6 +108,19 @@ def test_secrets_in_base64_over_several_lines():
     assert secrets.scan(f"{one}\nnext line")[1] == [("assign", 0, len(one))]
 
 
+def test_odd_characters_hide_no_secrets():
+    # Made-up credentials among deliberately odd bytes.
+    secret = b"password = hunter2hunter2"
+    inner = base64.b64encode(gzip.compress(secret))
+    for odd in ("\u00a0", "\ufeff", "\u200b", "\f", "\0" * 600):
+        for held in (secret, inner):
+            run = base64.b64encode(odd.encode() + b" " + held + b" \n").decode()
+            assert ("assign", 0, len(run)) in secrets.scan(run)[1]
+    run = base64.b64encode(b"caf\xe9 " + secret).decode()
+    assert secrets.scan(run)[1] == [("assign", 0, len(run))]
+    assert secrets.scan("%E9%20token%3A%20abcdefgh1")[1] == [("assign", 6, 26)]
+
+
 def test_secret_counts(docs, empty):
     got = secrets.scan_secrets(docs).collect()
     assert len(got) == len(TEXTS) and all(r["base_sha256"] == hashlib.sha256(b"").hexdigest() for r in got)
