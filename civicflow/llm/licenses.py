@@ -85,6 +85,41 @@ NOTICES = {
     "public-domain": ["released into the public domain", "dedicated to the public domain"],
     "copyright": ["copyright c", "copyright 19", "copyright 20"],
 }
+#: Licenses with several versions: a word that every way to write the name has, the name,
+#: and the label of each version. In these patterns a space stands for any gap between words.
+VERSIONED = [
+    ("general", "(?:gnu )?general public licen[cs]e(?: gpl)?", {"1": "gpl-1.0", "2": "gpl-2.0", "3": "gpl-3.0"}),
+    ("gpl", "(?:gnu )?gpl", {"1": "gpl-1.0", "2": "gpl-2.0", "3": "gpl-3.0"}),
+    ("lesser", "(?:gnu )?lesser (?:general public licen[cs]e|gpl)(?: lgpl)?", {"2 1": "lgpl-2.1", "3": "lgpl-3.0"}),
+    ("library", "(?:gnu )?library (?:general public licen[cs]e|gpl)(?: lgpl)?", {"2": "lgpl-2.0", "2 1": "lgpl-2.1"}),
+    ("lgpl", "(?:gnu )?lgpl", {"2": "lgpl-2.0", "2 1": "lgpl-2.1", "3": "lgpl-3.0"}),
+    ("affero", "(?:gnu )?affero (?:general public licen[cs]e|gpl)(?: agpl)?", {"1": "agpl-1.0", "3": "agpl-3.0"}),
+    ("agpl", "(?:gnu )?agpl", {"1": "agpl-1.0", "3": "agpl-3.0"}),
+    ("documentation", "(?:gnu )?free documentation licen[cs]e", {"1 1": "gfdl-1.1", "1 2": "gfdl-1.2", "1 3": "gfdl-1.3"}),
+    ("apache", "apache (?:software )?licen[cs]e", {"1": "apache-1.0", "1 1": "apache-1.1", "2": "apache-2.0"}),
+    ("mozilla", "mozilla public licen[cs]e(?: mpl)?", {"1": "mpl-1.0", "1 1": "mpl-1.1", "2": "mpl-2.0"}),
+    ("mpl", "mpl", {"1": "mpl-1.0", "1 1": "mpl-1.1", "2": "mpl-2.0"}),
+    ("eclipse", "eclipse public licen[cs]e(?: epl)?", {"1": "epl-1.0", "2": "epl-2.0"}),
+    ("artistic", "artistic licen[cs]e", {"1": "artistic-1.0", "2": "artistic-2.0"}),
+]
+#: Short names that mean a license only in such company: label, keyword and pattern.
+SHORT = [
+    ("gpl", "gpl", "gnu gpl"),
+    ("gpl", "gpl", "gpl licen[cs]ed?"),
+    ("gpl", "gpl", "<grant>gpl"),
+    ("lgpl", "lgpl", "<grant>(?:gnu )?lgpl"),
+    ("bsd", "bsd", "bsd(?: style)? licen[cs]ed?"),
+    ("bsd", "bsd", "<grant>(?:a )?bsd"),
+    ("bsd-2-clause", "bsd", "(?:2|two) clause bsd"),
+    ("bsd-3-clause", "bsd", "(?:3|three) clause bsd"),
+    ("bsd-4-clause", "bsd", "(?:4|four) clause bsd"),
+    ("mit", "mit", "mit licensed"),
+    ("mit", "mit", "<grant>(?:an )?mit"),
+    ("apache-2.0", "apache", "<grant>apache"),
+    ("isc", "isc", "<grant>isc"),
+    ("mpl-2.0", "mpl", "<grant>mpl"),
+    ("zlib", "zlib", "<grant>zlib"),
+]
 
 
 @dataclass(frozen=True)
@@ -113,6 +148,8 @@ def build_rules() -> list[Rule]:
 
     Every license gets a rule for its SPDX tag, for its bare identifier before or after the
     word license, for each written name, and for each name in a phrase that grants it.
+    Versions of a license have rules for the number after the name, before it, and in the
+    notice of its publisher, "or later" included.
     """
     grant = rb"(?:licen[cs]ed|released|distributed|available|published|provided)" + GAP + rb"under" + GAP + rb"(?:the" + GAP + rb")?(?:terms" + GAP + rb"of" + GAP + rb"(?:the" + GAP + rb")?)?"
     rules = []
@@ -125,6 +162,15 @@ def build_rules() -> list[Rule]:
             keyword = max(name.split(), key=lambda w: (w not in ("license", "licence", "public", "software"), len(w)))
             rules.append(_rule(spdx, keyword, grant + _spoken(name), 3, 0.95))
             rules.append(_rule(spdx, keyword, _spoken(name), 1, 0.6))
+    spoken = lambda pattern: pattern.encode().replace(b" ", rb"(?:" + GAP + rb")").replace(b"<grant>", grant)
+    for keyword, name, versions in VERSIONED:
+        for number, label in versions.items():
+            version = f"(?:version |ver |v ?){number}" + ("" if " " in number else "(?: 0)?")
+            later = "(?: or (?:at your option )?(?:any )?(?:later|newer)(?: versions?)?)?"
+            for form in (f"{name} {version}{later}", f"{version}{later} of the {name}",
+                         f"{name} as published by the free software foundation (?:either )?{version}(?: of the license)?{later}"):
+                rules.append(_rule(label, keyword, spoken(f"(?:<grant>)?{form}"), 3, 0.95))
+    rules += [_rule(label, keyword, spoken(pattern), 1, 0.7) for label, keyword, pattern in SHORT]
     for label, sentences in NOTICES.items():
         for sentence in sentences:
             start = _spoken(sentence) + (rb"[0-9]{2}" if sentence[-1].isdigit() else b"")

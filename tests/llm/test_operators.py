@@ -194,6 +194,31 @@ def test_license_phrases_and_suppression(docs, empty):
     assert licenses.scan_licenses(docs).count() == len(TEXTS) and licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_versions_and_short_names():
+    lines = {
+        "GNU General Public License, version 3": "gpl,gpl-3.0", "under version 2 of the GPL": "gpl-2.0", "GPL v1": "gpl-1.0",
+        "the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+        "(at your option) any later version": "gpl,gpl-2.0",
+        "Licensed under the GNU Lesser General Public License v3 or later": "gpl,lgpl-3.0", "LGPL version 2.1": "lgpl-2.1",
+        "GNU Library General Public License, version 2": "gpl,lgpl-2.0", "GNU Affero General Public License version 3": "agpl-3.0,gpl",
+        "Affero GPL version 1": "agpl-1.0", "AGPL v1": "agpl-1.0", "AGPL version 3": "agpl-3.0",
+        "GNU Free Documentation License, Version 1.1": "gfdl-1.1", "GNU Free Documentation License, Version 1.2": "gfdl-1.2",
+        "GNU Free Documentation License, Version 1.3": "gfdl-1.3", "Apache License, Version 2.0": "apache-2.0",
+        "Apache Software License, Version 1.1": "apache-1.1", "Apache License 1": "apache-2.0", "Apache License, version 1.0": "apache-1.0",
+        "Mozilla Public License Version 1.1": "mpl-1.1", "Mozilla Public License, v. 2.0": "mpl-2.0", "Mozilla Public License v1.0": "mpl-1.0",
+        "MPL version 1.0": "mpl-1.0", "MPL v1.1": "mpl-1.1", "MPL v2": "mpl-2.0",
+        "Eclipse Public License v1.0": "epl-1.0", "Eclipse Public License v2.0": "epl-2.0",
+        "Artistic License version 1.0": "artistic-1.0", "Artistic License version 2.0": "artistic-2.0",
+        "GNU GPL": "gpl", "GPL licensed": "gpl", "released under the GPL": "gpl", "BSD license": "bsd", "BSD-style license": "bsd",
+        "distributed under BSD": "bsd", "two-clause BSD": "bsd-2-clause", "3-clause BSD": "bsd-3-clause", "four clause BSD": "bsd-4-clause",
+        "MIT licensed": "mit", "licensed under MIT": "mit", "licensed under Apache": "apache-2.0", "licensed under ISC": "isc",
+        "available under the terms of the MPL": "mpl-2.0", "released under zlib": "zlib",
+        "she studied at MIT": "", "BSD is a system": "", "version 3 of the plan": "",
+    }
+    assert {line: licenses.scan(line.encode())[5] for line in lines} == lines
+    assert "lgpl" in licenses.scan(b"provided under the LGPL")[5]
+
+
 def test_mix_follows_targets(spark, docs, empty):
     rows = [(i, " ".join(["w"] * (i % 50 + 1)), ["a", "b", "c", None][min(i % 10, 3)]) for i in range(4000)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"))
