@@ -19,6 +19,8 @@ TRAINING_ROWS = 2000
 BUCKETS, DIMENSIONS, FILTERS, WIDTHS = 1 << 18, 6, 8, (1, 2, 3)
 #: A hashed word starts with a weight only if this many training texts have it.
 LEAST_TEXTS = 4
+#: Bins for each unit of log odds, in which scores are counted to choose thresholds.
+BINS = 100
 
 
 def token_ids(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,35 +129,36 @@ def train(ids: np.ndarray, first: np.ndarray, labels: np.ndarray, epochs: int =
     return model
 
 
-def calibrate(model: ToxicityModel, scores: np.ndarray, labels: np.ndarray, languages: list[str]) -> None:
+def calibrate(model: ToxicityModel, languages: np.ndarray, labels: np.ndarray, bins: np.ndarray, counts: np.ndarray) -> None:
     """Shift the bias so that 0.5 separates best over all languages, then choose each
-    language's own threshold. Best is the largest balanced accuracy, midway in a tie."""
+    language's own threshold. Best is the largest balanced accuracy, midway in a tie.
+
+    There are ``counts`` texts for each language, label and bin of log odds (BINS to 1).
+    """
     def cut(own: np.ndarray) -> float:
-        bad, good = np.sort(scores[own & (labels == 1)]), np.sort(scores[own & (labels == 0)])
-        if not len(bad) or not len(good):
-            return 0.5
-        at = np.unique(np.concatenate((bad, good)))
-        at = np.concatenate(([0.0], (at[1:] + at[:-1]) / 2, [1.0]))
-        right = (1 - np.searchsorted(bad, at) / len(bad)) + np.searchsorted(good, at) / len(good)
-        top = at[right >= right.max() - 1e-12]
-        return float(top[len(top) // 2])
-
-    def logit(p: float) -> float:
-        p = min(max(p, 1e-6), 1 - 1e-6)
-        return float(np.log(p / (1 - p)))
-
-    names = np.array(languages, dtype=object)
-    shift = logit(cut(np.ones(len(labels), bool)))
+        at, place = np.unique(bins[own], return_inverse=True)
+        bad = np.bincount(place, counts[own] * (labels[own] == 1), len(at))
+        good = np.bincount(place, counts[own] * (labels[own] == 0), len(at))
+        if not bad.sum() or not good.sum():
+            return 0.0
+        below = lambda n: np.concatenate(([0.0], np.cumsum(n))) / n.sum()
+        right = 1 - below(bad) + below(good)
+        edges = np.concatenate(([-np.inf], (at[1:] + at[:-1] + 1) / 2 / BINS, [np.inf]))
+        top = edges[right >= right.max() - 1e-12]
+        return float(np.clip(top[len(top) // 2], -14, 14))
+
+    shift = cut(np.ones(len(labels), bool))
     model.bias -= shift
-    model.thresholds = {"": 0.5} | {name: float(_logistic(np.array(logit(cut(names == name)) - shift)))
-                                    for name in sorted(set(languages)) if (names == name).sum() >= 50}
+    model.thresholds = {"": 0.5} | {name: float(_logistic(np.array(cut(languages == name) - shift)))
+                                    for name in sorted(set(languages)) if counts[languages == name].sum() >= 50}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Train on at most ``most_rows`` labelled documents of each class.
+    """Train on a sample of at most ``most_rows`` labelled documents of each class, and
+    choose the thresholds by all labelled documents kept for it.
 
     Rows whose crc32(doc_id) mod 5 is 0 are never read. Of the others, those with
-    remainder 1 calibrate and the rest train. Ids with contradicting labels, null ids and
+    remainder 1 calibrate and the sample of the rest trains. Ids with contradicting labels, null ids and
     null labels are left out. Without labels of both classes every score is 0.5.
     """
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
@@ -166,8 +169,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_R
         some = (marked.where((F.col("toxic") == kind) & (part != 0)).select("doc_id", "toxic")
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
         chosen = some if chosen is None else chosen.unionByName(some)
-    table = (docs.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
-             .select("doc_id", "text", "lang", "toxic", part.alias("part"))
+    table = (docs.select("doc_id", "text").join(F.broadcast(chosen.where(part != 1)), "doc_id")
+             .select("doc_id", "text", "toxic")
              .dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id"))
     if not table.num_rows or len(set(table["toxic"].to_pylist())) < 2:
         return ToxicityModel(np.zeros((BUCKETS, DIMENSIONS), np.float32),
@@ -179,18 +182,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_R
         text = text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text
         return *token_ids(*text_bytes(text)), rows["toxic"].to_numpy().astype(int)
 
-    held = table["part"].to_numpy() == 1
-    model = train(*read(table.filter(pa.array(~held))))
-    rows = table.filter(pa.array(held))
-    if rows.num_rows:
-        ids, first, marks = read(rows)
-        calibrate(model, model.scores(ids, first), marks, [x or "" for x in rows["lang"].to_pylist()])
+    model = train(*read(table))
+    held = (docs.where(part == 1).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+            .join(marked.where(part == 1), "doc_id").select("text", "lang", "toxic"))
+    odds = F.log(F.col("score") / (1 - F.col("score")))
+    counted = (_scored(held, model, ["lang", "toxic"]).groupBy("lang", "toxic", F.floor(odds * BINS).alias("bin"))
+               .count().toArrow())
+    if counted.num_rows:
+        calibrate(model, np.array(counted["lang"].to_pylist(), dtype=object),
+                  *(counted[name].to_numpy() for name in ("toxic", "bin", "count")))
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score each document's whole text: doc_id, held_out, score, predicted (score >= 0.5),
-    and flagged (score beyond the threshold of its language). Null counts as empty text."""
+def _scored(docs: DataFrame, model: ToxicityModel, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of ``docs``, with score and flagged."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,14 +206,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                      for a, b in slices(offsets)]
             score = np.concatenate(parts).astype(float) if parts else np.zeros(0)
             limit = np.array([model.thresholds.get(x or "", 0.5) for x in batch.column("lang").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score), pa.array(score >= limit, pa.bool_())],
-                                             names=["doc_id", "score", "flagged"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(score), pa.array(score >= limit, pa.bool_())],
+                                             names=[*kept, "score", "flagged"])
 
     ship_package(docs.sparkSession)
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    types = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in kept)
+    return docs.select(*dict.fromkeys([*kept, "text", "lang"])).mapInArrow(run, f"{types}, score double, flagged boolean")
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Score each document's whole text: doc_id, held_out, score, predicted (score >= 0.5),
+    and flagged (score beyond the threshold of its language). Null counts as empty text."""
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    return (docs.select("doc_id", "text", "lang")
-            .mapInArrow(run, f"doc_id {kind}, score double, flagged boolean")
+    return (_scored(docs, model, ["doc_id"])
             .select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged"))
 
 

@@ -167,6 +167,16 @@ def test_toxicity_learns_words_and_stems(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels)).count() == 0
 
 
+def test_rare_languages_get_thresholds_from_all_labels(spark):
+    rows = [(i, sentence(i, 20) + (" vileness" if i % 3 == 0 else ""), "sv" if i % 8 == 0 else "en") for i in range(3200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(3200)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels, most_rows=150)
+    assert set(model.thresholds) == {"", "en", "sv"}
+    flagged = {r["doc_id"] for r in toxicity.score_toxicity(docs, model).where("flagged").collect()}
+    assert len(flagged ^ set(range(0, 3200, 3))) < 160
+
+
 def test_shards(spark, docs, empty):
     tree = sharding.even_tree(2, 2, 2)
     grown = sharding.with_region(tree, "new", {8: 1.0})
