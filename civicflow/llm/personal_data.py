@@ -28,7 +28,7 @@ CONTEXT = "context"
 
 #: A word with a digit or an at sign, and groups of digits that follow it after single spaces.
 MENTION = (r"(?<![A-Za-z0-9@._%+()/-])(?=[A-Za-z._%+()/-]*+[0-9@])[A-Za-z0-9@._%+()/-]++"
-           r"(?: \(?[0-9][0-9().-]*+(?![A-Za-z@_%+]))*+")
+           r"(?: \(?[0-9][0-9().-]*+(?![A-Za-z@_+]))*+")
 #: Mentions with fewer digits are years, versions and counts.
 LEAST_DIGITS = 4
 #: A pattern is the last one to three words among so many characters before a mention.
