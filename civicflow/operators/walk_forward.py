@@ -38,7 +38,7 @@ def monthly_moments(rows: DataFrame) -> DataFrame:
         *[(F.covar_pop(a, b) * n).alias(f"{a}_{b}") for a in SERIES for b in SERIES])
 
 
-def _least_squares(products: np.ndarray) -> np.ndarray:
+def least_squares(products: np.ndarray) -> np.ndarray:
     """Slopes that fit the first series by the others; NaN when they are not unique."""
     scale = np.sqrt(np.diag(products)[1:])
     unknown = np.full(len(scale), np.nan)
@@ -72,7 +72,7 @@ def fit_months(moments: DataFrame, least_rows: int = 30) -> DataFrame:
             if total[i - 1] < least_rows:
                 continue
             mean = sums[i - 1] / total[i - 1]
-            slopes = _least_squares(squares[i - 1] - total[i - 1] * np.outer(mean, mean))
+            slopes = least_squares(squares[i - 1] - total[i - 1] * np.outer(mean, mean))
             mean = mean + origin
             fitted = [mean[0] - slopes @ mean[1:], *slopes]
             out.append((months["market_id"].iloc[0], months["month"].iloc[i], int(total[i - 1]), mean[0],

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civicflow.operators import price_models, walk_forward
 from civicflow.operators import prices as ops
-from civicflow.operators import walk_forward
 from civicflow.session import checkpointed, run_folder
 from civicflow.sources.tables import read_table
 
@@ -110,6 +111,58 @@ def price_walk_forward(spark: SparkSession, folder: str) -> DataFrame:
     return run_walk_forward(spark, folder, run_folder(spark, "price_walk_forward"))
 
 
+def run_scenario_prices(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Align the quotes, fit and save a line per market, then price the scenarios with them."""
+    paths = run_price_panel_prep(spark, folder, out_dir)
+    price_models.fit_lines(spark.read.parquet(paths["panel"])).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    return price_with_saved_lines(spark, read_table(spark, folder, "price_scenarios"), f"{out_dir}/lines")
+
+
+def price_with_saved_lines(spark: SparkSession, scenarios: DataFrame, lines_dir: str) -> DataFrame:
+    """Price scenarios with lines that an earlier run saved; nothing is fitted."""
+    return price_models.price_scenarios(scenarios, spark.read.parquet(lines_dir))
+
+
+def scenario_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    """CER price of every what-if scenario, from models saved and read back."""
+    return run_scenario_prices(spark, folder, run_folder(spark, "scenario_prices"))
+
+
+def run_forecasts(spark: SparkSession, folder: str, out_dir: str, least_rows: int = 50) -> dict[str, str]:
+    """Fit and save the next-day models, forecast with them, and report what they gain.
+
+    Writes ``trials`` (validation error per market, series and number of lags), ``models``,
+    ``forecasts`` (all days) and ``gain`` (per series, on test days).
+    """
+    paths = {name: f"{out_dir}/{name}" for name in ("days", "fits", "trials", "models", "forecasts", "gain")}
+    price_models.daily_rows(panel(spark, folder), least_rows).write.mode("overwrite").parquet(paths["days"])
+    days = spark.read.parquet(paths["days"])
+    price_models.fit_forecasters(days).write.mode("overwrite").parquet(paths["fits"])
+    fits = spark.read.parquet(paths["fits"])
+    fits.select("market_id", "series", "lags", "validation_error", "chosen").write.mode("overwrite").parquet(paths["trials"])
+    (fits.where("chosen").select("market_id", "series", "lags", "intercept", "coefficients", "scales")
+     .write.mode("overwrite").parquet(paths["models"]))
+    price_models.forecast_next(days, spark.read.parquet(paths["models"])).write.mode("overwrite").parquet(paths["forecasts"])
+    tested = spark.read.parquet(paths["forecasts"]).where("part = 'test'")
+    price_models.forecast_gain(tested).write.mode("overwrite").parquet(paths["gain"])
+    return paths
+
+
+def next_day_price_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The next price of every market and series after each test day and the day before them."""
+    paths = run_forecasts(spark, folder, run_folder(spark, "next_day_prices"))
+    return (spark.read.parquet(paths["forecasts"]).where("part = 'test' or next_date is null")
+            .select("market_id", "series", "last_date", "last_price", "next_date", "actual", "forecast"))
+
+
+def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual and predicted prices per market, date, instrument and split, for plots."""
+    paths = run_forecasts(spark, folder, run_folder(spark, "next_day_prices"))
+    return spark.read.parquet(paths["forecasts"]).where("part is not null").select(
+        "market_id", F.col("next_date").alias("date"), F.col("series").alias("instrument"), F.col("part").alias("split"),
+        "actual", F.col("forecast").alias("predicted"))
+
+
 def scaled_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     """What-if inputs scaled with their market's ranges."""
     return ops.scale_scenarios(read_table(spark, folder, "price_scenarios"),
