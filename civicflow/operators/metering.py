@@ -67,7 +67,7 @@ def validate_readings(feed: DataFrame) -> DataFrame:
     The message is parsed once and the reason computed once per row, even
     though later filters and projections refer to both many times.
     """
-    parsed = pinned(feed, _v=J.parse(F.col("value")))
+    parsed = pinned(feed, _v=J.parse(feed, F.col("value")))
     return pinned(parsed, reason=reject_reason(F.col("value"), F.col("_v")))
 
 
@@ -77,6 +77,11 @@ def usage_date(year: Column, month: Column) -> Column:
     return F.when(ok, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
 
 
+def calendar_year() -> Column:
+    """The year of a reading as INT; messages may carry larger ones, which give NULL."""
+    return F.col("year").try_cast("int").alias("year")
+
+
 def readings_from(validated: DataFrame) -> DataFrame:
     """Typed accepted readings, one per input row (no deduplication)."""
     v = F.col("_v")
@@ -88,7 +93,7 @@ def readings_from(validated: DataFrame) -> DataFrame:
                     J.integer_or_null(v, "building_number").alias("building_number"),
                     J.integer_or_null(v, "floor").alias("floor"),
                     J.integer_or_null(v, "unit").alias("unit"),
-                    year.try_cast("int").alias("year"), month.try_cast("int").alias("month"),
+                    year.alias("year"), month.try_cast("int").alias("month"),
                     usage_date(year, month).alias("usage_date"),
                     *[J.get(v, m, "double").alias(m) for m in MEASURES]))
 
@@ -266,7 +271,7 @@ def household_yearly_usage(readings: DataFrame) -> DataFrame:
     emission = sum((F.col(m) * F.lit(f) for m, _, f in ENERGY_TYPES[1:]),
                    F.col("power") * F.lit(ENERGY_TYPES[0][2]))
     return (readings.where(F.col("household_id").isNotNull())
-            .groupBy("household_id", "year")
+            .groupBy("household_id", calendar_year())
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.countDistinct("month").cast("int").alias("months"),
                  *[F.sum(m).alias(m) for m in MEASURES],
@@ -282,7 +287,7 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     """
     last = F.max(F.struct("kafka_ts", *KEY, *MEASURES))
     return (readings.where(F.col("household_id").isNotNull())
-            .groupBy("household_id", "year", "month")
+            .groupBy("household_id", calendar_year(), "month")
             .agg(last.alias("last"), (F.count(F.lit(1)) - 1).alias("replaced"))
             .select("household_id", "year", "month", "replaced", *[f"last.{m}" for m in MEASURES]))
 

@@ -8,6 +8,7 @@ partition; the delete is one statement from the driver.
 
 from __future__ import annotations
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,19 @@ def _execute(spark: SparkSession, url: str, statement: str, properties: dict) ->
         conn.close()
 
 
-def _is_missing_table(exc: Exception) -> bool:
-    return "does not exist" in str(exc).lower() or "not found" in str(exc).lower()
+#: SQLSTATE of a missing table: SQL standard and most databases, PostgreSQL, Derby, SQL Server.
+MISSING_TABLE_STATES = {"42S02", "42P01", "42X05", "42Y55", "S0002"}
+
+
+def _is_missing_table(spark: SparkSession, exc: Exception) -> bool:
+    """Whether the database says that the table is missing. Its messages also speak of missing
+    databases and hosts, so only its error codes count."""
+    error = getattr(exc, "java_exception", None) or getattr(exc, "_origin", None)
+    while error is not None:
+        if is_instance_of(spark.sparkContext._gateway, error, "java.sql.SQLException"):
+            return error.getSQLState() in MISSING_TABLE_STATES
+        error = error.getCause()
+    return False
 
 
 def write_ledger_jdbc(ledger: DataFrame, url: str, table: str, batch_id: int,
@@ -42,7 +54,7 @@ def write_ledger_jdbc(ledger: DataFrame, url: str, table: str, batch_id: int,
     try:
         _execute(spark, url, f"DELETE FROM {table} WHERE \"batch_id\" = {int(batch_id)}", props)
     except Exception as exc:
-        if not _is_missing_table(exc):
+        if not _is_missing_table(spark, exc):
             raise
     rows.write.mode("append").jdbc(url, table, properties=props)
 
@@ -62,7 +74,7 @@ def stored_keys(spark: SparkSession, url: str, table: str, batch_id: int, batch:
         stored = spark.read.jdbc(url, table, properties=dict(properties or {}))
         stored.schema
     except Exception as exc:
-        if not _is_missing_table(exc):      # else a lost connection would count readings twice
+        if not _is_missing_table(spark, exc):      # else a lost connection would count readings twice
             raise
         return None
     cond = None

@@ -96,7 +96,7 @@ def test_receipts_match_python(spark, triples):
                 body[key] = value
         texts.append(json.dumps(body, ensure_ascii=False))
     df = spark.createDataFrame([(x,) for x in texts], "value string")
-    got = [r[0] for r in df.select(receipt_text(J.parse(F.col("value")))).collect()]
+    got = [r[0] for r in df.select(receipt_text(F.col("value"), J.parse(df, F.col("value")))).collect()]
     assert got == [python_receipt(x) for x in texts]
 
 
@@ -117,11 +117,53 @@ def test_messages_must_be_one_json_value(spark):
     cases = {'{"A":1} xyz': (False, "None"), '{"A":1}{"B":2}': (False, "None"), '{"A":1},"#end#"': (False, "None"),
              '{"A":12345678901234567890}': (True, "12345678901234567890"), ' {"A":2.50}\n': (True, "2.5"), "[1]": (False, "None")}
     rows = spark.createDataFrame([(v,) for v in cases], "v string")
-    parsed = J.parse(F.col("v"))
-    got = rows.select("v", J.is_object(F.col("v"), parsed), J.python_text(parsed, "A")).collect()
+    parsed = J.parse(rows, F.col("v"))
+    got = rows.select("v", J.is_object(F.col("v"), parsed), J.python_text(F.col("v"), parsed, "A")).collect()
     assert {r[0]: (r[1], r[2]) for r in got} == cases
 
 
+def test_repeated_keys_and_long_numbers_without_special_settings(spark):
+    from civicflow.operators import metering, payments
+    plain = spark.newSession()          # has none of the settings of build_session
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    # Made-up messages.
+    reading = ('{"household_id":1,"year":2020,"year":99999999999,"month":2,"power":600,"water":1,'
+               '"heating":0.0012345678901234567}')
+    digits = "1" * 40
+    payment = f'{{"PAYMENT_TYPE":"AMEX","PAYMENT_TYPE":"VISA","TO":"mom","AMOUNT":{digits}}}'
+    feed = plain.createDataFrame([(0, 1, None, "t", reading), (0, 2, None, "t", payment)],
+                                 "kafka_partition int, kafka_offset bigint, kafka_ts timestamp, topic string, value string")
+    readings = metering.accepted_readings(feed)
+    (message,) = metering.reading_messages(readings).collect()
+    assert '"year":99999999999' in message["message"]
+    (alert,) = metering.usage_alerts(readings).collect()
+    assert "(0.0012345678901234567)" in alert["message"]
+    legit = payments.routed(payments.screen(feed.where("kafka_offset = 2")))
+    (receipt,) = payments.receipts(legit).collect()
+    assert receipt["receipt"] == f"[VISA] payment to: mom - {digits}"
+
+
+def test_small_measures_keep_all_digits(spark):
+    values = [1.5e-7, -2.25e-5, 1e-05, 12345678.125, 123456789012345.6, 0.00012345678901234567]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(J.float_text(F.col("x"))).collect()]
+    assert list(map(float, got)) == values and not any("e" in t.lower() for t in got)
+
+
+def test_only_the_error_code_tells_a_missing_table(spark):
+    from civicflow.sources import jdbc
+
+    def failure(text, state):
+        error = RuntimeError(text)
+        error.java_exception = spark._jvm.java.lang.RuntimeException("wrapped", spark._jvm.java.sql.SQLException(text, state))
+        return error
+
+    assert jdbc._is_missing_table(spark, failure('relation "ledger" is unknown', "42P01"))
+    assert not jdbc._is_missing_table(spark, failure('database "ledger" does not exist', "3D000"))
+    assert not jdbc._is_missing_table(spark, failure("Host not found", "08001"))
+    assert not jdbc._is_missing_table(spark, RuntimeError("table not found"))
+
+
 def test_seoul_time_does_not_depend_on_the_session_zone(spark):
     from civicflow.functions.dates import seoul_wall_clock
     row = spark.range(1).select(F.timestamp_micros(F.lit(1699165800123456)).alias("t"))
