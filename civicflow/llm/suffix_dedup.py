@@ -205,7 +205,7 @@ def earlier_passages(around: np.ndarray, docs: np.ndarray) -> np.ndarray:
         found = np.flatnonzero(factors >= LENGTH)
         hit[some[row[found]], at[found]] = True
         start = stop
-    # A copy of surroundings has every passage that its smallest document has.
+    hit |= hit[first][which]        # what equal surroundings share, a still smaller document may have
     return (hit * bits).sum(axis=1, dtype=np.uint32)
 
 

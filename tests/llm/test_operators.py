@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import base64
+import bz2
 import collections
 import gzip
 import hashlib
 import json
+import lzma
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +73,18 @@ def test_repeats_are_cut_as_a_scan_of_all_strings_would(docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("same", [2, None])
+def test_different_texts_under_one_id_lose_what_an_earlier_one_has(spark, monkeypatch, same):
+    passage = "a passage of well over fifty bytes that thirteen different documents share"
+    rows = [(1, f"{sentence(1, 300)} {passage} {sentence(2, 300)}")]
+    rows += [(same, f"{sentence(n, 300)} {passage} {sentence(n + 50, 300)}") for n in range(3, 9)]
+    rows += [(same, f"{sentence(n, 300)} in equal company: {passage}, and so on and on and on {sentence(n + 50, 300)}") for n in range(9, 15)]
+    monkeypatch.setattr(suffix_dedup, "LEAST_BLOCK", 6000)
+    monkeypatch.setattr(suffix_dedup, "MOST_BLOCK", 6000)
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["n_removed"] >= len(passage) for r in got) == [False] + [True] * 12
+
+
 def test_repeats_across_blocks(docs, monkeypatch):
     whole = multiset(suffix_dedup.remove_repeats(docs).collect())
     monkeypatch.setattr(suffix_dedup, "LEAST_BLOCK", 9000)
@@ -83,10 +98,10 @@ def test_secrets_below_layers_of_encoding():
     packed = base64.b64encode(gzip.compress(plain.encode())).decode()
     twice = base64.b64encode(("data " + packed).encode()).decode()
     text = f"é {twice} end"
-    base, every, oversize = secrets.scan(text)
-    assert (base, oversize) == ([], 0)
+    base, every = secrets.scan(text)
+    assert base == []
     assert ("assign", 2, 2 + len(twice)) in every
-    base, every, _ = secrets.scan("token%3A%20abcdefgh1 \\u0041KIA0123456789ABCDEF")
+    base, every = secrets.scan("token%3A%20abcdefgh1 \\u0041KIA0123456789ABCDEF")
     assert not base and [kind for kind, _, _ in every] == ["assign", "access"]
     assert every[0][1:] == (0, 20) and every[1][1:] == (21, 46)
     assert secrets.scan("secret=token = abcdefghij")[0] == []      # the short first match uses up the second
@@ -121,6 +136,23 @@ def test_odd_characters_hide_no_secrets():
     assert secrets.scan("%E9%20token%3A%20abcdefgh1")[1] == [("assign", 6, 26)]
 
 
+def test_every_compressed_layer_is_searched(monkeypatch):
+    # Made-up credentials.
+    secret, other = b"password = hunter2hunter2", sentence(8, 900).encode()
+    found = lambda data: secrets.scan(base64.b64encode(data).decode())[1]
+    for pack in (gzip.compress, bz2.compress, lzma.compress, zlib.compress):
+        assert len(found(pack(other) + pack(secret))) == 1           # the second file in one run
+    damaged = bytearray(gzip.compress(secret))
+    damaged[-8] ^= 1
+    assert len(found(bytes(damaged))) == 1                           # a wrong checksum
+    assert len(found(gzip.compress(gzip.compress(secret)))) == 1
+    monkeypatch.setattr(secrets, "WINDOW_BYTES", 5000)
+    monkeypatch.setattr(secrets, "OVERLAP_BYTES", 100)
+    for before in range(4980, 5010, 7):
+        assert len(found(gzip.compress(b"." * before + secret + b"." * 90000))) == 1
+        assert len(found(gzip.compress(b" " * (9 * before) + base64.b64encode(secret)))) == 1
+
+
 def test_secret_counts(docs, empty):
     got = secrets.scan_secrets(docs).collect()
     assert len(got) == len(TEXTS) and all(r["base_sha256"] == hashlib.sha256(b"").hexdigest() for r in got)
@@ -154,6 +186,27 @@ def test_tool_calls(spark):
     assert tool_calls.link_tool_calls(messages.limit(0), schemas).count() == 0
 
 
+def test_odd_arguments_stop_nothing_and_ids_serve_again(spark):
+    # Made-up chat turns, some deliberately broken.
+    odd = {"half": '{"q":"\\ud83d"}', "long": '{"n":' + "7" * 400 + "}", "deep": '{"q":' + "[" * 20000 + "]" * 20000 + "}", "text": "{"}
+    call = lambda turn, i, name, arguments: (1, turn, "assistant", json.dumps({"tool_calls": [{"id": i, "name": name, "arguments": arguments}]}))
+    result = lambda turn, i, text: (1, turn, "tool", json.dumps({"tool_call_id": i, "content": text}))
+    rows = [call(0, name, "f", text) for name, text in odd.items()] + [call(0, "s", "broken", "{}"), call(0, "m", "wrong", '{"n":1}')]
+    rows += [call(2, "call_0", "f", '{"q":1}'), result(3, "call_0", "one"), call(4, "call_0", "f", '{"q":{"$result":"call_0"}}'),
+             result(5, "call_0", "two"), call(6, "x", "f", '{"q":{"$result":"call_0"}}')]
+    schemas = [("f", '{"type":"object","properties":{"n":{"type":"integer"}}}'), ("broken", "{"), ("wrong", '{"properties":{"n":{"minimum":"a"}}}')]
+    out = tool_calls.link_tool_calls(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"),
+                                     spark.createDataFrame(schemas, "name string, schema string")).collect()
+    got = {(r["id"], r["call_turn"]): r for r in out}
+    assert {k[0]: r["status"] for k, r in got.items() if k[1] == 0} == {
+        "half": "no_result", "long": "no_result", "deep": "invalid_arguments: $: nested too deeply", "text": "invalid_arguments: $: not JSON",
+        "s": "invalid_schema", "m": "invalid_schema"}
+    assert json.loads(got["half", 0]["json"])["arguments"] == {"q": "\ud83d"}
+    assert [(got["call_0", t]["step"], json.loads(got["call_0", t]["json"])["result"], got["call_0", t]["status"]) for t in (2, 4)] == [
+        (0, "one", "ok"), (1, "two", "ok")]
+    assert got["x", 6]["step"] == 2 and len(out) == 9
+
+
 def test_toxicity_learns_words_and_stems(spark, empty):
     rows = [(i, sentence(i, 60) + (f" vile{i % 7}ness" if i % 3 == 0 else ""), "en") for i in range(1200)]
     docs = spark.createDataFrame([*rows, (5000, None, None), (5001, "", "en")], "doc_id long, text string, lang string")
@@ -311,6 +364,19 @@ def test_quality_measures(docs, empty):
     assert multiset(got) == multiset(want) and quality.features(empty, ["doc_id"]).count() == 0
 
 
+def test_hash_collisions_and_copies_change_no_quality_verdict(spark, monkeypatch):
+    # With one hash for all windows every neighbour collides.
+    words = spark.createDataFrame([([f"w{i}" for i in range(500)] + ["w1", "w2", "w3"],)], "w array<string>")
+    assert words.select(quality.repeated_window_words(F.col("w"), F.size("w"))).first()[0] == 6
+    with monkeypatch.context() as patched:
+        patched.setattr(quality.F, "xxhash64", lambda *parts: F.lit(5).cast("long"))
+        assert words.select(quality.repeated_window_words(F.slice("w", 1, 500), F.lit(500))).first()[0] == 0
+    rows = spark.createDataFrame([(i, sentence(i, 100), "en") for i in range(60)], "doc_id long, text string, _stratum string")
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    measured = quality.features(rows.crossJoin(spark.range(30)), ["doc_id", "_stratum"])
+    assert quality.risk_controlled_cutoffs(measured, labels).count() == 0
+
+
 def test_binomial_tail(spark):
     import math
     cases = [(0, 50), (3, 400), (10, 2000), (90, 10000)]
