@@ -33,19 +33,25 @@ def repeated_window_words(words: Column, n_words: Column) -> Column:
 
     Windows are hashed, and each hash is stored with the window's position in its low bits.
     One sort of these numbers puts equal windows side by side, so the cost stays near
-    linear in the text. At least 40 bits of the hash are kept up to 16 million words.
+    linear in the text. Neighbours whose hashes agree are compared word by word.
     """
     bits = F.ceil(F.log2(n_words + F.lit(1.0))).cast("int")
     packed = F.transform(F.sequence(F.lit(0), n_words - 3), lambda i: F.call_function(
         "shiftleft", F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), bits)
         .bitwiseOR(i.cast("long")))
 
+    def position(x: Column) -> Column:
+        return x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int")
+
     def same(x: Column, y: Column) -> Column:
-        return F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0
+        agree = F.call_function("shiftrightunsigned", x.bitwiseXOR(y), bits) == 0
+        for i in range(3):
+            agree = agree & (F.get(words, position(x) + i) == F.get(words, position(y) + i))
+        return agree
 
     def positions(ordered: Column) -> Column:
         repeated = F.filter(ordered, lambda x, i: same(x, F.get(ordered, i - 1)) | same(x, F.get(ordered, i + 1)))
-        return F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)))
+        return F.sort_array(F.transform(repeated, position))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - p, F.lit(3))))
@@ -112,14 +118,15 @@ def risk_controlled_cutoffs(measured: DataFrame, labels: DataFrame, risk: float
     ``risk`` / rules: an exact binomial bound with Bonferroni's correction. Then all rules
     together reject at most ``risk`` of a stratum's good documents, in all strata at once,
     with probability 1 - ``error``. A stratum with too few labels gets no cutoff and loses
-    nothing. Contradicting labels of one document count as bad and are left out.
+    nothing. Contradicting labels of one document count as bad and are left out. Rows with one
+    doc_id count once, by their worst values: copies are no further evidence.
     """
     good = (labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull())
             .groupBy("doc_id").agg(F.min("quality").alias("_good")).where("_good = 1"))
-    held = (measured.where("n_words > 0").join(good, "doc_id")
-            .select("_stratum", F.explode(F.array(*[
-                F.struct(F.lit(name).alias("_rule"), F.expr(share).alias("_value"))
-                for name, share in RULES.items()])).alias("_r")).select("_stratum", "_r.*"))
+    held = (measured.where("n_words > 0").join(good, "doc_id").groupBy("_stratum", "doc_id")
+            .agg(*[F.max(F.expr(share)).alias(f"_{name}") for name, share in RULES.items()])
+            .select("_stratum", F.inline(F.array(*[
+                F.struct(F.lit(name).alias("_rule"), F.col(f"_{name}").alias("_value")) for name in RULES]))))
     passed = F.lit(0)
     for cutoff in CUTOFFS:
         passed = passed + (F.col("_value") > cutoff).cast("int")
