@@ -36,9 +36,12 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)*={0,2}
 BASE64_LINE = re.compile(r"[A-Za-z0-9+/_-]+={0,2}")
 LINE_LENGTH = 16
 
-#: Largest text that one compressed or encoded run is inflated to. Longer ones are counted
-#: in ``n_oversize`` and not searched, so that a decompression bomb cannot end a task.
-LAYER_BYTES = 64 << 20
+#: A decoded run is searched in windows of this many bytes, so that one that inflates to many times
+#: its size cannot end a task. Windows overlap, and a secret across their border is found whole.
+WINDOW_BYTES, OVERLAP_BYTES = 32 << 20, 1 << 20
+#: Compressed bytes that are unpacked at a time.
+PIECE_BYTES = 512
+BROKEN = (zlib.error, OSError, lzma.LZMAError, EOFError)
 
 
 @dataclass(frozen=True)
@@ -118,21 +121,67 @@ def _escape(m: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """``data`` without its compression; itself if it has none, None if it grows too large."""
+def _tool(data: bytes):
+    """What unpacks ``data``, None if it is not compressed."""
     if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 1 and not (data[0] * 256 + data[1]) % 31):
-        tool = zlib.decompressobj(47)
-    elif data[:3] == b"BZh":
-        tool = bz2.BZ2Decompressor()
-    elif data[:6] == b"\xfd7zXZ\x00":
-        tool = lzma.LZMADecompressor()
+        return zlib.decompressobj(47)
+    if data[:3] == b"BZh":
+        return bz2.BZ2Decompressor()
+    return lzma.LZMADecompressor() if data[:6] == b"\xfd7zXZ\x00" else None
+
+
+def _members(head: bytes, pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """What the compressed files in ``head`` and ``pieces`` hold, one after the other.
+
+    A damaged file ends the search, but what came before the damage counts: the piece with
+    the damage is taken again byte by byte.
+    """
+    while tool := _tool(head):
+        piece: bytes | None = head
+        while piece is not None:
+            before = tool.copy() if hasattr(tool, "copy") else None
+            try:
+                yield tool.decompress(piece)
+            except BROKEN:
+                try:
+                    for i in range(len(piece) if before else 0):
+                        yield before.decompress(piece[i:i + 1])
+                except BROKEN:
+                    pass
+                return
+            if tool.eof:
+                break
+            piece = next(pieces, None)
+        head = tool.unused_data if tool.eof else b""
+        while len(head) < 6 and (piece := next(pieces, None)) is not None:
+            head += piece
+
+
+def _inflated(pieces: Iterator[bytes], seen: frozenset[bytes] = frozenset()) -> Iterator[bytes]:
+    """``pieces`` without their compression, however often it was applied. Data that unpacks to
+    its own beginning is left alone after one round."""
+    head = b""
+    while len(head) < PIECE_BYTES and (piece := next(pieces, None)) is not None:
+        head += piece
+    if _tool(head) and head not in seen:
+        yield from _inflated(_members(head, pieces), seen | {head})
     else:
-        return data
-    try:
-        out = tool.decompress(data, LAYER_BYTES + 1)
-    except (zlib.error, OSError, lzma.LZMAError, EOFError):
-        return data
-    return out if len(out) <= LAYER_BYTES else None
+        yield head
+        yield from pieces
+
+
+def _windows(data: bytes) -> Iterator[str]:
+    """The text in ``data``, unpacked, in overlapping windows. Bytes that are no UTF-8 are
+    replaced, so that they hide nothing around them."""
+    held, size = [], 0
+    for piece in _inflated(data[i:i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)):
+        held.append(piece)
+        size += len(piece)
+        if size >= WINDOW_BYTES:
+            window = b"".join(held)
+            yield window.decode(errors="replace")
+            held, size = [window[-OVERLAP_BYTES:]], OVERLAP_BYTES
+    yield b"".join(held).decode(errors="replace")
 
 
 def _runs(text: str) -> Iterator[tuple[int, int]]:
@@ -157,19 +206,15 @@ def _runs(text: str) -> Iterator[tuple[int, int]]:
         yield from sorted(spans)
 
 
-def _unpacked(run: str) -> tuple[str | None, bool]:
-    """The text that a base64 run holds, or None, and whether it was too large to unpack.
-
-    Bytes that are no UTF-8 are replaced, so that they hide nothing around them. Words of a
-    language are valid base64 too; what they decode to holds no secrets and nothing encoded.
-    """
+def _unpacked(run: str, whole: tuple[int, int]) -> Iterator[Layer]:
+    """The texts that a base64 run holds. Words of a language are valid base64 too; what they
+    decode to holds no secrets and nothing encoded."""
     body = "".join(run.split()).rstrip("=").replace("-", "+").replace("_", "/")
     if len(body) % 4 == 1:                  # the start of a group that was cut, or of another word
         body = body[:-1]
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    while (plain := _inflate(data)) is not None and plain is not data:
-        data = plain
-    return (None, True) if plain is None else (data.decode(errors="replace"), False)
+    for text in _windows(base64.b64decode(body + "=" * (-len(body) % 4))):
+        if text:
+            yield Layer(text, whole=whole)
 
 
 def _narrowest(found: dict[tuple[str, int, int], set[str]]) -> set[tuple[str, int, int]]:
@@ -191,8 +236,8 @@ def _narrowest(found: dict[tuple[str, int, int], set[str]]) -> set[tuple[str, in
     return {hit for hit, secrets in found.items() if not all(again(*hit, secret) for secret in secrets)}
 
 
-def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]], int]:
-    """Secrets of ``text`` itself, secrets of all layers, and the number of oversize runs.
+def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    """Secrets of ``text`` itself, and secrets of all layers.
 
     A worklist starts with the text. Each layer is searched, then unwrapped in every way
     that applies: percent signs, character escapes, base64 runs with or without compression
@@ -200,11 +245,15 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
     with the same text from the same place, is not taken up again, so cycles end. Spans of
     inner layers are those of the encoded characters in the document. Base64 over several
     lines is read as a whole and by lines; a secret found both ways has the narrower span.
+    The list holds layers still to be unpacked, so only one window of each depth is in memory.
     """
     base = list(matches(text))
-    found, encoded, seen, work, oversize = set(base), defaultdict(set), set(), [Layer(text)], 0
+    found, encoded, seen, work = set(base), defaultdict(set), set(), [iter([Layer(text)])]
     while work:
-        layer = work.pop()
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
         if layer.text is not text:
             mark = (hashlib.sha256(layer.text.encode("utf-8", "replace")).digest(), layer.whole)
             if mark in seen:
@@ -217,17 +266,13 @@ def scan(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, in
                 else:
                     found.add(hit)
         if "%" in layer.text and (inner := _replaced(layer, PERCENT, _percent)):
-            work.append(inner)
+            work.append(iter([inner]))
         if ("\\" in layer.text or "&#" in layer.text) and (inner := _replaced(layer, ESCAPE, _escape)):
-            work.append(inner)
-        for start, end in _runs(layer.text):
-            inner_text, large = _unpacked(layer.text[start:end])
-            oversize += large
-            if inner_text:
-                work.append(Layer(inner_text, whole=layer.span(start, end)))
+            work.append(iter([inner]))
+        work.extend(_unpacked(layer.text[start:end], layer.span(start, end)) for start, end in _runs(layer.text))
     found |= _narrowest(encoded)
     order = lambda hit: (hit[1], KINDS.index(hit[0]), hit[2])
-    return sorted(base, key=order), sorted(found, key=order), oversize
+    return sorted(base, key=order), sorted(found, key=order)
 
 
 def _joined(spans: list[tuple[str, int, int]]) -> str:
@@ -239,27 +284,27 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, the number of secrets of each kind in the text itself (n_assign,
     n_access, n_hex), base_sha256 over their spans, spans (all layers, as
-    ``kind:start:end`` in code points, the end exclusive), n_decoded (spans that only
-    decoding shows) and n_oversize (compressed runs too large to search).
+    ``kind:start:end`` in code points, the end exclusive) and n_decoded (spans that only
+    decoding shows).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch.column("text"):
-                base, every, oversize = scan(text.as_py() or "")
+                base, every = scan(text.as_py() or "")
                 kinds = [kind for kind, _, _ in base]
                 rows.append((*map(kinds.count, KINDS), hashlib.sha256(_joined(base).encode()).hexdigest(),
-                             _joined(every), len(every) - len(base), oversize))
-            columns = list(zip(*rows, strict=True)) if rows else [[]] * 7
-            types = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64()] * 2
+                             _joined(every), len(every) - len(base)))
+            columns = list(zip(*rows, strict=True)) if rows else [[]] * 6
+            types = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, t) for c, t in zip(columns, types, strict=True))],
-                names=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_decoded", "n_oversize"])
+                names=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_decoded"])
 
     ship_package(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_assign long, n_access long, n_hex long, "
-             "base_sha256 string, spans string, n_decoded long, n_oversize long")
+             "base_sha256 string, spans string, n_decoded long")
 
 
 def secrets_by_document(spark: SparkSession, folder: str) -> DataFrame:
