@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civicflow.llm.columns import stored
@@ -23,8 +24,10 @@ _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "null":
 
 
 def canonical(value) -> str:
-    """JSON with sorted keys and no spaces, so that equal values give equal text."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """JSON with sorted keys and no spaces, so that equal values give equal text. Halves of a
+    surrogate pair, which no text can hold, stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", lambda m: f"\\u{ord(m.group()):04x}", text)
 
 
 def violations(value, schema: dict, at: str = "$") -> Iterator[str]:
@@ -35,7 +38,7 @@ def violations(value, schema: dict, at: str = "$") -> Iterator[str]:
         return
     kind = schema.get("type")
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    fits = (kind is None or (kind == "number" and number) or (kind == "integer" and number and float(value).is_integer())
+    fits = (kind is None or (kind == "number" and number) or (kind == "integer" and number and (isinstance(value, int) or value.is_integer()))
             or (kind in _TYPES and isinstance(value, _TYPES[kind])))
     if not fits:
         yield f"{at}: not {kind}"
@@ -57,6 +60,49 @@ def violations(value, schema: dict, at: str = "$") -> Iterator[str]:
             yield from violations(item, schema["items"], f"{at}[{i}]")
 
 
+def _judged(arguments: str | None, schema: str) -> str | None:
+    """What is wrong with a call's arguments, None if nothing."""
+    try:
+        rules = json.loads(schema)
+        if not isinstance(rules, dict):
+            return "invalid_schema"
+    except (ValueError, RecursionError):
+        return "invalid_schema"
+    try:
+        broken = next(violations(json.loads(arguments or "{}"), rules), None)
+    except ValueError:
+        broken = "$: not JSON"
+    except RecursionError:
+        broken = "$: nested too deeply"
+    except (TypeError, AttributeError):        # a rule of the wrong type
+        return "invalid_schema"
+    return broken and f"invalid_arguments: {broken}".encode("utf-8", "backslashreplace").decode()
+
+
+def _record(row: dict) -> str:
+    """Canonical JSON of a call and its result; arguments that cannot be read stay text."""
+    record = {"id": row["said"], "name": row["name"], "arguments": None, "result": row["result"]}
+    if not row["n_calls"]:
+        return canonical(record)
+    try:
+        return canonical(record | {"arguments": json.loads(row["arguments"] or "{}")})
+    except (ValueError, RecursionError):
+        return canonical(record | {"arguments": row["arguments"]})
+
+
+def _uses(events: DataFrame) -> DataFrame:
+    """``events`` with id made unique per use: an id that later calls take again is followed by
+    ``#`` and the number of the use. ``said`` is the id as written.
+
+    Results and references belong to the latest call of that id up to their turn, or to the
+    first one if they come before it.
+    """
+    upto = Window.partitionBy("conv_id", "id").orderBy(F.col("turn").asc_nulls_first(), "kind", "place").rowsBetween(Window.unboundedPreceding, 0)
+    use = F.greatest(F.lit(1), F.count(F.when(F.col("kind") == 0, 1)).over(upto))
+    return (events.withColumn("_use", use).withColumn("said", F.col("id"))
+            .withColumn("id", F.when(F.col("_use") > 1, F.concat("id", F.lit("\u0001#"), "_use")).otherwise(F.col("id"))).drop("_use"))
+
+
 def _steps(calls: DataFrame, edges: DataFrame) -> DataFrame:
     """(conv_id, id, step) of the calls that wait for others: one more than the latest step
     they wait for. Calls in or behind a cycle get no row.
@@ -91,21 +137,32 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     arguments and result.
 
     Messages that are no such JSON, null texts included, carry no calls. A call without an
-    id gets its place as ``#turn.place``. If an id is used again in a conversation, the
-    first call and the first result count; n_calls and n_results tell.
+    id gets its place as ``#turn.place``. An id may be used again: each call keeps a row, with
+    the results that follow it before the next use; n_results counts them and the first counts.
+    Arguments or schemas that cannot be read give the call a status and stop nothing.
     """
     key = ["conv_id", "id"]
     call = (messages.where("role = 'assistant'").select("conv_id", "turn", F.from_json("text", CALL_MESSAGE).alias("_m"))
             .select("conv_id", "turn", F.posexplode("_m.tool_calls").alias("place", "_c")).where("_c is not null")
             .select("conv_id", F.coalesce("_c.id", F.concat(F.lit("#"), F.coalesce("turn", F.lit(-1)), F.lit("."), "place")).alias("id"),
-                    F.struct("turn", "place", "_c.name", "_c.arguments").alias("call")))
+                    "turn", F.lit(0).alias("kind"), "place", "_c.name", F.col("_c.arguments").alias("content"), F.lit(None).cast("string").alias("owner")))
+    call = stored(_uses(call), "tool-calls")
     result = (messages.where("role = 'tool'").select("conv_id", "turn", F.from_json("text", RESULT_MESSAGE).alias("_m"))
               .where("_m.tool_call_id is not null")
-              .select("conv_id", F.col("_m.tool_call_id").alias("id"), F.struct("turn", "_m.content").alias("result")))
-    calls = stored(call.groupBy(*key).agg(F.min("call").alias("call"), F.count(F.lit(1)).alias("n_calls")), "tool-calls")
-    results = (result.groupBy(*key).agg(F.min("result").alias("result"), F.count(F.lit(1)).alias("n_results"))
-               .select(F.col("conv_id").alias("_conv"), F.col("id").alias("_id"), "result", "n_results"))
-    wants = calls.select(*key, F.explode(F.array_distinct(F.regexp_extract_all("call.arguments", F.lit(REFERENCE), 1))).alias("needs"))
+              .select("conv_id", F.col("_m.tool_call_id").alias("id"), "turn", F.lit(2).alias("kind"), F.lit(0).alias("place"),
+                      F.lit(None).cast("string").alias("name"), F.col("_m.content").alias("content"), F.lit(None).cast("string").alias("owner")))
+    named = F.explode(F.array_distinct(F.regexp_extract_all("content", F.lit(REFERENCE), 1)))
+    reference = call.select("conv_id", "turn", "place", "said", F.col("id").alias("owner"), named.alias("id"))
+    # A call that names its own id means an earlier use of it, so such references come before the turn's calls.
+    reference = reference.select("conv_id", "id", "turn", F.when(F.col("id") == F.col("said"), -1).otherwise(1).alias("kind"), "place",
+                                 F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("content"), "owner")
+    again = call.select("conv_id", F.col("said").alias("id"), "turn", "kind", "place", "name", F.lit(None).cast("string").alias("content"), "owner")
+    events = stored(_uses(again.unionByName(result).unionByName(reference)), "tool-events")
+    calls = call.select(*key, "said", F.struct("turn", "place", "name", F.col("content").alias("arguments")).alias("call"), F.lit(1).cast("long").alias("n_calls"))
+    results = (events.where("kind = 2").groupBy(*key).agg(F.min(F.struct("turn", "content")).alias("result"), F.count(F.lit(1)).alias("n_results"),
+                                                         F.first("said").alias("_said"))
+               .select(F.col("conv_id").alias("_conv"), F.col("id").alias("_id"), "_said", "result", "n_results"))
+    wants = events.where("owner is not null").select("conv_id", F.col("owner").alias("id"), F.col("id").alias("needs"))
     known = calls.select(F.col("conv_id").alias("_conv"), F.col("id").alias("_id"))
     found = wants.join(known, wants["conv_id"].eqNullSafe(known["_conv"]) & (wants["needs"] == known["_id"]), "left")
     found = stored(found.select(*key, "needs", F.col("_id").isNotNull().alias("known")), "tool-references")
@@ -116,7 +173,7 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
     linked = (calls.join(state, F.col("conv_id").eqNullSafe(F.col("_c1")) & (F.col("id") == F.col("_i1")), "left")
               .join(steps, F.col("conv_id").eqNullSafe(F.col("_c2")) & (F.col("id") == F.col("_i2")), "left")
               .join(results, F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("id") == F.col("_id")), "full")
-              .select(F.coalesce("conv_id", "_conv").alias("conv_id"), F.coalesce("id", "_id").alias("id"),
+              .select(F.coalesce("conv_id", "_conv").alias("conv_id"), F.coalesce("said", "_said").alias("said"),
                       F.col("call.name").alias("name"), F.col("call.arguments").alias("arguments"),
                       F.when(F.col("call").isNotNull(), F.when(F.coalesce("_waits", F.lit(False)), F.col("step")).otherwise(F.lit(0))).alias("step"),
                       F.col("call.turn").cast("long").alias("call_turn"), F.col("result.turn").cast("long").alias("result_turn"),
@@ -129,10 +186,6 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         for batch in batches:
             status, text = [], []
             for row in batch.to_pylist():
-                try:
-                    arguments, broken = json.loads(row["arguments"] or "{}"), None
-                except ValueError:
-                    arguments, broken = row["arguments"], "$: not JSON"
                 if not row["n_calls"]:
                     said = "no_call"
                 elif row["step"] is None:
@@ -141,16 +194,13 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
                     said = "unknown_reference"
                 elif row["schema"] is None:
                     said = "unknown_tool"
-                elif broken := broken or next(violations(arguments, json.loads(row["schema"])), None):
-                    said = f"invalid_arguments: {broken}"
                 else:
-                    said = "ok" if row["n_results"] else "no_result"
+                    said = _judged(row["arguments"], row["schema"]) or ("ok" if row["n_results"] else "no_result")
                 status.append(said)
-                text.append(canonical({"id": row["id"], "name": row["name"], "arguments": arguments if row["n_calls"] else None,
-                                       "result": row["result"]}))
-            kept = batch.select(["conv_id", "id", "name", "step", "call_turn", "result_turn", "n_calls", "n_results"])
+                text.append(_record(row))
+            kept = batch.select(["conv_id", "said", "name", "step", "call_turn", "result_turn", "n_calls", "n_results"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(status, pa.string()), pa.array(text, pa.string())],
-                                             names=[*kept.schema.names, "status", "json"])
+                                             names=["conv_id", "id", *kept.schema.names[2:], "status", "json"])
 
     ship_package(messages.sparkSession)
     kind = messages.schema["conv_id"].dataType.simpleString()
