@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.columns import stored
 from civicflow.llm.decontamination import without_contaminated
-from civicflow.llm.mixing import mix, repeated
+from civicflow.llm.mixing import mix, repeated, word_count
 from civicflow.llm.near_duplicates import one_of_each
 from civicflow.llm.quality import good_documents
 from civicflow.llm.sharding import even_tree, shard_of
@@ -36,14 +36,23 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the target weights of their sources ask for."""
-    return repeated(mix(docs)).select(*[F.col(f"`{c}`") for c in docs.columns])
+    # Packed, so that no column of the documents is taken for one of the mix.
+    packed = docs.select("source", word_count(F.col("text")).alias("words"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return repeated(mix(packed, size=F.col("words"))).select("doc.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with the shard (0 to 39) that each belongs to."""
+    """Documents with the shard (0 to 39) that each belongs to, in a column ``shard`` that they
+    must not have yet."""
+    refuse_shard_column(docs)
     return docs.withColumn("shard", shard_of(F.col("doc_id"), even_tree(4, 2, 5)))
 
 
+def refuse_shard_column(docs: DataFrame) -> None:
+    if "shard" in map(str.lower, docs.columns):
+        raise ValueError("the documents have a column shard already; rename it first")
+
+
 STAGES = [
     ("quality rules", keep_good),
     ("near duplicates", drop_near_duplicates),
@@ -56,6 +65,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the table ``documents``."""
     docs = read_table(spark, folder, "documents")
+    refuse_shard_column(docs)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, folder), "corpus-pipeline")
     return docs
