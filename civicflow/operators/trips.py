@@ -188,7 +188,7 @@ PROFILE_COLUMNS = ["vendor_id", "pickup_time", "dropoff_time", "passenger_count"
                    "trip_distance", "fare_amount", "tip_amount", "tolls_amount",
                    "total_amount", "payment_type"]
 
-def _profile_source(name: str):
+def profile_source(name: str):
     """Raw-table expression of a profiled enriched column."""
     if name == "vendor_id":
         return F.col("vendorid")
@@ -209,7 +209,7 @@ def profile_stages(trips: DataFrame, stages: dict) -> DataFrame:
     aggs = []
     for s_idx, (stage, cond) in enumerate(stages.items()):
         for c_idx, name in enumerate(PROFILE_COLUMNS):
-            x = _profile_source(name).cast("double")
+            x = profile_source(name).cast("double")
             if cond is not None:
                 x = F.when(cond, x)
             tag = f"s{s_idx}_c{c_idx}"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.dates import month_start
+from civicflow.operators import fare_refit
 from civicflow.operators import fares as ops
 from civicflow.operators import trips as trip_ops
 from civicflow.session import run_folder
@@ -143,6 +144,13 @@ def fare_scoring_job(spark: SparkSession, folder: str) -> DataFrame:
     return score_later_months(read_yellow_trips(spark, folder), out["model"], mean, out_dir)
 
 
+def fare_refit_job(spark: SparkSession, folder: str, start="2021-01-01", end="2023-01-01") -> DataFrame:
+    """Error per month of a fare model refitted before it, of the first model and of the mean fare."""
+    month = month_start(F.col("tpep_pickup_datetime")).alias("month")
+    features = trip_ops.fare_features(read_yellow_trips(spark, folder), start, end, keep=[month])
+    return fare_refit.take_in(features, run_folder(spark, "fare_refit_job"))
+
+
 CATEGORY_INDEX_SQL = """
 WITH f AS (SELECT pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
                   dayname(tpep_pickup_datetime) AS day_of_week

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import regression, trips as ops
+from civicflow.operators import period_profile, regression, trips as ops
 from civicflow.session import run_folder
 from civicflow.sources.tables import read_table, read_yellow_trips
 
@@ -51,6 +51,19 @@ def trip_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ops.trip_profile(read_yellow_trips(spark, folder))
 
 
+def run_period_profile(spark: SparkSession, folder: str, out_dir: str, periods: DataFrame | None = None) -> DataFrame:
+    """Write one summary per pickup date and column, then answer ``periods`` from them alone."""
+    period_profile.daily_summaries(read_yellow_trips(spark, folder)).write.mode("overwrite").parquet(f"{out_dir}/daily_summaries")
+    summaries = spark.read.parquet(f"{out_dir}/daily_summaries")
+    calendar = period_profile.calendar_periods(summaries)
+    return period_profile.period_profile(summaries, calendar if periods is None else periods)
+
+
+def period_trip_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the trip columns in every calendar month and year."""
+    return run_period_profile(spark, folder, run_folder(spark, "period_profile"))
+
+
 def first_trips(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` trips in a total order led by pickup time."""
     return ops.first_trips(read_yellow_trips(spark, folder), n)
