@@ -15,6 +15,7 @@ from civicflow.sources.feeds import FeedSource, TopicSink, publish, read_feed
 from civicflow.sources.tables import read_table
 from civicflow.streaming.batches import stored_rows
 from civicflow.streaming.meter import MONTHLY_SCHEMA, MeterOutputs, run_meter_stream
+from civicflow.streaming.offset_runs import OffsetRuns, delivery_audit
 
 LEDGER_COLUMNS = ["kafka_partition", "kafka_offset", "household_id", "energy_type",
                   "usage_date", "amount", "emission"]
@@ -72,6 +73,12 @@ def meter_monthly_usage_stream(spark: SparkSession, folder: str) -> DataFrame:
         "total_emission")
 
 
+def meter_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of offsets that the meter stream took in, and how many are missing between them."""
+    outputs = run_stream(spark, folder, alerts=False, monthly=False)
+    return delivery_audit(OffsetRuns(outputs.offsets).current(spark))
+
+
 def meter_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows the ledger refuses, one reason each."""
     return ops.rejected_rows(read_feed(spark, meter_source(folder)))
@@ -227,6 +234,21 @@ SELECT kafka_partition, kafka_offset, reason, value FROM ({METER_VALIDATED_SQL})
 WHERE reason IS NOT NULL
 """
 
+METER_DELIVERY_AUDIT_SQL = f"""
+WITH o AS (SELECT kafka_partition, kafka_offset, count(*) AS n, min(kafka_ts) AS lo, max(kafka_ts) AS hi
+           FROM meter_feed GROUP BY 1, 2),
+r AS (SELECT o.*, x.reason, o.kafka_offset - row_number() OVER (PARTITION BY o.kafka_partition ORDER BY o.kafka_offset) AS run
+      FROM o JOIN ({METER_VALIDATED_SQL}) x ON x.kafka_partition = o.kafka_partition AND x.kafka_offset = o.kafka_offset),
+g AS (SELECT kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset,
+             count(*) - count(reason) AS accepted, count(reason) AS rejected, CAST(sum(n - 1) AS BIGINT) AS copies,
+             min(lo) AS first_ts, max(hi) AS last_ts
+      FROM r GROUP BY kafka_partition, run)
+SELECT kafka_partition, first_offset, last_offset,
+       first_offset - lag(last_offset) OVER (PARTITION BY kafka_partition ORDER BY first_offset) - 1 AS missing_before,
+       accepted, rejected, copies, first_ts, last_ts
+FROM g
+"""
+
 USAGE_ALERT_FLAGS_SQL = f"""
 SELECT kafka_partition, kafka_offset, household_id, usage_date, power, water, heating,
        heating >= 1200 OR power >= 500 AS energy_alert

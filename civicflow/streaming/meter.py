@@ -3,11 +3,12 @@
 One ``foreachBatch`` handler does, per micro-batch and in this order:
 
 1. validate the batch's messages and drop copies of the same feed key, both
-   inside the batch and against keys that earlier batches already stored;
+   inside the batch and against the offsets that earlier batches took in,
+   which are kept as a few unbroken runs;
 2. write rejected rows to the quarantine table and accepted readings'
    ledger rows to the ledger table (each batch in its own replaceable
    folder, so replaying a batch adds nothing);
-3. after the ledger commit, write the batch's alerts to the outbox and hand
+3. after the ledger commit, record the batch's offsets, write the batch's alerts to the outbox and hand
    new, undelivered alerts to the chat sender;
 4. keep the monthly carbon table current incrementally: the batch's
    per-month totals are stored as a replaceable delta, households new to a
@@ -32,8 +33,9 @@ from pyspark.storagelevel import StorageLevel
 from civicflow.operators import metering as ops
 from civicflow.sources.feeds import FeedSource, read_feed_stream
 from civicflow.sources.outbox import deliver
-from civicflow.streaming.batches import (log_attempt, new_rows, stored_rows, table_exists,
-                                        undelivered, write_batch)
+from civicflow.streaming.batches import (log_attempt, stored_rows, table_exists, undelivered,
+                                        write_batch)
+from civicflow.streaming.offset_runs import OffsetRuns
 
 MONTHLY_SCHEMA = ("energy_type string, ledger_rows bigint, households bigint, total_amount double, "
                   "total_emission double, usage_date date")
@@ -50,6 +52,10 @@ class MeterOutputs:
     monthly: str | None = None
     messages: str | None = None
 
+    @property
+    def offsets(self) -> str:
+        return f"{self.ledger}_offsets"
+
     @staticmethod
     def under(root: str, alerts: bool = True, monthly: bool = True) -> "MeterOutputs":
         return MeterOutputs(ledger=f"{root}/ledger", rejects=f"{root}/rejects",
@@ -72,23 +78,23 @@ class MeterBatchHandler:
     def __init__(self, outputs: MeterOutputs, sender: Callable | None = None):
         self.out = outputs
         self.sender = sender
+        self.offsets = OffsetRuns(outputs.offsets)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        feed = ops.dedup_feed(batch.select(*ops.KEY, "kafka_ts", "value"))
-        feed = new_rows(spark, self.out.ledger, batch_id, feed)
-        feed = new_rows(spark, self.out.rejects, batch_id, feed)
-        validated = ops.validate_readings(feed).persist(StorageLevel.MEMORY_AND_DISK)
+        every = ops.validate_readings(self.offsets.marked(batch, batch_id)).persist(StorageLevel.MEMORY_AND_DISK)
+        validated = every.where(~F.col("known"))
         try:
             write_batch(ops.rejects_from(validated), self.out.rejects, batch_id)
             readings = ops.readings_from(validated)
             write_batch(ops.carbon_ledger(readings), self.out.ledger, batch_id, ["usage_date"])
+            self.offsets.record(every, batch_id)
             if self.out.outbox:
                 self._alerts(spark, readings, batch_id)
             if self.out.monthly:
                 self._monthly(spark, readings, batch_id)
         finally:
-            validated.unpersist()
+            every.unpersist()
 
     def _alerts(self, spark: SparkSession, readings: DataFrame, batch_id: int) -> None:
         alerts = ops.usage_alerts(readings)
