@@ -14,6 +14,7 @@ from civicflow.operators import fares as ops
 from civicflow.operators import trips as trip_ops
 from civicflow.session import run_folder
 from civicflow.sources.tables import read_yellow_trips
+from civicflow.streaming.batches import make_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,23 +28,22 @@ def write_training_sets(features: DataFrame, out_dir: str, test: float = 0.2) ->
 
     Returns the paths and the row count of each split.
     """
-    split = ops.split_train_test(features, test)
-    paths = {}
-    for name in ("train", "test"):
-        path = f"{out_dir}/{name}"
-        split.where(F.col("split") == name).drop("split").write.mode("overwrite").parquet(path)
-        paths[name] = path
     spark = features.sparkSession
-    counts = {name: spark.read.parquet(p).count() for name, p in paths.items()}
+    ops.split_train_test(features, test).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(out_dir)
+    paths = {name: f"{out_dir}/split={name}" for name in ("train", "test")}
+    for path in paths.values():                     # a split may be empty
+        make_folder(spark, path)
+    counts = dict.fromkeys(paths, 0) | {r["split"]: r["count"] for r in
+                                        spark.read.schema("split string").parquet(out_dir).groupBy("split").count().collect()}
     log.info("fare training sets: %s", counts)
     return {"paths": paths, "counts": counts}
 
 
 def fare_training_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Fare features split 80/20 by a repeatable hash, written as two tables, with ``split``."""
-    out = write_training_sets(_features(spark, folder), run_folder(spark, "fare_training_sets"))
-    return (spark.read.parquet(out["paths"]["train"]).withColumn("split", F.lit("train"))
-            .unionByName(spark.read.parquet(out["paths"]["test"]).withColumn("split", F.lit("test"))))
+    features, out_dir = _features(spark, folder), run_folder(spark, "fare_training_sets")
+    write_training_sets(features, out_dir)
+    return spark.read.schema(features.withColumn("split", F.lit("")).schema).parquet(out_dir)
 
 
 def tuning_sample(spark: SparkSession, folder: str, fraction: float = 0.1) -> DataFrame:
@@ -90,9 +90,9 @@ def run_fare_job(spark: SparkSession, folder: str, out_dir: str, alphas=ops.DEFA
     sets, the tuning scores with the chosen pair, the scored trips, the
     train/test metrics, and the saved pipeline model (reloaded to score).
     """
-    sets = write_training_sets(_features(spark, folder), f"{out_dir}/sets")
-    train = spark.read.parquet(sets["paths"]["train"])
-    test = spark.read.parquet(sets["paths"]["test"])
+    features = _features(spark, folder)
+    sets = write_training_sets(features, f"{out_dir}/sets")
+    train, test = (spark.read.schema(features.schema).parquet(sets["paths"][name]) for name in ("train", "test"))
     scores = ops.tune(ops.sample_rows(train), alphas, reg_params, folds, tune_iter)
     scores.write.mode("overwrite").parquet(f"{out_dir}/tuning")
     (spark.read.parquet(f"{out_dir}/tuning").where("best").select("alpha", "reg_param").coalesce(1)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import period_profile, regression, trips as ops
+from civicflow.operators import period_profile, regression, trips as ops, zone_demand
 from civicflow.session import run_folder
 from civicflow.sources.tables import read_table, read_yellow_trips
 
@@ -64,6 +66,21 @@ def period_trip_profile(spark: SparkSession, folder: str) -> DataFrame:
     return run_period_profile(spark, folder, run_folder(spark, "period_profile"))
 
 
+def run_demand_forecast(spark: SparkSession, folder: str, out_dir: str, start: dt.datetime = dt.datetime(2022, 7, 25),
+                        period_start: dt.datetime = dt.datetime(2021, 1, 1), period_end: dt.datetime = dt.datetime(2022, 8, 1)) -> DataFrame:
+    """Count pickups per zone and hour, fit and save the demand model, and forecast the week from ``start``."""
+    trips = ops.clean_raw_trips(read_yellow_trips(spark, folder), period_start.date(), period_end.date())
+    zone_demand.hourly_pickups(trips, start).write.mode("overwrite").parquet(f"{out_dir}/pickups")
+    pickups = spark.read.parquet(f"{out_dir}/pickups")
+    zone_demand.fit_demand(pickups, period_start, start).write.mode("overwrite").parquet(f"{out_dir}/model")
+    return zone_demand.forecast_week(spark, f"{out_dir}/model", pickups, start)
+
+
+def zone_demand_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected pickups per zone and hour of the coming week, beside what came and the week before."""
+    return run_demand_forecast(spark, folder, run_folder(spark, "zone_demand"))
+
+
 def first_trips(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The first ``n`` trips in a total order led by pickup time."""
     return ops.first_trips(read_yellow_trips(spark, folder), n)
