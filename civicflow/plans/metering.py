@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.operators import metering as ops
+from civicflow.operators import missing_readings as missing
 from civicflow.operators import usage_forecast as usage
-from civicflow.session import run_folder
+from civicflow.session import checkpointed, run_folder
 from civicflow.sources.feeds import FeedSource, TopicSink, publish, read_feed
 from civicflow.sources.tables import read_table
 from civicflow.streaming.batches import stored_rows
@@ -84,6 +85,12 @@ def meter_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return ops.rejected_rows(read_feed(spark, meter_source(folder)))
 
 
+def missing_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Months for which a registered flat has no usable reading, to check its meter."""
+    messages = checkpointed(missing.reported_months(read_feed(spark, meter_source(folder))))
+    return missing.missing_months(messages, read_table(spark, folder, "households"), read_table(spark, folder, "buildings"))
+
+
 def usage_alert_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted reading with its alert flag."""
     return ops.usage_flags(readings(spark, folder))
@@ -249,6 +256,32 @@ SELECT kafka_partition, first_offset, last_offset,
 FROM g
 """
 
+MISSING_READINGS_SQL = f"""
+WITH flats AS (SELECT household_id, building_number, floor, unit FROM households LEFT JOIN buildings USING (building_id)),
+period AS (SELECT CAST(m AS DATE) AS m FROM range(DATE '2019-01-01', DATE '2024-01-01', INTERVAL 1 MONTH) t(m)),
+r AS ({METER_READINGS_SQL}),
+seen AS (SELECT f.household_id, r.usage_date AS m FROM r JOIN flats f ON f.household_id = r.household_id
+         UNION SELECT f.household_id, r.usage_date FROM r JOIN flats f
+           ON r.household_id IS NULL AND f.building_number = r.building_number AND f.floor = r.floor AND f.unit = r.unit),
+began AS (SELECT household_id, min(m) AS m FROM seen GROUP BY 1),
+gaps AS (SELECT f.household_id, p.m, date_diff('month', DATE '2019-01-01', p.m)
+                - row_number() OVER (PARTITION BY f.household_id ORDER BY p.m) AS run
+         FROM flats f CROSS JOIN period p LEFT JOIN began b ON b.household_id = f.household_id
+         WHERE (b.m IS NULL OR p.m >= b.m) AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.household_id = f.household_id AND s.m = p.m)),
+runs AS (SELECT household_id, min(m) AS first_month, max(m) AS last_month, CAST(count(*) AS INTEGER) AS missing_months
+         FROM gaps GROUP BY household_id, run),
+refused AS (SELECT CAST(j ->> '$.household_id' AS BIGINT) AS household_id,
+                   CAST(j ->> '$.year' AS BIGINT) * 12 + CAST(j ->> '$.month' AS BIGINT) AS number
+            FROM ({METER_VALIDATED_SQL}) x
+            WHERE reason IS NOT NULL AND thh IN ('BIGINT', 'UBIGINT') AND ty IN ('BIGINT', 'UBIGINT') AND tm IN ('BIGINT', 'UBIGINT')
+              AND CAST(j ->> '$.month' AS BIGINT) BETWEEN 1 AND 12)
+SELECT r.household_id, f.building_number, f.floor, f.unit, r.first_month, r.last_month, r.missing_months,
+       (SELECT count(*) FROM refused x WHERE x.household_id = r.household_id
+          AND x.number BETWEEN year(r.first_month) * 12 + month(r.first_month) AND year(r.last_month) * 12 + month(r.last_month))
+         AS rejected_readings
+FROM runs r JOIN flats f USING (household_id)
+"""
+
 USAGE_ALERT_FLAGS_SQL = f"""
 SELECT kafka_partition, kafka_offset, household_id, usage_date, power, water, heating,
        heating >= 1200 OR power >= 500 AS energy_alert
