@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -102,6 +103,19 @@ VERSIONED = [
     ("eclipse", "eclipse public licen[cs]e(?: epl)?", {"1": "epl-1.0", "2": "epl-2.0"}),
     ("artistic", "artistic licen[cs]e", {"1": "artistic-1.0", "2": "artistic-2.0"}),
 ]
+#: Creative Commons licenses by the words after "creative commons", with all their versions.
+COMMONS = {
+    "cc-by": "attribution",
+    "cc-by-sa": "attribution share ?alike",
+    "cc-by-nc": "attribution non ?commercial",
+    "cc-by-nd": "attribution no ?deriv(?:ative)?s?(?: works)?",
+    "cc-by-nc-sa": "attribution non ?commercial share ?alike",
+    "cc-by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s?(?: works)?",
+}
+COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+#: A tag that names licenses by SPDX identifiers, joined by "or", "and" and "with" an exception.
+EXPRESSION = re.compile(rb"spdx-license-identifier:[ \t]*(\(*[0-9a-z.+-]+\)*(?:[ \t]+(?:or|and|with)[ \t]+\(*[0-9a-z.+-]+\)*)*)")
+IDENTIFIER = re.compile(rb"(with[ \t]+)?\(*([0-9a-z.+-]+)")
 #: Short names that mean a license only in such company: label, keyword and pattern.
 SHORT = [
     ("gpl", "gpl", "gnu gpl"),
@@ -146,8 +160,9 @@ def _rule(label: str, keyword: str, body: bytes, priority: int, confidence: floa
 def build_rules() -> list[Rule]:
     """All rules in the order in which they apply, highest priority first.
 
-    Every license gets a rule for its SPDX tag, for its bare identifier before or after the
-    word license, for each written name, and for each name in a phrase that grants it.
+    Every license gets a rule for its bare identifier before or after the word license, for each
+    written name, and for each name in a phrase that grants it. An identifier with a version is
+    a rule by itself.
     Versions of a license have rules for the number after the name, before it, and in the
     notice of its publisher, "or later" included.
     """
@@ -156,7 +171,6 @@ def build_rules() -> list[Rule]:
     for spdx, names in LICENSES.items():
         tag = re.escape(spdx.encode())
         first = re.split(r"[-.]", spdx)[0]
-        rules.append(_rule(spdx, "spdx", rb"spdx-license-identifier:[ \t]*" + tag + rb"(?:-only|-or-later)?", 4, 1.0))
         rules.append(_rule(spdx, first, tag + GAP + rb"licen[cs]e|licen[cs]e:?[ \t]+" + tag, 2, 0.8))
         for name in names:
             keyword = max(name.split(), key=lambda w: (w not in ("license", "licence", "public", "software"), len(w)))
@@ -170,7 +184,15 @@ def build_rules() -> list[Rule]:
             for form in (f"{name} {version}{later}", f"{version}{later} of the {name}",
                          f"{name} as published by the free software foundation (?:either )?{version}(?: of the license)?{later}"):
                 rules.append(_rule(label, keyword, spoken(f"(?:<grant>)?{form}"), 3, 0.95))
+    for label, name in COMMONS.items():
+        for number in COMMONS_VERSIONS:
+            form = f"(?:<grant>)?creative commons {name}(?: licen[cs]e)? (?:version |ver |v ?)?{number.replace('.', ' ')}(?: (?:international|unported|generic))?"
+            rules.append(_rule(f"{label}-{number}", "commons", spoken(form.replace(" ?", "(?:<gap>)?")).replace(b"<gap>", GAP), 3, 0.95))
+    for label in sorted(KNOWN):
+        if re.search(r"-[0-9]+\.[0-9]", label):
+            rules.append(_rule(label, label.split("-")[0], re.escape(label.encode()) + rb"(?:-only|-or-later|\+)?", 3, 0.9))
     rules += [_rule(label, keyword, spoken(pattern), 1, 0.7) for label, keyword, pattern in SHORT]
+    rules.append(_rule("copyright", "copyright", rb"copyright[ \t]*(?:\xc2\xa9|\(c\))?[ \t]*[0-9]{4}", 2, 0.9))
     for label, sentences in NOTICES.items():
         for sentence in sentences:
             start = _spoken(sentence) + (rb"[0-9]{2}" if sentence[-1].isdigit() else b"")
@@ -178,6 +200,9 @@ def build_rules() -> list[Rule]:
     return sorted(rules, key=lambda r: -r.priority)
 
 
+#: Identifiers that a tag may name.
+KNOWN = {*LICENSES, *(label for _, _, versions in VERSIONED for label in versions.values()),
+         *(f"{label}-{number}" for label in COMMONS for number in COMMONS_VERSIONS)}
 BASE = [_rule(label, phrase.split()[0], _spoken(phrase), 0, 0.5) for phrase, label in PHRASES.items()]
 RULES = build_rules()
 
@@ -186,12 +211,28 @@ def surviving(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]
     """``found`` without matches that lie inside one of higher priority, or inside a longer
     one of the same priority."""
     kept: list[tuple[int, int, Rule]] = []
-    for start, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[0])):
-        if not any(s <= start and end <= e for s, e, _ in kept):
-            kept.append((start, end, rule))
+    for _, level in groupby(sorted(found, key=lambda f: (-f[2].priority, f[0], -f[1])), key=lambda f: f[2].priority):
+        # A match is inside another if one that starts no later ends no earlier.
+        higher = sorted((start, end) for start, end, _ in kept)
+        reach, furthest, at = -1, -1, 0
+        for start, end, rule in level:
+            while at < len(higher) and higher[at][0] <= start:
+                reach, at = max(reach, higher[at][1]), at + 1
+            if end > max(reach, furthest):
+                kept.append((start, end, rule))
+                furthest = end
     return kept
 
 
+def tagged(text: bytes) -> Iterator[tuple[int, int, Rule]]:
+    """The licenses that SPDX tags name, one match for each."""
+    for m in EXPRESSION.finditer(text) if b"spdx" in text else ():
+        for part in IDENTIFIER.finditer(text, *m.span(1)):
+            label = re.sub(r"(-only|-or-later|\+)$", "", part.group(2).decode())
+            if not part.group(1) and label in KNOWN:
+                yield *part.span(2), Rule(label, b"spdx", EXPRESSION, 4, 1.0)
+
+
 _IN_WORD = np.ones(256, dtype=bool)
 _IN_WORD[:128] = [chr(c).isdigit() or "a" <= chr(c) <= "z" for c in range(128)]
 
@@ -211,6 +252,7 @@ def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float
 
     base = [(m.start(), rule) for rule in BASE if gated(rule) for m in rule.pattern.finditer(text)]
     found = [(*m.span(), rule) for rule in RULES if gated(rule) for m in rule.pattern.finditer(text)]
+    found += tagged(text)
     kept = surviving(found)
     places = [at for at, _ in base]
     ends = [int(np.count_nonzero(starts[:at])) for at in (min(places), max(places))] if places else (None, None)

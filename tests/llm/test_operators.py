@@ -9,6 +9,7 @@ import gzip
 import hashlib
 import json
 import lzma
+import random
 import re
 import zlib
 
@@ -257,6 +258,30 @@ def test_license_phrases_and_suppression(docs, empty):
     assert licenses.scan_licenses(docs).count() == len(TEXTS) and licenses.scan_licenses(empty).count() == 0
 
 
+def test_license_tags_and_identifiers():
+    lines = {
+        "SPDX-License-Identifier: BSD-3-Clause OR MIT": "bsd-3-clause,mit", "SPDX-License-Identifier: MPL-1.1": "mpl-1.1",
+        "SPDX-License-Identifier: GPL-1.0-only": "gpl-1.0", "// SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) AND ISC": "gpl-2.0,isc",
+        "SPDX-License-Identifier: see below": "", "LGPL-3.0-or-later": "lgpl-3.0", "Copyright © 2020 Ann": "copyright",
+        "Creative Commons Attribution-ShareAlike 3.0": "cc-by-sa-3.0", "under Creative Commons Attribution 4.0 International": "cc-by-4.0",
+        "Licensed under the Creative Commons Attribution-NonCommercial-NoDerivatives License, version 2.5": "cc-by-nc-nd-2.5",
+    }
+    assert {line: licenses.scan(line.encode())[5] for line in lines} == lines
+
+
+def test_suppression_equals_comparing_all_pairs():
+    draw = random.Random(2)
+    rules = [licenses.Rule(str(n), b"", None, n % 4, 1.0) for n in range(12)]
+    for size in [0, 1, 5, 40] * 50:
+        found = [(a, a + draw.randrange(1, 9), draw.choice(rules)) for a in (draw.randrange(30) for _ in range(size))]
+        kept = []
+        for start, end, rule in sorted(found, key=lambda f: (-f[2].priority, f[0] - f[1], f[0])):
+            if not any(s <= start and end <= e for s, e, _ in kept):
+                kept.append((start, end, rule))
+        key = lambda f: (f[0], f[1], f[2].priority)
+        assert sorted(map(key, licenses.surviving(found))) == sorted(map(key, kept))
+
+
 def test_license_versions_and_short_names():
     lines = {
         "GNU General Public License, version 3": "gpl,gpl-3.0", "under version 2 of the GPL": "gpl-2.0", "GPL v1": "gpl-1.0",
