@@ -11,11 +11,9 @@ whole, regression included.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,32 +135,3 @@ def monthly_errors(scored: DataFrame, baseline: float | None, label: str = LABEL
         F.avg("prediction").alias("mean_prediction"),
         F.avg(F.abs(F.col(label) - F.col("prediction"))).alias("model_error"),
         F.avg(F.abs(F.col(label) - F.lit(baseline).cast("double"))).alias("baseline_error"))
-
-
-#: Grid searched by default: L1 shares and penalty strengths.
-DEFAULT_ALPHAS = [0.1, 0.2]
-DEFAULT_REG_PARAMS = [0.01, 0.02]
-
-
-def tune(sample: DataFrame, alphas=DEFAULT_ALPHAS, reg_params=DEFAULT_REG_PARAMS,
-         folds: int = 3, max_iter: int = 10, parallelism: int = 4) -> DataFrame:
-    """Cross-validated grid search over the whole pipeline, scored by RMSE.
-
-    Folds are assigned by hashing row content, so they do not depend on the
-    partitioning. The pipeline (indexers included) is refitted per fold.
-    Returns one row per grid point with its mean RMSE and ``best`` marking
-    the lowest.
-    """
-    lr = regression(max_iter=max_iter)
-    stages = feature_stages(deviations(sample)) + [lr]
-    grid = (ParamGridBuilder().addGrid(lr.elasticNetParam, list(alphas))
-            .addGrid(lr.regParam, list(reg_params)).build())
-    cv = CrossValidator(estimator=Pipeline(stages=stages), estimatorParamMaps=grid,
-                        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="rmse"),
-                        foldCol="fold", numFolds=folds, parallelism=parallelism)
-    fitted = cv.fit(add_folds(sample, folds))
-    rows = [(float(pm[lr.elasticNetParam]), float(pm[lr.regParam]), float(m))
-            for pm, m in zip(grid, fitted.avgMetrics)]
-    scores = sample.sparkSession.createDataFrame(rows, "alpha double, reg_param double, rmse double")
-    best = Window.orderBy("rmse", "alpha", "reg_param")
-    return scores.withColumn("best", F.row_number().over(best) == 1)

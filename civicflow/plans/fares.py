@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions.dates import month_start
-from civicflow.operators import fare_refit
+from civicflow.operators import fare_refit, fare_tuning as tuning
 from civicflow.operators import fares as ops
 from civicflow.operators import trips as trip_ops
 from civicflow.session import run_folder
@@ -78,12 +78,11 @@ def elastic_net_fares(spark: SparkSession, folder: str, alpha: float = 0.1,
 
 def fare_tuning(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated RMSE for each grid pair of L1 share and strength; ``best`` marks the winner."""
-    return ops.tune(tuning_sample(spark, folder))
+    return tuning.tune(tuning_sample(spark, folder))
 
 
-def run_fare_job(spark: SparkSession, folder: str, out_dir: str, alphas=ops.DEFAULT_ALPHAS,
-                 reg_params=ops.DEFAULT_REG_PARAMS, folds: int = 3, tune_iter: int = 10,
-                 train_iter: int = 50) -> dict:
+def run_fare_job(spark: SparkSession, folder: str, out_dir: str, alphas=tuning.DEFAULT_ALPHAS,
+                 reg_params=tuning.DEFAULT_REG_PARAMS, folds: int = 3, train_iter: int = 50) -> dict:
     """Preprocess, split, sample and tune, train, score and save the fare model.
 
     Stages hand over through Parquet tables below ``out_dir``: the training
@@ -93,7 +92,7 @@ def run_fare_job(spark: SparkSession, folder: str, out_dir: str, alphas=ops.DEFA
     features = _features(spark, folder)
     sets = write_training_sets(features, f"{out_dir}/sets")
     train, test = (spark.read.schema(features.schema).parquet(sets["paths"][name]) for name in ("train", "test"))
-    scores = ops.tune(ops.sample_rows(train), alphas, reg_params, folds, tune_iter)
+    scores = tuning.tune(ops.sample_rows(train), alphas, reg_params, folds)
     scores.write.mode("overwrite").parquet(f"{out_dir}/tuning")
     (spark.read.parquet(f"{out_dir}/tuning").where("best").select("alpha", "reg_param").coalesce(1)
      .write.mode("overwrite").option("header", True).csv(f"{out_dir}/best_params"))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from civicflow.operators import fares as ops
+from civicflow.operators.fare_tuning import tune
 from civicflow.plans import fares as plans
 from civicflow.plans import trips as trip_plans
 from tests.conftest import assert_same, sql_rows
@@ -94,8 +97,30 @@ def test_elastic_net_and_tuning_run(spark, sf_dir):
     assert best["rmse"] == min(r["rmse"] for r in scores)
 
 
+def test_tuning_agrees_with_models_fitted_on_the_trips(spark, sf_dir):
+    sample = trip_plans.fare_features(spark, sf_dir)
+    folded = ops.add_folds(sample, 2).cache()
+    pairs = {(0.1, 0.01): [], (0.5, 0.5): []}
+    for (alpha, reg_param), errors in pairs.items():
+        for fold in range(2):
+            model = ops.fit_fare_model(folded.where(F.col("fold") != fold), reg_param, alpha, max_iter=500)
+            errors.append(ops.metrics(ops.score(model, folded.where(F.col("fold") == fold))).first()["rmse"])
+    scores = {(r["alpha"], r["reg_param"]): r["rmse"] for r in tune(sample, [0.1, 0.5], [0.01, 0.5], folds=2).collect()}
+    for pair, errors in pairs.items():
+        assert scores[pair] == pytest.approx(np.mean(errors), rel=1e-3)
+
+
+def test_tuning_of_few_odd_trips(spark):
+    # made-up trips: an unknown zone, a missing number, and too few for every fold
+    trips = spark.createDataFrame(
+        [(1.0, 1, 2, 1.0, 5, "Monday", 10.0), (2.0, None, 3, 2.0, 6, "Tuesday", 12.0), (None, 4, 2, 3.0, 7, None, 15.0)],
+        "passenger_count double, pickup_location_id long, dropoff_location_id long, trip_distance double, pickup_time int, day_of_week string, total_amount double")
+    assert all(r["rmse"] >= 0 for r in tune(trips, folds=2).collect())
+    assert tune(trips.limit(0)).count() == 0
+
+
 def test_fare_job_saves_reloadable_model(spark, sf_dir, tmp_path):
-    out = plans.run_fare_job(spark, sf_dir, str(tmp_path / "job"), tune_iter=5, train_iter=20)
+    out = plans.run_fare_job(spark, sf_dir, str(tmp_path / "job"), train_iter=20)
     scored = spark.read.parquet(out["scored"])
     assert scored.count() == sum(out["counts"].values())
     metrics = {r["split"]: r for r in spark.read.parquet(out["metrics"]).collect()}
