License scan: choose rules by the words a text has

Symptom: licenses_by_document spent nearly all its CPU time in Python, also on texts without any license notice.
Evidence: every text was searched for 103 keywords, and inside longer words too, so "permit" or a lone "q" set off several slow patterns over the whole text; 303 of 315 CPU seconds per GB were Python's.
Fix: a text is split into words once, which also counts them; a rule runs only where all the whole words that it needs are there. Patterns, their order and the results are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1035 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 88 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8662 -> 470 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 194 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 221 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,12 @@ from civicflow.sources.tables import read_table
 
 #: What separates words: ASCII other than digits and (folded) letters.
 GAP = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
+#: All bytes, with those that separate words turned into spaces.
+SPACED = re.sub(GAP[:-1], b" ", bytes(range(256)))
+#: Texts are split into words in pieces of about this many bytes, which bounds a task's memory.
+PIECE_BYTES = 1 << 16
+#: What a rule may need besides whole words: the start of license, licence and licensed, and a word that a year may follow at once.
+PARTS = (b"licen", b"copyright")
 #: Phrases that always count, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -86,22 +92,22 @@ NOTICES = {
     "public-domain": ["released into the public domain", "dedicated to the public domain"],
     "copyright": ["copyright c", "copyright 19", "copyright 20"],
 }
-#: Licenses with several versions: a word that every way to write the name has, the name,
+#: Licenses with several versions: words that every way to write the name has, the name,
 #: and the label of each version. In these patterns a space stands for any gap between words.
 VERSIONED = [
-    ("general", "(?:gnu )?general public licen[cs]e(?: gpl)?", {"1": "gpl-1.0", "2": "gpl-2.0", "3": "gpl-3.0"}),
+    ("general public licen", "(?:gnu )?general public licen[cs]e(?: gpl)?", {"1": "gpl-1.0", "2": "gpl-2.0", "3": "gpl-3.0"}),
     ("gpl", "(?:gnu )?gpl", {"1": "gpl-1.0", "2": "gpl-2.0", "3": "gpl-3.0"}),
     ("lesser", "(?:gnu )?lesser (?:general public licen[cs]e|gpl)(?: lgpl)?", {"2 1": "lgpl-2.1", "3": "lgpl-3.0"}),
     ("library", "(?:gnu )?library (?:general public licen[cs]e|gpl)(?: lgpl)?", {"2": "lgpl-2.0", "2 1": "lgpl-2.1"}),
     ("lgpl", "(?:gnu )?lgpl", {"2": "lgpl-2.0", "2 1": "lgpl-2.1", "3": "lgpl-3.0"}),
     ("affero", "(?:gnu )?affero (?:general public licen[cs]e|gpl)(?: agpl)?", {"1": "agpl-1.0", "3": "agpl-3.0"}),
     ("agpl", "(?:gnu )?agpl", {"1": "agpl-1.0", "3": "agpl-3.0"}),
-    ("documentation", "(?:gnu )?free documentation licen[cs]e", {"1 1": "gfdl-1.1", "1 2": "gfdl-1.2", "1 3": "gfdl-1.3"}),
-    ("apache", "apache (?:software )?licen[cs]e", {"1": "apache-1.0", "1 1": "apache-1.1", "2": "apache-2.0"}),
-    ("mozilla", "mozilla public licen[cs]e(?: mpl)?", {"1": "mpl-1.0", "1 1": "mpl-1.1", "2": "mpl-2.0"}),
+    ("free documentation licen", "(?:gnu )?free documentation licen[cs]e", {"1 1": "gfdl-1.1", "1 2": "gfdl-1.2", "1 3": "gfdl-1.3"}),
+    ("apache licen", "apache (?:software )?licen[cs]e", {"1": "apache-1.0", "1 1": "apache-1.1", "2": "apache-2.0"}),
+    ("mozilla public licen", "mozilla public licen[cs]e(?: mpl)?", {"1": "mpl-1.0", "1 1": "mpl-1.1", "2": "mpl-2.0"}),
     ("mpl", "mpl", {"1": "mpl-1.0", "1 1": "mpl-1.1", "2": "mpl-2.0"}),
-    ("eclipse", "eclipse public licen[cs]e(?: epl)?", {"1": "epl-1.0", "2": "epl-2.0"}),
-    ("artistic", "artistic licen[cs]e", {"1": "artistic-1.0", "2": "artistic-2.0"}),
+    ("eclipse public licen", "eclipse public licen[cs]e(?: epl)?", {"1": "epl-1.0", "2": "epl-2.0"}),
+    ("artistic licen", "artistic licen[cs]e", {"1": "artistic-1.0", "2": "artistic-2.0"}),
 ]
 #: Creative Commons licenses by the words after "creative commons", with all their versions.
 COMMONS = {
@@ -116,32 +122,32 @@ COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 #: A tag that names licenses by SPDX identifiers, joined by "or", "and" and "with" an exception.
 EXPRESSION = re.compile(rb"spdx-license-identifier:[ \t]*(\(*[0-9a-z.+-]+\)*(?:[ \t]+(?:or|and|with)[ \t]+\(*[0-9a-z.+-]+\)*)*)")
 IDENTIFIER = re.compile(rb"(with[ \t]+)?\(*([0-9a-z.+-]+)")
-#: Short names that mean a license only in such company: label, keyword and pattern.
+#: Short names that mean a license only in such company: label, words that it needs and pattern.
 SHORT = [
-    ("gpl", "gpl", "gnu gpl"),
-    ("gpl", "gpl", "gpl licen[cs]ed?"),
-    ("gpl", "gpl", "<grant>gpl"),
-    ("lgpl", "lgpl", "<grant>(?:gnu )?lgpl"),
-    ("bsd", "bsd", "bsd(?: style)? licen[cs]ed?"),
-    ("bsd", "bsd", "<grant>(?:a )?bsd"),
-    ("bsd-2-clause", "bsd", "(?:2|two) clause bsd"),
-    ("bsd-3-clause", "bsd", "(?:3|three) clause bsd"),
-    ("bsd-4-clause", "bsd", "(?:4|four) clause bsd"),
-    ("mit", "mit", "mit licensed"),
-    ("mit", "mit", "<grant>(?:an )?mit"),
-    ("apache-2.0", "apache", "<grant>apache"),
-    ("isc", "isc", "<grant>isc"),
-    ("mpl-2.0", "mpl", "<grant>mpl"),
-    ("zlib", "zlib", "<grant>zlib"),
+    ("gpl", "gnu gpl", "gnu gpl"),
+    ("gpl", "gpl licen", "gpl licen[cs]ed?"),
+    ("gpl", "under gpl", "<grant>gpl"),
+    ("lgpl", "under lgpl", "<grant>(?:gnu )?lgpl"),
+    ("bsd", "bsd licen", "bsd(?: style)? licen[cs]ed?"),
+    ("bsd", "under bsd", "<grant>(?:a )?bsd"),
+    ("bsd-2-clause", "clause bsd", "(?:2|two) clause bsd"),
+    ("bsd-3-clause", "clause bsd", "(?:3|three) clause bsd"),
+    ("bsd-4-clause", "clause bsd", "(?:4|four) clause bsd"),
+    ("mit", "mit licensed", "mit licensed"),
+    ("mit", "under mit", "<grant>(?:an )?mit"),
+    ("apache-2.0", "under apache", "<grant>apache"),
+    ("isc", "under isc", "<grant>isc"),
+    ("mpl-2.0", "under mpl", "<grant>mpl"),
+    ("zlib", "under zlib", "<grant>zlib"),
 ]
 
 
 @dataclass(frozen=True)
 class Rule:
-    """One signature. It runs only on texts with its ``keyword``; of two rules, the one with
-    the higher ``priority`` wins where it contains the other's match."""
+    """One signature. It runs only on texts with all words (or PARTS) that it ``needs``; of two
+    rules, the one with the higher ``priority`` wins where it contains the other's match."""
     label: str
-    keyword: bytes
+    needs: frozenset[bytes]
     pattern: re.Pattern
     priority: int
     confidence: float
@@ -151,9 +157,9 @@ def _spoken(phrase: str) -> bytes:
     return GAP.join(re.escape(word.encode()) for word in phrase.split())
 
 
-def _rule(label: str, keyword: str, body: bytes, priority: int, confidence: float) -> Rule:
+def _rule(label: str, needs: str, body: bytes, priority: int, confidence: float) -> Rule:
     word = rb"[0-9a-z\x80-\xff]"
-    return Rule(label, keyword.encode(), re.compile(rb"(?<!" + word + rb")" + body + rb"(?!" + word + rb")"),
+    return Rule(label, frozenset(re.split(rb"[-. ]", needs.encode())), re.compile(rb"(?<!" + word + rb")" + body + rb"(?!" + word + rb")"),
                 priority, confidence)
 
 
@@ -170,41 +176,51 @@ def build_rules() -> list[Rule]:
     rules = []
     for spdx, names in LICENSES.items():
         tag = re.escape(spdx.encode())
-        first = re.split(r"[-.]", spdx)[0]
-        rules.append(_rule(spdx, first, tag + GAP + rb"licen[cs]e|licen[cs]e:?[ \t]+" + tag, 2, 0.8))
+        rules.append(_rule(spdx, f"{spdx} licen", tag + GAP + rb"licen[cs]e|licen[cs]e:?[ \t]+" + tag, 2, 0.8))
         for name in names:
-            keyword = max(name.split(), key=lambda w: (w not in ("license", "licence", "public", "software"), len(w)))
-            rules.append(_rule(spdx, keyword, grant + _spoken(name), 3, 0.95))
-            rules.append(_rule(spdx, keyword, _spoken(name), 1, 0.6))
+            rules.append(_rule(spdx, f"under {name}", grant + _spoken(name), 3, 0.95))
+            rules.append(_rule(spdx, name, _spoken(name), 1, 0.6))
     spoken = lambda pattern: pattern.encode().replace(b" ", rb"(?:" + GAP + rb")").replace(b"<grant>", grant)
-    for keyword, name, versions in VERSIONED:
+    for needs, name, versions in VERSIONED:
         for number, label in versions.items():
             version = f"(?:version |ver |v ?){number}" + ("" if " " in number else "(?: 0)?")
             later = "(?: or (?:at your option )?(?:any )?(?:later|newer)(?: versions?)?)?"
             for form in (f"{name} {version}{later}", f"{version}{later} of the {name}",
                          f"{name} as published by the free software foundation (?:either )?{version}(?: of the license)?{later}"):
-                rules.append(_rule(label, keyword, spoken(f"(?:<grant>)?{form}"), 3, 0.95))
+                rules.append(_rule(label, needs, spoken(f"(?:<grant>)?{form}"), 3, 0.95))
     for label, name in COMMONS.items():
         for number in COMMONS_VERSIONS:
             form = f"(?:<grant>)?creative commons {name}(?: licen[cs]e)? (?:version |ver |v ?)?{number.replace('.', ' ')}(?: (?:international|unported|generic))?"
-            rules.append(_rule(f"{label}-{number}", "commons", spoken(form.replace(" ?", "(?:<gap>)?")).replace(b"<gap>", GAP), 3, 0.95))
+            rules.append(_rule(f"{label}-{number}", "creative commons attribution", spoken(form.replace(" ?", "(?:<gap>)?")).replace(b"<gap>", GAP), 3, 0.95))
     for label in sorted(KNOWN):
         if re.search(r"-[0-9]+\.[0-9]", label):
-            rules.append(_rule(label, label.split("-")[0], re.escape(label.encode()) + rb"(?:-only|-or-later|\+)?", 3, 0.9))
-    rules += [_rule(label, keyword, spoken(pattern), 1, 0.7) for label, keyword, pattern in SHORT]
+            rules.append(_rule(label, label, re.escape(label.encode()) + rb"(?:-only|-or-later|\+)?", 3, 0.9))
+    rules += [_rule(label, needs, spoken(pattern), 1, 0.7) for label, needs, pattern in SHORT]
     rules.append(_rule("copyright", "copyright", rb"copyright[ \t]*(?:\xc2\xa9|\(c\))?[ \t]*[0-9]{4}", 2, 0.9))
     for label, sentences in NOTICES.items():
         for sentence in sentences:
             start = _spoken(sentence) + (rb"[0-9]{2}" if sentence[-1].isdigit() else b"")
-            rules.append(_rule(label, max(sentence.split(), key=len), start, 2, 0.9))
+            rules.append(_rule(label, sentence.rstrip(" 0123456789"), start, 2, 0.9))
     return sorted(rules, key=lambda r: -r.priority)
 
 
 #: Identifiers that a tag may name.
 KNOWN = {*LICENSES, *(label for _, _, versions in VERSIONED for label in versions.values()),
          *(f"{label}-{number}" for label in COMMONS for number in COMMONS_VERSIONS)}
-BASE = [_rule(label, phrase.split()[0], _spoken(phrase), 0, 0.5) for phrase, label in PHRASES.items()]
+BASE = [_rule(label, phrase, _spoken(phrase), 0, 0.5) for phrase, label in PHRASES.items()]
 RULES = build_rules()
+#: Every word that rules need, and how many do.
+USES = Counter(word for rule in BASE + RULES for word in rule.needs)
+NEEDED = frozenset(USES)
+#: Each rule's place in RULES, listed under the one of its words that the fewest rules need.
+BY_WORD: dict[bytes, list[int]] = {word: [] for word in NEEDED}
+for place, rule in enumerate(RULES):
+    BY_WORD[min(sorted(rule.needs), key=USES.__getitem__)].append(place)
+
+
+def rules_for(present: set[bytes]) -> list[Rule]:
+    """The rules whose needs are all ``present``, in the order in which they apply."""
+    return [RULES[at] for at in sorted(at for word in present for at in BY_WORD[word]) if RULES[at].needs <= present]
 
 
 def surviving(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
@@ -230,34 +246,40 @@ def tagged(text: bytes) -> Iterator[tuple[int, int, Rule]]:
         for part in IDENTIFIER.finditer(text, *m.span(1)):
             label = re.sub(r"(-only|-or-later|\+)$", "", part.group(2).decode())
             if not part.group(1) and label in KNOWN:
-                yield *part.span(2), Rule(label, b"spdx", EXPRESSION, 4, 1.0)
+                yield *part.span(2), Rule(label, frozenset(), EXPRESSION, 4, 1.0)
+
+
+def words_of(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text in lower case, some at a time."""
+    text, at = text.translate(SPACED), 0
+    while at < len(text):
+        end = text.find(b" ", at + PIECE_BYTES)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end
 
 
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[:128] = [chr(c).isdigit() or "a" <= chr(c) <= "z" for c in range(128)]
+def count_words(text: bytes) -> tuple[int, set[bytes]]:
+    """The number of words in a text in lower case, and those of them that rules need."""
+    n_words, present = 0, {part for part in PARTS if part in text}
+    for words in words_of(text):
+        n_words += len(words)
+        present.update(NEEDED.intersection(words))
+    return n_words, present
 
 
 def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float]:
     """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
     text = text.lower()                 # of bytes: A-Z alone
-    inside = _IN_WORD[np.frombuffer(text, dtype=np.uint8)]
-    starts = inside.copy()
-    starts[1:] &= ~inside[:-1]
-    present: dict[bytes, bool] = {}
-
-    def gated(rule: Rule) -> bool:
-        if rule.keyword not in present:
-            present[rule.keyword] = rule.keyword in text
-        return present[rule.keyword]
-
-    base = [(m.start(), rule) for rule in BASE if gated(rule) for m in rule.pattern.finditer(text)]
-    found = [(*m.span(), rule) for rule in RULES if gated(rule) for m in rule.pattern.finditer(text)]
+    n_words, present = count_words(text)
+    base = [(m.start(), rule) for rule in BASE if rule.needs <= present for m in rule.pattern.finditer(text)]
+    found = [(*m.span(), rule) for rule in rules_for(present) for m in rule.pattern.finditer(text)]
     found += tagged(text)
     kept = surviving(found)
     places = [at for at, _ in base]
-    ends = [int(np.count_nonzero(starts[:at])) for at in (min(places), max(places))] if places else (None, None)
+    ends = [count_words(text[:at])[0] for at in (min(places), max(places))] if places else (None, None)
     labels = {rule.label for _, rule in base}
-    return (int(np.count_nonzero(starts)), len(base), *ends, ",".join(sorted(labels)),
+    return (n_words, len(base), *ends, ",".join(sorted(labels)),
             ",".join(sorted(labels | {rule.label for _, _, rule in kept})),
             max([r.confidence for _, r in base] + [r.confidence for _, _, r in kept], default=0.0))
 

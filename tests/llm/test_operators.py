@@ -269,6 +269,24 @@ def test_license_tags_and_identifiers():
     assert {line: licenses.scan(line.encode())[5] for line in lines} == lines
 
 
+def test_license_rules_are_chosen_by_whole_words(monkeypatch):
+    chosen = lambda text: {rule.label for rule in licenses.rules_for(licenses.count_words(text)[1])}
+    assert not chosen(b"permit the vim of mitten, what quality: er geht mit licht, general apache rule")
+    assert chosen(b"mit-licensed") == {"mit"}
+    # Made-up notices: what the choice leaves out must never match.
+    draw = random.Random(8)
+    parts = ["mit", "licensed under the", "released under", "license", "licence: ", "Licensee", "gnu", "GPL", "gplv3", "version", "v2", "2.0", "cc-by-sa-4.0", "copyright",
+             "copyright2020", "copyright\u00a9 1999", "(c)", "x", "apache", "bsd", "two clause", "0bsd", "spdx-license-identifier:", "\u00e9", "all rights reserved", "cc by",
+             "general public", "creative commons attribution", "share alike", "or later", "of the", "mpl-1.1+", "affero", *(n for names in licenses.LICENSES.values() for n in names)]
+    texts = ["".join(draw.choice(parts) + draw.choice([" ", " ", "\n", "-", "", ", ", "\t"]) for _ in range(12)).encode() for _ in range(1500)]
+    texts += [b"", b" ", b"\x00", b"mit " * 40000 + b"license all rights reserved", b"m" * 70000 + b" cc by"]
+    found = [licenses.scan(text) for text in texts]
+    words = [len(WORD.findall(text.decode().lower())) for text in texts]
+    assert [row[0] for row in found] == words and sum(row[5] != "" for row in found) > 1000
+    monkeypatch.setattr(licenses, "rules_for", lambda present: licenses.RULES)
+    assert [licenses.scan(text) for text in texts] == found
+
+
 def test_suppression_equals_comparing_all_pairs():
     draw = random.Random(2)
     rules = [licenses.Rule(str(n), b"", None, n % 4, 1.0) for n in range(12)]
