Toxicity: weigh each text once, join labels to the result

Symptom: in toxicity_by_document shuffled data grew 17 times when the input grew 5 times, and calibration weighed texts that scoring weighed again.
Evidence: 7 MB were shuffled over 0.10 GB but 122 MB over 0.51 GB. Once the labels were too large to broadcast, a fifth of all texts was shuffled to join them; that join and the scoring after it took 13 of the 91 task seconds of the main stages.
Fix: the trained model weighs all documents in one pass, which writes an id, a language and one number for each. Calibration joins the labels to that table, and the scores are made from it. Scores and thresholds are as before.
Effect: at 0.6 GB of input CPU 355 -> 312 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.22 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1778 -> 1444 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 18.17 -> 12.18 GB, longest task 37 -> 33 s, peak JVM execution memory of a task 60 -> 60 MB; with hot keys, at 0.6 GB of input CPU 244 -> 239 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.tokens import _FACTOR, mixed, slices, text_bytes, word_hashes, words
-from civicflow.session import ship_package
+from civicflow.session import run_folder, ship_package
 from civicflow.sources.tables import read_table
 
 #: Rows of each class that training reads at most, chosen by a hash of their ids.
@@ -60,11 +60,12 @@ class ToxicityModel:
         y = np.concatenate([sum(x[i:i + n] @ w[i] for i in range(len(w))) for w in self.filters], axis=1)
         return x, y, begin, begin + counts + 1
 
-    def scores(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    def evidence(self, ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Log odds that each text is toxic, without the bias."""
         _, y, begin, end = self.responses(ids, first)
         y = np.concatenate((y, y[:1]))          # so that the last end is a valid index
         pooled = np.maximum.reduceat(y, np.stack((begin, end), axis=1).ravel(), axis=0)[::2]
-        return _logistic(np.tanh(pooled) @ self.weights + self.bias)
+        return np.tanh(pooled) @ self.weights
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -153,13 +154,16 @@ def calibrate(model: ToxicityModel, languages: np.ndarray, labels: np.ndarray, b
                                     for name in sorted(set(languages)) if counts[languages == name].sum() >= 50}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS, weighed: str | None = None) -> ToxicityModel:
     """Train on a sample of at most ``most_rows`` labelled documents of each class, and
     choose the thresholds by all labelled documents kept for it.
 
     Rows whose crc32(doc_id) mod 5 is 0 are never read. Of the others, those with
     remainder 1 calibrate and the sample of the rest trains. Ids with contradicting labels, null ids and
     null labels are left out. Without labels of both classes every score is 0.5.
+
+    With ``weighed``, a new folder, the evidence in all documents is written there, so that
+    ``score_toxicity`` need not read their texts again.
     """
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
     marked = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id")
@@ -172,19 +176,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_R
     table = (docs.select("doc_id", "text").join(F.broadcast(chosen.where(part != 1)), "doc_id")
              .select("doc_id", "text", "toxic")
              .dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id"))
-    if not table.num_rows or len(set(table["toxic"].to_pylist())) < 2:
-        return ToxicityModel(np.zeros((BUCKETS, DIMENSIONS), np.float32),
-                             [np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS],
-                             np.zeros(FILTERS * len(WIDTHS), np.float32))
 
     def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         text = rows["text"].combine_chunks()
         text = text.combine_chunks() if isinstance(text, pa.ChunkedArray) else text
         return *token_ids(*text_bytes(text)), rows["toxic"].to_numpy().astype(int)
 
-    model = train(*read(table))
-    held = (docs.where(part == 1).select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
-            .join(marked.where(part == 1), "doc_id").select("text", "lang", "toxic"))
+    if both := len(set(table["toxic"].to_pylist())) == 2:
+        model = train(*read(table))
+    else:
+        model = ToxicityModel(np.zeros((BUCKETS, DIMENSIONS), np.float32),
+                              [np.zeros((w, DIMENSIONS, FILTERS), np.float32) for w in WIDTHS],
+                              np.zeros(FILTERS * len(WIDTHS), np.float32))
+    # Labels join the evidence, not the texts, which would all be shuffled.
+    evidence = _weighed(docs if weighed else docs.where(part == 1), model)
+    if weighed:
+        evidence.write.parquet(weighed)
+        evidence = docs.sparkSession.read.schema(evidence.schema).parquet(weighed)
+    if not both:
+        return model
+    held = (evidence.where(part == 1).withColumn("lang", F.coalesce("lang", F.lit("")))
+            .join(marked.where(part == 1), "doc_id").select("lang", "toxic", "evidence"))
     odds = F.log(F.col("score") / (1 - F.col("score")))
     counted = (_scored(held, model, ["lang", "toxic"]).groupBy("lang", "toxic", F.floor(odds * BINS).alias("bin"))
                .count().toArrow())
@@ -194,35 +206,54 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_R
     return model
 
 
-def _scored(docs: DataFrame, model: ToxicityModel, kept: list[str]) -> DataFrame:
-    """The columns ``kept`` of ``docs``, with score and flagged."""
+def _weighed(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id, lang and the model's evidence in each document's whole text."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            parts = [model.scores(*token_ids(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
+            parts = [model.evidence(*token_ids(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]))
                      for a, b in slices(offsets)]
-            score = np.concatenate(parts).astype(float) if parts else np.zeros(0)
-            limit = np.array([model.thresholds.get(x or "", 0.5) for x in batch.column("lang").to_pylist()])
+            evidence = np.concatenate(parts) if parts else np.zeros(0, np.float32)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("lang"), pa.array(evidence, pa.float32())],
+                                             names=["doc_id", "lang", "evidence"])
+
+    ship_package(docs.sparkSession)
+    return docs.select("doc_id", "lang", "text").mapInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang {docs.schema['lang'].dataType.simpleString()}, evidence float")
+
+
+def _scored(weighed: DataFrame, model: ToxicityModel, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of ``weighed``, with score and flagged."""
+    bias, thresholds = model.bias, model.thresholds
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            score = _logistic(batch.column("evidence").to_numpy() + bias).astype(float)
+            limit = np.array([thresholds.get(x or "", 0.5) for x in batch.column("lang").to_pylist()])
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), pa.array(score), pa.array(score >= limit, pa.bool_())],
                                              names=[*kept, "score", "flagged"])
 
-    ship_package(docs.sparkSession)
-    types = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in kept)
-    return docs.select(*dict.fromkeys([*kept, "text", "lang"])).mapInArrow(run, f"{types}, score double, flagged boolean")
+    ship_package(weighed.sparkSession)
+    types = ", ".join(f"{name} {weighed.schema[name].dataType.simpleString()}" for name in kept)
+    return weighed.select(*dict.fromkeys([*kept, "lang", "evidence"])).mapInArrow(run, f"{types}, score double, flagged boolean")
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, weighed: str | None = None) -> DataFrame:
     """Score each document's whole text: doc_id, held_out, score, predicted (score >= 0.5),
-    and flagged (score beyond the threshold of its language). Null counts as empty text."""
+    and flagged (score beyond the threshold of its language). Null counts as empty text.
+
+    ``weighed`` is the folder where ``fit_toxicity`` left the evidence in the same documents."""
+    evidence = docs.sparkSession.read.parquet(weighed) if weighed else _weighed(docs, model)
     held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
-    return (_scored(docs, model, ["doc_id"])
+    return (_scored(evidence, model, ["doc_id"])
             .select("doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "flagged"))
 
 
 def toxicity_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents by a classifier trained on the labelled ones."""
     docs = read_table(spark, folder, "documents")
-    return score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels")))
+    weighed = f"{run_folder(spark, 'toxicity')}/weighed"
+    return score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels"), weighed=weighed), weighed)

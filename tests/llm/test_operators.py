@@ -221,6 +221,25 @@ def test_toxicity_learns_words_and_stems(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty, labels)).count() == 0
 
 
+def test_toxicity_weighs_each_document_once(spark, tmp_path):
+    rows = [(i, sentence(i, 40) + (" vile" if i % 3 == 0 else ""), ["en", "sv", None][i % 2]) for i in range(900)]
+    rows += [(None, "vile", "en"), (6, "another w1", "sv"), (6, None, None), (2000, "", "en"), (2001, "vile", None), (2001, "vile", None)]
+    labels = [(i, int(i % 3 == 0)) for i in range(900)] + [(3, 1), (4, 1), (None, 1), (7, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    for most in (len(labels), 0):
+        folder = f"{tmp_path}/{most}"
+        docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+        marked = spark.createDataFrame(labels[:most], "doc_id long, toxic int")
+        docs.write.parquet(f"{folder}/documents.parquet")
+        marked.write.parquet(f"{folder}/labels.parquet")
+        scored = toxicity.toxicity_by_document(spark, folder)
+        assert "text#" not in scored._jdf.queryExecution().executedPlan().toString()
+        apart = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, marked))
+        assert scored.schema == apart.schema and scored.count() == len(rows)
+        plain = lambda df: multiset((r["doc_id"], r["held_out"], round(r["score"], 5), r["predicted"], r["flagged"]) for r in df.collect())
+        assert plain(scored) == plain(apart)
+
+
 def test_rare_languages_get_thresholds_from_all_labels(spark):
     rows = [(i, sentence(i, 20) + (" vileness" if i % 3 == 0 else ""), "sv" if i % 8 == 0 else "en") for i in range(3200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
