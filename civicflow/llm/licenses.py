License scan: search rules only near the words they need

Symptom: in licenses_by_document a text with one license notice cost several times as much as a text without.
Evidence: 3 of 100 texts in a sample had notices, yet patterns searching the whole of those texts took 1.4 of 4.0 CPU seconds.
Fix: a match has at most 40 words, so a rule searches from 40 words before the first place of its rarest word to 40 words after the last. All matches lie there, so results are as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1035 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 88 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8662 -> 470 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 194 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 221 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -20,6 +20,8 @@ GAP = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
 SPACED = re.sub(GAP[:-1], b" ", bytes(range(256)))
 #: Texts are split into words in pieces of about this many bytes, which bounds a task's memory.
 PIECE_BYTES = 1 << 16
+#: No rule's match has more words than this.
+MOST_WORDS = 40
 #: What a rule may need besides whole words: the start of license, licence and licensed, and a word that a year may follow at once.
 PARTS = (b"licen", b"copyright")
 #: Phrases that always count, and their labels.
@@ -218,9 +220,23 @@ for place, rule in enumerate(RULES):
     BY_WORD[min(sorted(rule.needs), key=USES.__getitem__)].append(place)
 
 
-def rules_for(present: set[bytes]) -> list[Rule]:
-    """The rules whose needs are all ``present``, in the order in which they apply."""
-    return [RULES[at] for at in sorted(at for word in present for at in BY_WORD[word]) if RULES[at].needs <= present]
+def stretch(text: bytes, word: bytes) -> tuple[int, int]:
+    """The part of a text in lower case in which every match with ``word`` lies."""
+    text = text.translate(SPACED)
+    first, last = text.find(word), text.rfind(word)
+    before, after = text[:first].rsplit(None, MOST_WORDS), text[last:].split(None, MOST_WORDS)
+    return len(before[0]) if len(before) > MOST_WORDS else 0, len(text) - (len(after[-1]) if len(after) > MOST_WORDS else 0)
+
+
+def rules_for(text: bytes, present: set[bytes]) -> list[tuple[Rule, int, int]]:
+    """The rules whose needs are all ``present``, in the order in which they apply, and the
+    part of the text that each has to search."""
+    chosen = []
+    for word in present:
+        if places := [at for at in BY_WORD[word] if RULES[at].needs <= present]:
+            part = stretch(text, word)
+            chosen += [(at, *part) for at in places]
+    return [(RULES[at], start, end) for at, start, end in sorted(chosen)]
 
 
 def surviving(found: list[tuple[int, int, Rule]]) -> list[tuple[int, int, Rule]]:
@@ -273,7 +289,7 @@ def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float
     text = text.lower()                 # of bytes: A-Z alone
     n_words, present = count_words(text)
     base = [(m.start(), rule) for rule in BASE if rule.needs <= present for m in rule.pattern.finditer(text)]
-    found = [(*m.span(), rule) for rule in rules_for(present) for m in rule.pattern.finditer(text)]
+    found = [(*m.span(), rule) for rule, start, end in rules_for(text, present) for m in rule.pattern.finditer(text, start, end)]
     found += tagged(text)
     kept = surviving(found)
     places = [at for at, _ in base]

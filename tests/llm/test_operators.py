@@ -289,7 +289,7 @@ def test_license_tags_and_identifiers():
 
 
 def test_license_rules_are_chosen_by_whole_words(monkeypatch):
-    chosen = lambda text: {rule.label for rule in licenses.rules_for(licenses.count_words(text)[1])}
+    chosen = lambda text: {rule.label for rule, _, _ in licenses.rules_for(text, licenses.count_words(text)[1])}
     assert not chosen(b"permit the vim of mitten, what quality: er geht mit licht, general apache rule")
     assert chosen(b"mit-licensed") == {"mit"}
     # Made-up notices: what the choice leaves out must never match.
@@ -298,14 +298,26 @@ def test_license_rules_are_chosen_by_whole_words(monkeypatch):
              "copyright2020", "copyright\u00a9 1999", "(c)", "x", "apache", "bsd", "two clause", "0bsd", "spdx-license-identifier:", "\u00e9", "all rights reserved", "cc by",
              "general public", "creative commons attribution", "share alike", "or later", "of the", "mpl-1.1+", "affero", *(n for names in licenses.LICENSES.values() for n in names)]
     texts = ["".join(draw.choice(parts) + draw.choice([" ", " ", "\n", "-", "", ", ", "\t"]) for _ in range(12)).encode() for _ in range(1500)]
+    texts += [(b"far, away \n" * draw.randrange(60)).join(draw.sample(texts[:1500], 3)) for _ in range(300)]
     texts += [b"", b" ", b"\x00", b"mit " * 40000 + b"license all rights reserved", b"m" * 70000 + b" cc by"]
     found = [licenses.scan(text) for text in texts]
     words = [len(WORD.findall(text.decode().lower())) for text in texts]
     assert [row[0] for row in found] == words and sum(row[5] != "" for row in found) > 1000
-    monkeypatch.setattr(licenses, "rules_for", lambda present: licenses.RULES)
+    monkeypatch.setattr(licenses, "rules_for", lambda text, present: [(rule, 0, len(text)) for rule in licenses.RULES])
     assert [licenses.scan(text) for text in texts] == found
 
 
+def test_license_rules_search_only_near_their_words():
+    longest = (b"released under the terms of the GNU Library General Public License (LGPL) as published by the Free Software Foundation; "
+               b"either version 2.1 of the License, or (at your option) any later versions")
+    text = b"one two " * 5000 + longest + b" three four" * 5000
+    lower = text.lower()
+    chosen = licenses.rules_for(lower, licenses.count_words(lower)[1])
+    assert chosen and all(end - start < 1000 for _, start, end in chosen)
+    assert licenses.scan(text)[5:] == licenses.scan(longest)[5:] == ("gpl,lgpl-2.1", 0.95)
+    assert max(rule.pattern.pattern.count(licenses.GAP) for rule in licenses.RULES) < licenses.MOST_WORDS
+
+
 def test_suppression_equals_comparing_all_pairs():
     draw = random.Random(2)
     rules = [licenses.Rule(str(n), b"", None, n % 4, 1.0) for n in range(12)]
