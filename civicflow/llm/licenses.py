License scan: only count the words of texts without a hint of a notice

Symptom: licenses_by_document split every text into words to choose its rules, though most texts have no license notice.
Evidence: in a sample of 20,000 texts this took 2.1 of 2.5 CPU seconds, and 635 of them had any rule to search for.
Fix: one Arrow pattern over the whole text column looks for a telling word of each rule; the other texts only have their words counted, without splitting them. Every text that a rule can match still gets all its rules.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1035 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 88 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8662 -> 470 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 194 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 221 -> 121 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from itertools import groupby
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.session import ship_package
@@ -18,6 +19,8 @@ from civicflow.sources.tables import read_table
 GAP = rb"[\x00-\x2f\x3a-\x60\x7b-\x7f]+"
 #: All bytes, with those that separate words turned into spaces.
 SPACED = re.sub(GAP[:-1], b" ", bytes(range(256)))
+#: All bytes, with those of words turned into "a" and the others into spaces.
+MARKS = re.sub(rb"[^ ]", b"a", SPACED)
 #: Texts are split into words in pieces of about this many bytes, which bounds a task's memory.
 PIECE_BYTES = 1 << 16
 #: No rule's match has more words than this.
@@ -220,6 +223,17 @@ for place, rule in enumerate(RULES):
     BY_WORD[min(sorted(rule.needs), key=USES.__getitem__)].append(place)
 
 
+def _hint() -> str:
+    """A pattern for one word of every rule, the longest that it needs but for common ones."""
+    words = {max(sorted(rule.needs), key=lambda word: (word not in (b"by", b"under"), len(word))) for rule in BASE + RULES}
+    whole = b"|".join(sorted(words.difference(PARTS)))
+    return (rb"(?:^|[^0-9a-z])(?:" + whole + rb")(?:[^0-9a-z]|$)|spdx|" + b"|".join(PARTS)).decode()
+
+
+#: Matches every text that has a notice, and a few others. Arrow searches a whole column for it.
+HINT = _hint()
+
+
 def stretch(text: bytes, word: bytes) -> tuple[int, int]:
     """The part of a text in lower case in which every match with ``word`` lies."""
     text = text.translate(SPACED)
@@ -265,37 +279,39 @@ def tagged(text: bytes) -> Iterator[tuple[int, int, Rule]]:
                 yield *part.span(2), Rule(label, frozenset(), EXPRESSION, 4, 1.0)
 
 
-def words_of(text: bytes) -> Iterator[list[bytes]]:
-    """The words of a text in lower case, some at a time."""
+def count_words(text: bytes) -> int:
+    """The number of words in a text in lower case."""
+    marks = text.translate(MARKS)
+    return marks.count(b" a") + marks.startswith(b"a")
+
+
+def words_needed(text: bytes) -> set[bytes]:
+    """The words (and PARTS) in a text in lower case that rules need."""
+    present = {part for part in PARTS if part in text}
     text, at = text.translate(SPACED), 0
     while at < len(text):
         end = text.find(b" ", at + PIECE_BYTES)
         end = len(text) if end < 0 else end
-        yield text[at:end].split()
+        present.update(NEEDED.intersection(text[at:end].split()))
         at = end
+    return present
 
 
-def count_words(text: bytes) -> tuple[int, set[bytes]]:
-    """The number of words in a text in lower case, and those of them that rules need."""
-    n_words, present = 0, {part for part in PARTS if part in text}
-    for words in words_of(text):
-        n_words += len(words)
-        present.update(NEEDED.intersection(words))
-    return n_words, present
-
-
-def scan(text: bytes) -> tuple[int, int, int | None, int | None, str, str, float]:
-    """n_words, n_base, first_word, last_word, base_labels, labels and score of one text."""
+def scan(text: bytes, hinted: bool = True) -> tuple[int, int, int | None, int | None, str, str, float]:
+    """n_words, n_base, first_word, last_word, base_labels, labels and score of one text.
+    Where HINT is known not to match, ``hinted`` is false and the words are only counted."""
     text = text.lower()                 # of bytes: A-Z alone
-    n_words, present = count_words(text)
+    if not hinted:
+        return count_words(text), 0, None, None, "", "", 0.0
+    present = words_needed(text)
     base = [(m.start(), rule) for rule in BASE if rule.needs <= present for m in rule.pattern.finditer(text)]
     found = [(*m.span(), rule) for rule, start, end in rules_for(text, present) for m in rule.pattern.finditer(text, start, end)]
     found += tagged(text)
     kept = surviving(found)
     places = [at for at, _ in base]
-    ends = [count_words(text[:at])[0] for at in (min(places), max(places))] if places else (None, None)
+    ends = [count_words(text[:at]) for at in (min(places), max(places))] if places else (None, None)
     labels = {rule.label for _, rule in base}
-    return (n_words, len(base), *ends, ",".join(sorted(labels)),
+    return (count_words(text), len(base), *ends, ",".join(sorted(labels)),
             ",".join(sorted(labels | {rule.label for _, _, rule in kept})),
             max([r.confidence for _, r in base] + [r.confidence for _, _, r in kept], default=0.0))
 
@@ -313,7 +329,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [scan((text.as_py() or "").encode()) for text in batch.column("text")]
+            hints = pc.match_substring_regex(batch.column("text"), HINT, ignore_case=True)
+            rows = [scan((text.as_py() or "").encode(), hint.as_py()) for text, hint in zip(batch.column("text"), hints, strict=True)]
             columns = list(zip(*rows, strict=True)) if rows else [[]] * len(fields)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array(c, types[t]) for c, t in zip(columns, fields.values(), strict=True))],

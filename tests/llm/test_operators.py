@@ -13,6 +13,8 @@ import random
 import re
 import zlib
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -288,8 +290,8 @@ def test_license_tags_and_identifiers():
     assert {line: licenses.scan(line.encode())[5] for line in lines} == lines
 
 
-def test_license_rules_are_chosen_by_whole_words(monkeypatch):
-    chosen = lambda text: {rule.label for rule, _, _ in licenses.rules_for(text, licenses.count_words(text)[1])}
+def test_license_rules_are_chosen_by_whole_words(spark, monkeypatch):
+    chosen = lambda text: {rule.label for rule, _, _ in licenses.rules_for(text, licenses.words_needed(text))}
     assert not chosen(b"permit the vim of mitten, what quality: er geht mit licht, general apache rule")
     assert chosen(b"mit-licensed") == {"mit"}
     # Made-up notices: what the choice leaves out must never match.
@@ -303,6 +305,13 @@ def test_license_rules_are_chosen_by_whole_words(monkeypatch):
     found = [licenses.scan(text) for text in texts]
     words = [len(WORD.findall(text.decode().lower())) for text in texts]
     assert [row[0] for row in found] == words and sum(row[5] != "" for row in found) > 1000
+    # Texts without a hint are only counted.
+    hinted = lambda *texts: pc.match_substring_regex(pa.array(texts), licenses.HINT, ignore_case=True).to_pylist()
+    assert hinted("Permit what you can under the new name, step by step", "", None, "xCOPYRIGHT", "a (Mit) b", "zlib") == [False, False, None, True, True, True]
+    table = spark.createDataFrame([*enumerate(text.decode() for text in texts), (-1, None), (None, "one two")], "doc_id long, text string")
+    rows = {row[0]: tuple(row[1:]) for row in licenses.scan_licenses(table).collect()}
+    assert rows.pop(-1) == (0, 0, None, None, "", "", 0.0) and rows.pop(None) == (2, 0, None, None, "", "", 0.0)
+    assert [rows[n] for n in range(len(texts))] == found
     monkeypatch.setattr(licenses, "rules_for", lambda text, present: [(rule, 0, len(text)) for rule in licenses.RULES])
     assert [licenses.scan(text) for text in texts] == found
 
@@ -312,7 +321,7 @@ def test_license_rules_search_only_near_their_words():
                b"either version 2.1 of the License, or (at your option) any later versions")
     text = b"one two " * 5000 + longest + b" three four" * 5000
     lower = text.lower()
-    chosen = licenses.rules_for(lower, licenses.count_words(lower)[1])
+    chosen = licenses.rules_for(lower, licenses.words_needed(lower))
     assert chosen and all(end - start < 1000 for _, start, end in chosen)
     assert licenses.scan(text)[5:] == licenses.scan(longest)[5:] == ("gpl,lgpl-2.1", 0.95)
     assert max(rule.pattern.pattern.count(licenses.GAP) for rule in licenses.RULES) < licenses.MOST_WORDS
